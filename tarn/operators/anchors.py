@@ -8,9 +8,11 @@ links.  No DTD or external entity is ever loaded.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 
 SCAN_SCHEMA = "line_id bigint, page string, ok boolean, has_body boolean, hrefs array<string>"
 
@@ -81,3 +83,8 @@ def scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ],
             schema=_ARROW_SCHEMA,
         )
+
+
+# Ship this module's code with the task, so executors need not have the
+# package installed to run the scan.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -182,3 +182,56 @@ def top_pages_drain(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_pages_crawled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 100 under formula C, written as ``(rank,name)`` lines."""
     return rank_job(spark, _lines(spark, data_dir), run_path(spark, "top_pages_crawled"), formula="C", style="tuple")
+
+
+def store_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the dump once and store out-links, in-links, dictionary and starting ranks; (name, rows) read back."""
+    from tarn.sources.store import load_graph_table, store_graph as write_graph
+
+    folder = run_path(spark, "store_graph")
+    write_graph(_graph(spark, data_dir), folder)
+    tables = [("out_links", "out_links"), ("in_links", "in_links"), ("dictionary", "dictionary"), ("ranks", "ranks")]
+    parts = [load_graph_table(spark, folder, t).select(F.lit(name).alias("name")) for name, t in tables]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return union.groupBy("name").agg(F.count("*").alias("rows"))
+
+
+def _matrix_ranks(spark: SparkSession, lines: DataFrame, folder: str, iterations: int = ROUNDS):
+    """Store the graph tables once, then run the power iteration on numeric ids."""
+    from tarn.operators import matrix_rank as mr
+    from tarn.sources.store import load_graph_table, store_graph as write_graph
+
+    write_graph(g.build_graph(lines), folder + "/graph")
+    dictionary = load_graph_table(spark, folder + "/graph", "dictionary")
+    out = load_graph_table(spark, folder + "/graph", "out_links")
+    ids = dictionary.select(F.col("vertex"), F.col("vid"))
+    edges = out.select(F.col("vertex").alias("src"), F.explode("links").alias("dst"))
+    edge_ids = (
+        edges.join(ids.withColumnRenamed("vertex", "src").withColumnRenamed("vid", "s"), "src")
+        .join(ids.withColumnRenamed("vertex", "dst").withColumnRenamed("vid", "t"), "dst")
+        .select(F.col("s").alias("src"), F.col("t").alias("dst"))
+    )
+    cells = mr.transition_cells(edge_ids)
+    cells.write.mode("overwrite").parquet(folder + "/matrix")
+    vertices = out.join(dictionary, "vertex").select("vid", (F.size("links") == 0).alias("dangling"))
+    ranks = mr.power_iteration(spark.read.parquet(folder + "/matrix"), vertices, folder + "/rounds", DAMPING, iterations)
+    return ranks, dictionary
+
+
+def pagerank_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Formula A computed as sparse matrix-vector power iteration: (vertex, vid, rank)."""
+    ranks, dictionary = _matrix_ranks(spark, _lines(spark, data_dir), run_path(spark, "pagerank_matrix"))
+    return ranks.join(dictionary, "vid").select("vertex", "vid", "rank")
+
+
+def top_pages_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 100 of the matrix-form ranking, ids translated back to names."""
+    from tarn.operators import matrix_rank as mr
+
+    folder = run_path(spark, "top_pages_matrix")
+    ranks, dictionary = _matrix_ranks(spark, _lines(spark, data_dir), folder)
+    top = mr.name_top(ranks, dictionary, TOP)
+    sink_ranking(top, folder + "/top", style="tab")
+    return top
