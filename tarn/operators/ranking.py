@@ -29,6 +29,7 @@ D (needed by C and the audit) into plain sums over the entering rank vector.
 from __future__ import annotations
 
 import math
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -187,6 +188,7 @@ def run_pagerank(
     rounds = [_round_from(start.agg(*_stats_exprs()).first().asDict(), 0)]
     current = start.select("vid", "rank", F.when(~F.col("dangling"), F.col("rank") / F.col("out_degree")).alias("share"))
 
+    rounds_folder = f"{rg.folder}/run-{uuid.uuid4().hex[:12]}"
     written: list[str] = []
     t = 0
     limit = max_iterations if tolerance is not None else iterations
@@ -208,7 +210,7 @@ def run_pagerank(
         obs = Observation(f"rank_round_{t}")
         metrics = _stats_exprs() + ([F.sum("change").alias("delta")] if tolerance is not None else [])
         nxt = nxt.observe(obs, *metrics)
-        path = f"{rg.folder}/round-{t:04d}"
+        path = f"{rounds_folder}/round-{t:04d}"
         out = nxt.select(
             "vid", "rank", F.when(~F.col("dangling"), F.col("rank") / F.col("out_degree")).alias("share")
         )
