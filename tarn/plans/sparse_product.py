@@ -123,3 +123,8 @@ MATRIX_VECTOR_SQL = _OPERANDS_SQL + """,
 x AS (SELECT i AS j, sum(v) AS v FROM b GROUP BY i)
 SELECT a.i AS i, sum(a.v * x.v) AS v FROM a JOIN x ON a.j = x.j GROUP BY a.i
 """
+
+
+def matrix_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of unparseable cell lines per matrix (empty, wrong field count, bad index or value)."""
+    return mx.rejected_lines(_raw(spark, data_dir))
