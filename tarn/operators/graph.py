@@ -114,19 +114,24 @@ def graph_counts(scanned: DataFrame, vertices: DataFrame) -> DataFrame:
     return both.agg(*[F.coalesce(F.max(n), F.lit(0)).cast("bigint").alias(n) for n in names])
 
 
-def vertex_dictionary(vertices: DataFrame, id_expr=name_id) -> DataFrame:
-    """(vertex, vid): a 64-bit id that depends on the name alone.
+def with_vertex_ids(vertices: DataFrame, id_expr=name_id) -> DataFrame:
+    """The vertex table with a ``vid`` column: a 64-bit id that depends on the name alone.
 
-    Evaluating the table fails if two distinct names receive the same id;
-    the check groups by id, so every group holds one name unless there is a
-    collision.
+    Evaluating the table fails if two distinct names receive the same id; the
+    check counts names per id (a group of one unless there is a collision),
+    so it needs no join back to the vertex table.
     """
-    named = vertices.select("vertex").distinct().withColumn("vid", id_expr(F.col("vertex")))
+    named = vertices.withColumn("vid", id_expr(F.col("vertex")))
     sharing = F.count("*").over(Window.partitionBy("vid"))
     checked = F.when(sharing > 1, F.raise_error(F.concat(F.lit("vertex id collision on "), F.col("vertex")))).otherwise(
         F.col("vid")
     )
-    return named.select("vertex", checked.cast("bigint").alias("vid"))
+    return named.withColumn("vid", checked.cast("bigint"))
+
+
+def vertex_dictionary(vertices: DataFrame, id_expr=name_id) -> DataFrame:
+    """(vertex, vid) for every distinct vertex name; fails on an id collision."""
+    return with_vertex_ids(vertices.select("vertex").distinct(), id_expr).select("vertex", "vid")
 
 
 def transition_matrix(edges: DataFrame, by: str = "src") -> DataFrame:

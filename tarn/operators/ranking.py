@@ -36,8 +36,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tarn.operators.graph import LinkGraph, graph_vertices, vertex_dictionary
+from tarn.functions.hashing import name_id
+from tarn.operators.graph import LinkGraph, graph_vertices, with_vertex_ids
 from tarn.session import remove_path, run_path
+from tarn.sources.store import store_parse
 
 FORMULAS = ("A", "B", "C")
 
@@ -87,16 +89,16 @@ def _partitions(spark: SparkSession) -> int:
 
 
 def prepare_rank_graph(graph: LinkGraph, folder: str | None = None) -> RankGraph:
-    """Number the vertices, attach degrees and dangling shares, write and cache both tables."""
+    """Parse once, number the vertices, attach degrees and dangling shares, write and cache both tables."""
     spark = graph.spark
     folder = folder or run_path(spark, "rank")
-    vertices = graph_vertices(graph.scanned, graph.edges)
-    ids = vertex_dictionary(vertices)
-    vtab = vertices.join(ids, "vertex")
-    edges = graph.edges
-    edge_ids = edges.join(ids.select(F.col("vertex").alias("src"), F.col("vid").alias("s")), "src").join(
-        ids.select(F.col("vertex").alias("dst"), F.col("vid").alias("t")), "dst"
-    ).select(F.col("s").alias("src"), F.col("t").alias("dst"))
+    graph = store_parse(graph, folder)
+    vertices = with_vertex_ids(graph_vertices(graph.scanned, graph.edges))
+    vertices.write.mode("overwrite").parquet(folder + "/named")
+    vtab = spark.read.parquet(folder + "/named")
+    # Ids are a function of the name and the write above proved them distinct,
+    # so edges take their ids by hashing both ends; no join with the dictionary.
+    edge_ids = graph.edges.select(name_id("src").alias("src"), name_id("dst").alias("dst"))
     edge_ids.write.mode("overwrite").parquet(folder + "/edges")
     e = spark.read.parquet(folder + "/edges")
     dangling = vtab.filter(F.col("out_degree") == 0).select(F.col("vid").alias("dst"), F.lit(1.0).alias("d"))

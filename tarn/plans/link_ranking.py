@@ -235,3 +235,10 @@ def top_pages_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     top = mr.name_top(ranks, dictionary, TOP)
     sink_ranking(top, folder + "/top", style="tab")
     return top
+
+
+def top_pages_from_dump(spark: SparkSession, dump_path: str, out_dir: str, formula: str = "A") -> DataFrame:
+    """The ranking job over a dump folder tree of text files, plain or bz2."""
+    from tarn.sources.text import scan_page_dump
+
+    return rank_job(spark, scan_page_dump(spark, dump_path), out_dir, formula=formula)

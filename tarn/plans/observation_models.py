@@ -357,7 +357,7 @@ def random_search(spark: SparkSession, data_dir: str, trials: int = 6, seed: int
 FOREST_GRID = {"trees": list(range(1, 11)), "depth": list(range(3, 9)), "bins": list(range(20, 31))}
 
 
-def grid_search(spark: SparkSession, data_dir: str, parallelism: int = 8) -> DataFrame:
+def grid_search(spark: SparkSession, data_dir: str, parallelism: int = 16) -> DataFrame:
     """Every forest setting of the grid scored on the holdout split."""
     train, test = prepared_splits(spark, data_dir, "grid_search")
     train = train.cache()

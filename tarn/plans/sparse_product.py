@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.operators import matrix as mx
@@ -36,21 +36,40 @@ def product(spark: SparkSession, data_dir: str) -> DataFrame:
     return mx.multiply(a, b)
 
 
+def store_operands(spark: SparkSession, raw: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, dict]:
+    """Parse the text once: summed cells of both matrices stored by matrix, rejects counted on the way."""
+    parsed = mx.parse_cells(raw)
+    obs = Observation("matrix_parse")
+    observed = parsed.observe(
+        obs,
+        F.count_if(~F.col("ok") & (F.col("matrix") == "a")).alias("a"),
+        F.count_if(~F.col("ok") & (F.col("matrix") == "b")).alias("b"),
+    )
+    mx.summed_cells(observed.filter("ok")).write.mode("overwrite").partitionBy("matrix").parquet(folder)
+    rejected = dict(obs.get)
+    stored = spark.read.parquet(folder)
+    a = stored.filter(F.col("matrix") == "a").select("i", "j", "v")
+    b = stored.filter(F.col("matrix") == "b").select("i", "j", "v")
+    return a, b, rejected
+
+
 def matrix_multiply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole product job: product cells, written as ordered ``i, j, v`` text with a count report."""
+    """The whole product job: product cells, written as ordered ``i, j, v`` text with a count report.
+
+    The cell text is parsed once into a stored table of summed operand cells;
+    the product is written as globally ordered text (range-partitioned sort,
+    many files) and the returned table is read back from that text.
+    """
     out_dir = run_path(spark, "matrix_multiply")
-    a, b = _operands(spark, data_dir)
-    c = mx.multiply(a, b)
-    sink_matrix(c, out_dir + "/product")
-    written = spark.read.text(out_dir + "/product")
+    a, b, rejected = store_operands(spark, _raw(spark, data_dir), out_dir + "/operands")
+    sink_matrix(mx.multiply(a, b), out_dir + "/product")
     parts = F.split(F.col("value"), ", ")
-    result = written.select(
+    result = spark.read.text(out_dir + "/product").select(
         F.get(parts, 0).cast("bigint").alias("i"),
         F.get(parts, 1).cast("bigint").alias("j"),
         F.get(parts, 2).cast("double").alias("v"),
     )
     counts = {r["matrix"]: r["cells"] for r in mx.matrix_counts(a, b, result).collect()}
-    rejected = {r["matrix"]: r["rejected"] for r in mx.rejected_lines(_raw(spark, data_dir)).collect()}
     sink_report(spark, {"cells": counts, "rejected_lines": rejected}, out_dir + "/report")
     return result
 

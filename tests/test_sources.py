@@ -77,3 +77,23 @@ def test_store_graph_reads_back(spark, tmp_path):
     ranks = load_graph_table(spark, str(tmp_path / "g"), "ranks").collect()
     assert all(abs(r["rank"] - 1 / 3) < 1e-15 for r in ranks)
     assert os.path.isdir(str(tmp_path / "g" / "records"))
+
+
+def test_ranking_job_from_text_tree(spark, tmp_path):
+    from tarn.plans.link_ranking import top_pages_from_dump
+
+    def page(name, targets):
+        links = "".join(f'<a href="./{t}.html">x</a>' for t in targets)
+        return f'{name}:<html><body><div id="bodyContent">{links}</div></body></html>'
+
+    (tmp_path / "dump" / "part").mkdir(parents=True)
+    (tmp_path / "dump" / "a.txt").write_text(page("a", ["b", "c"]) + "\n" + page("b", ["c", "e"]) + "\n")
+    with bz2.open(tmp_path / "dump" / "part" / "b.txt.bz2", "wt") as f:
+        f.write(page("c", ["a"]) + "\n" + page("d", ["c"]) + "\n" + page("f", []) + "\n")
+    out = str(tmp_path / "out")
+    top = top_pages_from_dump(spark, str(tmp_path / "dump"), out).collect()
+    assert [r["vertex"] for r in top] == ["a", "c", "b", "e", "d", "f"]
+    assert abs(top[0]["rank"] - 0.301103737) < 1e-9
+    lines = [r["value"] for r in spark.read.text(out + "/top").collect()]
+    assert lines[0].endswith("\ta") and len(lines) == 6
+    assert sinks.read_report(spark, out + "/report")["vertices"] == 6
