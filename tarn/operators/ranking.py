@@ -42,6 +42,8 @@ from tarn.session import remove_path, run_path
 from tarn.sources.store import store_parse
 
 FORMULAS = ("A", "B", "C")
+# Upper bound on the bytes of one (id, share) row of the rank vector when broadcast.
+RANK_ROW_BYTES = 24
 
 
 @dataclass
@@ -162,6 +164,7 @@ def run_pagerank(
     iterations: int = 10,
     tolerance: float | None = None,
     max_iterations: int = 1000,
+    broadcast_bytes: int = 64 * 1024 * 1024,
 ) -> RankRun:
     """Apply ``iterations`` updates, or with ``tolerance`` iterate until the L1 error bound is met.
 
@@ -175,19 +178,31 @@ def run_pagerank(
     spark = rg.vertices.sparkSession
     v = rg.vertices
 
-    counts = v.agg(F.count("*").alias("n"), F.count_if("has_record").alias("records")).first()
-    n_all, n_records = int(counts["n"]), int(counts["records"])
+    # Vertex counts and the totals of the start vector in one pass: with n
+    # vertices (or n page records for C) the start rank is 1/n, so the sums
+    # over the start vector are the sums of 1 scaled by 1/n.
+    one = F.when(F.col("has_record"), F.lit(1.0)).otherwise(F.lit(0.0)) if formula == "C" else F.lit(1.0)
+    head = v.select("dangling", "f", "has_record", one.alias("rank")).agg(
+        F.count("*").alias("n"), F.count_if("has_record").alias("records"), *_stats_exprs()
+    ).first()
+    n_all, n_records = int(head["n"]), int(head["records"])
     n = n_records if formula == "C" else n_all
     if n == 0:
         empty = spark.createDataFrame([], "vertex string, vid bigint, rank double")
         return RankRun(ranks=empty, vertices=n_all, records=n_records, formula=formula, damping=damping)
+    start_totals = {k: (head[k] or 0.0) / n for k in ("total", "dangling_rank", "into_dangling", "into_linked")}
+    start_totals["entropy"] = math.log2(n) * (head["total"] or 0.0) / n
+    rounds = [_round_from(start_totals, 0)]
 
     if formula == "C":
         rank0 = F.when(F.col("has_record"), F.lit(1.0 / n)).otherwise(F.lit(0.0))
     else:
         rank0 = F.lit(1.0 / n)
     start = v.select("vid", "dangling", "f", "out_degree", rank0.alias("rank"))
-    rounds = [_round_from(start.agg(*_stats_exprs()).first().asDict(), 0)]
+    # The rank vector is n_all (id, share) pairs; it is broadcast to the edge
+    # join only when that size is below the bound, otherwise it is shuffled
+    # to meet the edges, which are partitioned by source.
+    broadcast_ranks = n_all * RANK_ROW_BYTES <= broadcast_bytes
     current = start.select("vid", "rank", F.when(~F.col("dangling"), F.col("rank") / F.col("out_degree")).alias("share"))
 
     rounds_folder = f"{rg.folder}/run-{uuid.uuid4().hex[:12]}"
@@ -199,6 +214,8 @@ def run_pagerank(
         prev = rounds[-1]
         m = shared_mass(formula, prev)
         shares = current.filter(F.col("share").isNotNull()).select(F.col("vid").alias("src"), "share")
+        if broadcast_ranks:
+            shares = F.broadcast(shares)
         inflow = rg.edges.join(shares, "src").groupBy(F.col("dst").alias("vid")).agg(F.sum("share").alias("inflow"))
         joined = v.join(inflow, "vid", "left")
         received = F.coalesce(F.col("inflow"), F.lit(0.0))
