@@ -4,13 +4,13 @@ The transition matrix holds one cell per edge, M[dst, src] = 1/out-degree(src);
 each round is ``y = M r`` (the flat join-and-sum of ``matrix.matrix_vector``)
 plus the teleport and the dangling mass, r' = (1-d)/N + d (y + m/N), which is
 formula A.  Rounds are written to the shared folder to cut lineage; the
-dangling mass of the next round is an observed metric of the write.
+dangling mass of the next round is one aggregate over the stored round.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.operators.matrix import matrix_vector
@@ -47,13 +47,10 @@ def power_iteration(
         y = matrix_vector(m_cells, current.select(F.col("vid").alias("j"), F.col("rank").alias("v")))
         joined = v.join(y.withColumnRenamed("i", "vid"), "vid", "left")
         rank = F.lit((1.0 - damping) / n) + F.lit(damping) * (F.coalesce(F.col("v"), F.lit(0.0)) + F.lit(m / n))
-        nxt = joined.select("vid", rank.alias("rank"), "dangling")
-        obs = Observation(f"matrix_round_{t}")
-        nxt = nxt.observe(obs, F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("m"))
         path = f"{folder}/round-{t:04d}"
-        nxt.write.mode("overwrite").parquet(path)
-        m = obs.get["m"] or 0.0
+        joined.select("vid", rank.alias("rank"), "dangling").write.mode("overwrite").parquet(path)
         current = spark.read.parquet(path)
+        m = current.agg(F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0))).first()[0] or 0.0
         written.append(path)
         if len(written) > 2:
             remove_path(spark, written.pop(0))

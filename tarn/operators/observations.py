@@ -184,6 +184,13 @@ def sample_records(records: DataFrame, fraction: float = 0.01, seed: int = 0) ->
     return records.filter(hash_fraction(seed, "id") < F.lit(fraction * 2**32))
 
 
+def sample_rows(df: DataFrame, fraction: float, seed: int, key: str | None = None) -> DataFrame:
+    """Bernoulli sample: by a portable hash of ``seed:key`` when ``key`` is given, else Spark's sampler."""
+    if key is None:
+        return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    return df.filter(hash_fraction(seed, key) < F.lit(fraction * 2**32))
+
+
 def holdout_split(records: DataFrame, train: float = 0.7, seed: int = 1234) -> DataFrame:
     """(id, split): 'train' when the hash of ``seed:id`` falls below ``train`` of the range."""
     split = F.when(hash_fraction(seed, "id") < F.lit(train * 2**32), "train").otherwise("test")
@@ -205,12 +212,22 @@ def missing_report(records: DataFrame, threshold: int = 5000) -> DataFrame:
     return counts.filter(F.col("missing") > threshold)
 
 
-def column_means(records: DataFrame) -> DataFrame:
-    """(position, mean) per numeric column: '?' counts as 0; 'X', the text '0' and other text are left out."""
+def column_means(records: DataFrame, rule: str = "fill") -> DataFrame:
+    """(position, mean) per numeric column.
+
+    ``rule="fill"`` (the fill-value rule): '?' counts as 0; 'X', the text '0'
+    and other text are left out.  ``rule="plain"``: the ordinary mean of the
+    decoded values, unknowns left out and zeros counted.
+    """
+    if rule not in ("fill", "plain"):
+        raise ValueError("rule must be 'fill' or 'plain'")
     spark = records.sparkSession
     cells = exploded(records, ("numeric",))
     text = F.col("text")
-    counted = F.when(text == "?", F.lit(0.0)).when(text == "0", F.lit(None)).otherwise(decimal_number(text))
+    if rule == "fill":
+        counted = F.when(text == "?", F.lit(0.0)).when(text == "0", F.lit(None)).otherwise(decimal_number(text))
+    else:
+        counted = decode(text)
     means = cells.select("position", counted.alias("v")).groupBy("position").agg(F.avg("v").alias("mean"))
     every = spark.createDataFrame([(p,) for p in positions_with("numeric")], "position int")
     return every.join(F.broadcast(means), "position", "left")
@@ -232,16 +249,21 @@ def column_modes(records: DataFrame) -> DataFrame:
     return every.join(F.broadcast(modes), "position", "left")
 
 
-def impute_values(records: DataFrame, means: DataFrame, modes: DataFrame) -> DataFrame:
+def impute_values(records: DataFrame, means: DataFrame | None = None, modes: DataFrame | None = None) -> DataFrame:
     """(id, position, value): '?' replaced by the column mean (numeric) or mode (categorical).
 
-    The fill table has one row per column position, so it is broadcast.
+    Without fill tables every '?' becomes 0 (and so gives no row).  The fill
+    table has one row per column position, so it is broadcast.
     """
-    fills = means.select("position", F.col("mean").alias("fill")).unionByName(
-        modes.select("position", F.col("mode").alias("fill"))
-    )
+    spark = records.sparkSession
+    if means is None or modes is None:
+        fills = spark.createDataFrame([], "position int, fill double")
+    else:
+        fills = means.select("position", F.col("mean").alias("fill")).unionByName(
+            modes.select("position", F.col("mode").alias("fill"))
+        )
     cells = exploded(records, ("numeric", "categorical")).join(F.broadcast(fills), "position", "left")
-    value = F.when(F.col("text") == "?", F.col("fill")).otherwise(decode(F.col("text")))
+    value = F.when(F.col("text") == "?", F.coalesce(F.col("fill"), F.lit(0.0))).otherwise(decode(F.col("text")))
     return cells.select("id", "position", value.alias("value")).filter(F.col("value").isNotNull() & (F.col("value") != 0))
 
 

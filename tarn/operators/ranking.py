@@ -15,11 +15,10 @@ How it runs: vertices get 64-bit ids and the loop only moves (id, double)
 pairs.  Edges are hash-partitioned by source and cached; every round shuffles
 the rank vector once to meet them, sums the shares per target with a map-side
 partial aggregate (so hub targets never pile up in one task), and joins the
-sums to the cached vertex table, which is partitioned by id.  The scalars each
-round needs (dangling mass and report totals) are gathered as observed metrics
-of the same job that writes the round, so a round is exactly one Spark job.
-Each round is written as a table under the shared work folder, which cuts the
-lineage: a lost executor costs at most one round.
+sums to the cached vertex table, which is partitioned by id.  Each round is
+written as a table under the shared work folder, which cuts the lineage (a
+lost executor costs at most one round); the scalars the next round needs
+(dangling mass and report totals) are one aggregate over that stored table.
 
 The share of each vertex's out-links that lead to dangling vertices, f(u), is
 computed once; it turns the inflow into D (needed by B) and the inflow outside
@@ -33,7 +32,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.functions.hashing import name_id
@@ -95,11 +94,11 @@ def prepare_rank_graph(graph: LinkGraph, folder: str | None = None) -> RankGraph
     spark = graph.spark
     folder = folder or run_path(spark, "rank")
     graph = store_parse(graph, folder)
-    vertices = with_vertex_ids(graph_vertices(graph.scanned, graph.edges))
-    vertices.write.mode("overwrite").parquet(folder + "/named")
-    vtab = spark.read.parquet(folder + "/named")
-    # Ids are a function of the name and the write above proved them distinct,
-    # so edges take their ids by hashing both ends; no join with the dictionary.
+    vtab = with_vertex_ids(graph_vertices(graph.scanned, graph.edges))
+    # Ids are a function of the name, so edges take their ids by hashing both
+    # ends, with no join against the dictionary; writing the vertex table below
+    # evaluates the collision check, so a collision fails the job before any
+    # round runs.
     edge_ids = graph.edges.select(name_id("src").alias("src"), name_id("dst").alias("dst"))
     edge_ids.write.mode("overwrite").parquet(folder + "/edges")
     e = spark.read.parquet(folder + "/edges")
@@ -221,24 +220,20 @@ def run_pagerank(
         received = F.coalesce(F.col("inflow"), F.lit(0.0))
         own = F.when(F.col("dangling"), F.lit(0.0)).otherwise(received) if formula == "B" else received
         rank = F.lit((1.0 - damping) / n) + F.lit(damping) * (own + F.lit(m / n))
-        cols = ["vid", "dangling", "f", "out_degree", rank.alias("rank")]
+        share = F.when(~F.col("dangling"), rank / F.col("out_degree"))
+        cols = ["vid", rank.alias("rank"), share.alias("share"), "dangling", "f"]
         if tolerance is not None:
             joined = joined.join(current.select("vid", F.col("rank").alias("before")), "vid", "left")
             cols.append(F.abs(rank - F.coalesce(F.col("before"), F.lit(0.0))).alias("change"))
-        nxt = joined.select(*cols)
-        obs = Observation(f"rank_round_{t}")
-        metrics = _stats_exprs() + ([F.sum("change").alias("delta")] if tolerance is not None else [])
-        nxt = nxt.observe(obs, *metrics)
         path = f"{rounds_folder}/round-{t:04d}"
-        out = nxt.select(
-            "vid", "rank", F.when(~F.col("dangling"), F.col("rank") / F.col("out_degree")).alias("share")
-        )
-        out.write.mode("overwrite").parquet(path)
-        got = obs.get
+        joined.select(*cols).write.mode("overwrite").parquet(path)
+        stored = spark.read.parquet(path)
+        metrics = _stats_exprs() + ([F.sum("change").alias("delta")] if tolerance is not None else [])
+        got = stored.agg(*metrics).first().asDict()
         rounds.append(
             _round_from(got, t, shared=m, inflow=prev.into_linked, delta=got.get("delta") if tolerance else None)
         )
-        current = spark.read.parquet(path)
+        current = stored
         written.append(path)
         if len(written) > 2:
             remove_path(spark, written.pop(0))

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the observation-table queries.
+"""Checking SQL (DuckDB dialect) for the observation-table queries.
 
 Each constant computes, over the raw ``checklists`` table, what the query of
 the same name in ``observation_models`` returns; the tests compare the two.

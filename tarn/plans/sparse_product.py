@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.operators import matrix as mx
@@ -37,19 +37,13 @@ def product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_operands(spark: SparkSession, raw: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, dict]:
-    """Parse the text once: summed cells of both matrices stored by matrix, rejects counted on the way."""
-    parsed = mx.parse_cells(raw)
-    obs = Observation("matrix_parse")
-    observed = parsed.observe(
-        obs,
-        F.count_if(~F.col("ok") & (F.col("matrix") == "a")).alias("a"),
-        F.count_if(~F.col("ok") & (F.col("matrix") == "b")).alias("b"),
-    )
-    mx.summed_cells(observed.filter("ok")).write.mode("overwrite").partitionBy("matrix").parquet(folder)
-    rejected = dict(obs.get)
-    stored = spark.read.parquet(folder)
-    a = stored.filter(F.col("matrix") == "a").select("i", "j", "v")
-    b = stored.filter(F.col("matrix") == "b").select("i", "j", "v")
+    """Parse the text once and store it; operands (repeats summed) and reject counts read the stored parse."""
+    mx.parse_cells(raw).write.mode("overwrite").partitionBy("matrix").parquet(folder)
+    parsed = spark.read.parquet(folder)
+    valid = parsed.filter("ok")
+    a = valid.filter(F.col("matrix") == "a").groupBy("i", "j").agg(F.sum("v").alias("v"))
+    b = valid.filter(F.col("matrix") == "b").groupBy("i", "j").agg(F.sum("v").alias("v"))
+    rejected = {r["matrix"]: r["n"] for r in parsed.filter(~F.col("ok")).groupBy("matrix").agg(F.count("*").alias("n")).collect()}
     return a, b, rejected
 
 
@@ -87,7 +81,7 @@ def matrix_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     return mx.matrix_vector(a, x)
 
 
-# Reference SQL (DuckDB dialect) over the raw ``matrix_cells`` table, used by
+# Checking SQL (DuckDB dialect) over the raw ``matrix_cells`` table, used by
 # the tests to check the queries above.
 PARSED_CELLS_SQL = r"""
 WITH split_lines AS (

@@ -29,3 +29,29 @@ def scan_tuples(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read ``(a,b,...)`` lines, as written for fill values, column counts and geo points."""
     body = F.regexp_replace(F.col("value"), r"^\s*\(|\)\s*$", "")
     return spark.read.text(path).select(F.from_csv(body, schema).alias("t")).select("t.*")
+
+
+def scan_csv(spark: SparkSession, path: str, schema: str, header_token: str | None = None) -> DataFrame:
+    """Positional CSV with a fixed schema, split on bare commas with no quoting.
+
+    Header lines are recognised by their first field and dropped wherever they
+    occur (files joined together repeat them).
+    """
+    df = spark.read.schema(schema).option("quote", "").option("escape", "").option("mode", "PERMISSIVE").csv(path)
+    if header_token is None:
+        return df
+    first = df.columns[0]
+    return df.filter(F.col(first).isNull() | (F.col(first) != header_token))
+
+
+def scan_matrix(spark: SparkSession, path: str, matrix: str = "a") -> DataFrame:
+    """``row, col, value`` text cells under ``path`` as valid (line_id, matrix, i, j, v) rows."""
+    from tarn.operators.matrix import matrix_cells
+
+    file = F.input_file_name()
+    raw = spark.read.option("recursiveFileLookup", "true").text(path).select(
+        F.xxhash64(file, F.monotonically_increasing_id()).alias("line_id"),
+        F.lit(matrix).alias("matrix"),
+        F.col("value").alias("line"),
+    )
+    return matrix_cells(raw)

@@ -33,7 +33,10 @@ def dump_stream(
         return reader.schema(DUMP_SCHEMA).parquet(source)
     if fmt == "text":
         text = reader.text(source)
-        return text.select(F.monotonically_increasing_id().alias("line_id"), F.input_file_name().alias("file"), F.col("value").alias("line"))
+        file = F.input_file_name()
+        return text.select(
+            F.xxhash64(file, F.col("value")).alias("line_id"), file.alias("file"), F.col("value").alias("line")
+        )
     raise ValueError("fmt must be 'parquet' or 'text'")
 
 

@@ -67,7 +67,7 @@ def test_parse_rules(spark):
         (sp.matrix_vector, sp.MATRIX_VECTOR_SQL),
     ],
 )
-def test_matches_reference_sql(spark, folder, query, sql):
+def test_matches_checking_sql(spark, folder, query, sql):
     path = data_dir(folder)
     _, expected = duck_rows(sql, path)
     assert_same_rows(query(spark, path).collect(), expected)

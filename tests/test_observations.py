@@ -1,4 +1,4 @@
-"""Observation records: decoding, statistics, encodings, splits and reference SQL."""
+"""Observation records: decoding, statistics, encodings, splits and checking SQL."""
 
 from __future__ import annotations
 
@@ -128,7 +128,24 @@ NAMES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, folder, name):
+def test_matches_checking_sql(spark, folder, name):
     path = data_dir(folder)
     _, expected = duck_rows(getattr(q, name.upper() + "_SQL"), path)
     assert_same_rows(getattr(om, name)(spark, path).collect(), expected)
+
+
+def test_plain_mean_and_zero_fill(spark):
+    rows = [record(spark, f"S{i}", {20: t}) for i, t in enumerate(["4", "8", "0", "X", "?"])]
+    recs = records_df(spark, rows)
+    plain = {r["position"]: r["mean"] for r in ob.column_means(recs, rule="plain").collect()}
+    assert plain[20] == (4 + 8 + 0 + 1) / 4
+    zero = ob.impute_values(recs).filter(F.col("position") == 20).collect()
+    assert sorted(r["value"] for r in zero) == [1.0, 4.0, 8.0]
+
+
+def test_sample_rows_by_key_is_reproducible(spark):
+    df = spark.range(2000).select(F.col("id").cast("string").alias("id"))
+    a = {r["id"] for r in ob.sample_rows(df, 0.1, 7, key="id").collect()}
+    b = {r["id"] for r in ob.sample_rows(df, 0.1, 7, key="id").collect()}
+    assert a == b and 100 < len(a) < 300
+    assert ob.sample_rows(df, 0.5, 7).count() > 0

@@ -97,3 +97,16 @@ def test_ranking_job_from_text_tree(spark, tmp_path):
     lines = [r["value"] for r in spark.read.text(out + "/top").collect()]
     assert lines[0].endswith("\ta") and len(lines) == 6
     assert sinks.read_report(spark, out + "/report")["vertices"] == 6
+
+
+def test_positional_csv_drops_headers_anywhere(spark, tmp_path):
+    (tmp_path / "s.csv").write_text("yearID,teamID,salary\n2000,T,10\nyearID,teamID,salary\n2001,U,\"5\n")
+    rows = text.scan_csv(spark, str(tmp_path / "s.csv"), "year string, team string, salary string", "yearID").collect()
+    assert [tuple(r) for r in rows] == [("2000", "T", "10"), ("2001", "U", '"5')]
+
+
+def test_matrix_reader(spark, tmp_path):
+    (tmp_path / "m").mkdir()
+    (tmp_path / "m" / "a.txt").write_text("0, 1, 2.5\n3.0,4,1\nbad\n")
+    got = sorted((r["i"], r["j"], r["v"]) for r in text.scan_matrix(spark, str(tmp_path / "m")).collect())
+    assert got == [(0, 1, 2.5), (3, 4, 1.0)]
