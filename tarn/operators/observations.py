@@ -154,10 +154,10 @@ def labelled_records(records: DataFrame, unknown: str = "drop") -> DataFrame:
 
 def exploded(records: DataFrame, roles: tuple[str, ...]) -> DataFrame:
     """(id, position, text) for every field whose column has one of ``roles``."""
-    wanted = F.array(*[F.lit(p) for p in positions_with(*roles)])
     cells = records.select("id", F.posexplode("fields").alias("pos0", "text"))
+    role = F.element_at(_roles_array(), F.col("pos0") + 1)
     position = (F.col("pos0") + 1).cast("int")
-    return cells.select("id", position.alias("position"), "text").filter(F.array_contains(wanted, F.col("position")))
+    return cells.filter(role.isin(*roles)).select("id", position.alias("position"), "text")
 
 
 def sentinel_decode(records: DataFrame) -> DataFrame:
