@@ -118,8 +118,20 @@ def prepare_rank_graph(graph: LinkGraph, folder: str | None = None) -> RankGraph
     )
     v.write.mode("overwrite").parquet(folder + "/vertices")
     p = _partitions(spark)
-    vc = spark.read.parquet(folder + "/vertices").repartition(p, "vid").persist(StorageLevel.MEMORY_AND_DISK)
-    ec = spark.read.parquet(folder + "/edges").repartition(p, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    # Cached hash-partitioned and sorted by key, so the per-round joins reuse
+    # both the partitioning and the order instead of re-shuffling or re-sorting.
+    vc = (
+        spark.read.parquet(folder + "/vertices")
+        .repartition(p, "vid")
+        .sortWithinPartitions("vid")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    ec = (
+        spark.read.parquet(folder + "/edges")
+        .repartition(p, "src")
+        .sortWithinPartitions("src")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     return RankGraph(vertices=vc, edges=ec, folder=folder)
 
 
