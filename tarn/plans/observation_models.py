@@ -402,8 +402,13 @@ def classify_job(
         raise ValueError("algo must be 'gbt' or 'forest'")
     times = {}
     t0 = time.perf_counter()
-    records = ob.observation_rows(labelled_lines)
-    new_records = ob.observation_rows(new_lines)
+    # Parse both tables once; clustering, encoding and scoring read the stored records.
+    ob.observation_rows(labelled_lines).write.mode("overwrite").parquet(out_dir + "/records")
+    ob.observation_rows(new_lines).write.mode("overwrite").parquet(out_dir + "/new_records")
+    records = spark.read.parquet(out_dir + "/records")
+    new_records = spark.read.parquet(out_dir + "/new_records")
+    times["parse"] = time.perf_counter() - t0
+    t0 = time.perf_counter()
     cluster_col = None
     if use_geo:
         model = geo.geo_cluster(ob.geo_points(records), 100, 15)
@@ -413,6 +418,8 @@ def classify_job(
         records = geo.assign_with_model(model, records, lat, lon)
         new_records = geo.assign_with_model(model, new_records, lat, lon)
         cluster_col = "cluster"
+    times["cluster"] = time.perf_counter() - t0
+    t0 = time.perf_counter()
     examples = _fold_examples(records, cluster_col)
     examples.write.mode("overwrite").parquet(out_dir + "/examples")
     stored = spark.read.parquet(out_dir + "/examples")
