@@ -242,3 +242,25 @@ def top_pages_from_dump(spark: SparkSession, dump_path: str, out_dir: str, formu
     from tarn.sources.text import scan_page_dump
 
     return rank_job(spark, scan_page_dump(spark, dump_path), out_dir, formula=formula)
+
+
+def dump_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dump file: lines, page records, malformed pages and links found (distinct targets per record, summed).
+
+    A health check of the parse: a file whose pages stop parsing shows up as
+    malformed records and a drop in links before it skews the ranking.
+    """
+    lines = _lines(spark, data_dir)
+    files = lines.select("line_id", "file")
+    scanned = g.build_graph(lines).scanned.select("line_id", "ok", F.size("targets").alias("links"))
+    per_record = scanned.join(files, "line_id").groupBy("file").agg(
+        F.count("*").alias("records"),
+        F.count_if(~F.col("ok")).alias("malformed"),
+        F.sum("links").alias("links"),
+    )
+    per_file = files.groupBy("file").agg(F.count("*").alias("lines"))
+    return per_file.join(per_record, "file", "left").select(
+        "file",
+        "lines",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("records", "malformed", "links")],
+    )

@@ -191,3 +191,25 @@ def test_transition_weights(spark):
     assert by_src == {("a", "b"): 0.5, ("a", "c"): 0.5, ("b", "c"): 1.0}
     by_dst = {(r["src"], r["dst"]): r["weight"] for r in g.transition_matrix(edges, by="dst").collect()}
     assert by_dst == {("a", "b"): 1.0, ("a", "c"): 0.5, ("b", "c"): 0.5}
+
+
+def test_dump_file_report_matches_brute_force(spark):
+    folder = data_dir("sf0.001")
+    rows = spark.read.parquet(folder + "/dump_lines.parquet").collect()
+    want = {}
+    for r in rows:
+        lines, records, malformed, links = want.get(r["file"], (0, 0, 0, 0))
+        lines += 1
+        line = r["line"]
+        if ":" in line and line.index(":") > 0 and "~" not in line[: line.index(":")]:
+            page, html = line.split(":", 1)
+            records += 1
+            handler = _Anchors()
+            try:
+                xml.sax.parseString(html.encode("utf-8"), handler)
+                links += len({t for t in map(_target, handler.hrefs) if t and t != page})
+            except Exception:
+                malformed += 1
+        want[r["file"]] = (lines, records, malformed, links)
+    got = {r["file"]: (r["lines"], r["records"], r["malformed"], r["links"]) for r in lr.dump_file_report(spark, folder).collect()}
+    assert got == want
