@@ -21,12 +21,14 @@ def build_session(
     shuffle_partitions: int = 8,
     app: str = "tarn",
     checkpoint_dir: str | None = None,
+    max_partition_bytes: str = "128m",
 ) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
     Adaptive execution coalesces small shuffles and splits skewed join
     partitions; Arrow batches stay small because page records can be large.
-    ``checkpoint_dir`` becomes ``spark.checkpoint.dir``, the shared work folder.
+    ``checkpoint_dir`` becomes ``spark.checkpoint.dir``, the shared work folder;
+    ``max_partition_bytes`` sizes the input splits of file scans.
     """
     builder = SparkSession.builder
     if checkpoint_dir:
@@ -41,6 +43,7 @@ def build_session(
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+        .config("spark.sql.files.maxPartitionBytes", max_partition_bytes)
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )
