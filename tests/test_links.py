@@ -5,6 +5,8 @@ from __future__ import annotations
 import urllib.parse
 import xml.sax
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tarn.operators import graph as g
@@ -213,3 +215,55 @@ def test_dump_file_report_matches_brute_force(spark):
         want[r["file"]] = (lines, records, malformed, links)
     got = {r["file"]: (r["lines"], r["records"], r["malformed"], r["links"]) for r in lr.dump_file_report(spark, folder).collect()}
     assert got == want
+
+
+def brute_force_graph(lines):
+    """Records, pages, edges and vertex facts computed in plain Python."""
+    records = []
+    for line in lines:
+        if ":" in line and line.index(":") > 0 and "~" not in line[: line.index(":")]:
+            page, html = line.split(":", 1)
+            handler = _Anchors()
+            try:
+                xml.sax.parseString(html.encode("utf-8"), handler)
+                ok = True
+            except Exception:
+                ok = False
+            records.append((page, ok))
+    edges = brute_force_edges(lines)
+    pages = {p for p, _ in records}
+    vertices = pages | {d for _, d in edges}
+    out_deg = {v: 0 for v in vertices}
+    in_deg = {v: 0 for v in vertices}
+    for s, d in edges:
+        out_deg[s] += 1
+        in_deg[d] += 1
+    return records, pages, edges, vertices, out_deg, in_deg
+
+
+@pytest.mark.parametrize("name", ["odd", "sf0.01"])
+def test_graph_tables_match_brute_force(spark, name):
+    folder = data_dir(name)
+    lines = [r["line"] for r in spark.read.parquet(folder + "/dump_lines.parquet").collect()]
+    records, pages, edges, vertices, out_deg, in_deg = brute_force_graph(lines)
+    assert {(r["src"], r["dst"]) for r in lr.link_edges(spark, folder).collect()} == edges
+    got_v = {r["vertex"]: (r["has_record"], r["out_degree"], r["in_degree"]) for r in lr.graph_vertices(spark, folder).collect()}
+    assert got_v == {v: (v in pages, out_deg[v], in_deg[v]) for v in vertices}
+    got_out = {r["vertex"]: r["links"] for r in lr.out_links(spark, folder).collect()}
+    assert got_out == {v: sorted(d for s, d in edges if s == v) for v in vertices}
+    got_in = {r["vertex"]: r["sources"] for r in lr.in_links(spark, folder).collect()}
+    assert got_in == {v: sorted(s for s, d in edges if d == v) for v in vertices if in_deg[v] > 0}
+    dangling = {r["vertex"] for r in lr.dangling_vertices(spark, folder).collect()}
+    assert dangling == {v for v in vertices if out_deg[v] == 0}
+    uncrawled = {r["vertex"]: r["in_degree"] for r in lr.uncrawled_targets(spark, folder).collect()}
+    assert uncrawled == {v: in_deg[v] for v in vertices if v not in pages}
+    counts = lr.graph_counts(spark, folder).first().asDict()
+    assert counts == {
+        "records": len(records),
+        "pages": len(pages),
+        "vertices": len(vertices),
+        "edges": len(edges),
+        "dangling": len(dangling),
+        "uncrawled": len(uncrawled),
+        "malformed": sum(1 for _, ok in records if not ok),
+    }

@@ -142,3 +142,45 @@ def test_inflow_law(spark):
     assert abs(inflow.agg(F.sum("inflow")).first()[0] - (n - d) / n) < 1e-12
     added = lr.vector_add(spark, folder)
     assert abs(added.agg(F.sum("value")).first()[0] - (0.85 * (n - d) / n + 0.15)) < 1e-12
+
+
+def numpy_ranks(vertices, pages, edges, formula, rounds=10, d=0.85):
+    """The three update formulas in plain NumPy, for comparison."""
+    names = sorted(vertices)
+    ix = {v: i for i, v in enumerate(names)}
+    size = len(names)
+    outdeg = np.zeros(size)
+    for s, _ in edges:
+        outdeg[ix[s]] += 1
+    dangling = outdeg == 0
+    n = len(pages) if formula == "C" else size
+    r = np.array([1.0 / n if (formula != "C" or v in pages) else 0.0 for v in names])
+    src = np.array([ix[s] for s, _ in edges], dtype=int)
+    dst = np.array([ix[t] for _, t in edges], dtype=int)
+    for _ in range(rounds):
+        inflow = np.zeros(size)
+        np.add.at(inflow, dst, r[src] / outdeg[src])
+        if formula == "A":
+            m = r[dangling].sum()
+            own = inflow
+        elif formula == "B":
+            m = r[dangling].sum() + inflow[dangling].sum()
+            own = np.where(dangling, 0.0, inflow)
+        else:
+            m = 1.0 - inflow[~dangling].sum()
+            own = inflow
+        r = (1 - d) / n + d * (own + m / n)
+    return dict(zip(names, r))
+
+
+@pytest.mark.parametrize("formula,query", [("A", lr.pagerank), ("B", lr.pagerank_drain), ("C", lr.pagerank_crawled)])
+def test_dump_ranks_match_numpy(spark, formula, query):
+    from tests.test_links import brute_force_graph
+
+    folder = data_dir("odd")
+    lines = [r["line"] for r in spark.read.parquet(folder + "/dump_lines.parquet").collect()]
+    _, pages, edges, vertices, _, _ = brute_force_graph(lines)
+    want = numpy_ranks(vertices, pages, edges, formula)
+    got = {r["vertex"]: r["rank"] for r in query(spark, folder).collect()}
+    assert set(got) == set(want)
+    assert max(abs(got[v] - want[v]) for v in want) < 1e-12
