@@ -7,6 +7,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarn.functions.hashing import name_id
 from tarn.operators import graph as g
 from tarn.operators import pages as pg
 from tarn.operators import ranking as rk
@@ -206,16 +207,18 @@ def _matrix_ranks(spark: SparkSession, lines: DataFrame, folder: str, iterations
     write_graph(g.build_graph(lines), folder + "/graph")
     dictionary = load_graph_table(spark, folder + "/graph", "dictionary")
     out = load_graph_table(spark, folder + "/graph", "out_links")
-    ids = dictionary.select(F.col("vertex"), F.col("vid"))
-    edges = out.select(F.col("vertex").alias("src"), F.explode("links").alias("dst"))
-    edge_ids = (
-        edges.join(ids.withColumnRenamed("vertex", "src").withColumnRenamed("vid", "s"), "src")
-        .join(ids.withColumnRenamed("vertex", "dst").withColumnRenamed("vid", "t"), "dst")
-        .select(F.col("s").alias("src"), F.col("t").alias("dst"))
-    )
-    cells = mr.transition_cells(edge_ids)
+    # The stored dictionary maps each name to name_id(name) and its write
+    # checked that no two names share an id, so ids are recomputed from the
+    # names here instead of joining the edges to the dictionary twice.
+    # Each out-list carries its source's degree, so the transition cells
+    # M[dst, src] = 1 / out-degree(src) need no aggregate or join.
+    cells = out.filter(F.size("links") > 0).select(
+        name_id("vertex").alias("j"),
+        F.explode("links").alias("dst"),
+        (F.lit(1.0) / F.size("links")).alias("v"),
+    ).select(name_id("dst").alias("i"), "j", "v")
     cells.write.mode("overwrite").parquet(folder + "/matrix")
-    vertices = out.join(dictionary, "vertex").select("vid", (F.size("links") == 0).alias("dangling"))
+    vertices = out.select(name_id("vertex").alias("vid"), (F.size("links") == 0).alias("dangling"))
     ranks = mr.power_iteration(spark.read.parquet(folder + "/matrix"), vertices, folder + "/rounds", DAMPING, iterations)
     return ranks, dictionary
 
