@@ -91,3 +91,16 @@ def test_classify_scores_every_new_record(spark):
     new_ids = {r["id"] for r in om.observation_rows(spark, folder, "checklists_new").collect()}
     assert {r["id"] for r in rows} == new_ids
     assert {r["prediction"] for r in rows} <= {0.0, 1.0}
+
+
+def test_classify_honours_the_algorithm_switch(spark, tmp_path):
+    from pyspark.ml.classification import RandomForestClassificationModel
+
+    folder = data_dir("sf0.001")
+    lines = spark.read.parquet(folder + "/checklists.parquet")
+    new = spark.read.parquet(folder + "/checklists_new.parquet")
+    out = str(tmp_path / "forest")
+    rows = om.classify_job(spark, lines, new, out, algo="forest", use_geo=False).collect()
+    assert {r["prediction"] for r in rows} <= {0.0, 1.0}
+    model = RandomForestClassificationModel.load(out + "/folds/fold-0")
+    assert model.getNumTrees == 100
