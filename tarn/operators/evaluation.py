@@ -74,7 +74,10 @@ def eval_pr(scored: DataFrame, label: str = "label", score: str = "score") -> Da
 
 
 def cv_summary(scores: DataFrame, fold: str = "fold", score: str = "score") -> DataFrame:
-    """Per fold: score, squared deviation from the mean, and on every row the mean, sample stddev and fold count."""
+    """Per fold: score, squared deviation from the mean, and on every row the mean, sample stddev and fold count.
+
+    The input has one row per fold, so a window over all of it is bounded by k.
+    """
     everything = Window.partitionBy()
     mean = F.avg(score).over(everything)
     return scores.select(

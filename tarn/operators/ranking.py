@@ -296,6 +296,8 @@ def top_k(ranks: DataFrame, k: int = 100, name_col: str = "vertex") -> DataFrame
 def _top_window(name_col: str):
     from pyspark.sql.window import Window
 
+    # A window over the whole input, which here is the k rows left by the
+    # limit: numbering them in one task is bounded by k.
     return Window.orderBy(F.desc("_key"), F.asc(name_col))
 
 
