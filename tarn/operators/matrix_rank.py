@@ -49,7 +49,7 @@ def power_iteration(
         rank = F.lit((1.0 - damping) / n) + F.lit(damping) * (F.coalesce(F.col("v"), F.lit(0.0)) + F.lit(m / n))
         path = f"{folder}/round-{t:04d}"
         joined.select("vid", rank.alias("rank"), "dangling").write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
+        current = spark.read.schema("vid bigint, rank double, dangling boolean").parquet(path)
         m = current.agg(F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0))).first()[0] or 0.0
         written.append(path)
         if len(written) > 2:

@@ -41,6 +41,8 @@ from tarn.session import remove_path, run_path
 from tarn.sources.store import store_parse
 
 FORMULAS = ("A", "B", "C")
+# Columns of a stored round; reading with the schema skips inferring it from a footer.
+ROUND_SCHEMA = "vid bigint, rank double, share double, dangling boolean, f double"
 # Upper bound on the bytes of one (id, share) row of the rank vector when broadcast.
 RANK_ROW_BYTES = 24
 
@@ -239,7 +241,8 @@ def run_pagerank(
             cols.append(F.abs(rank - F.coalesce(F.col("before"), F.lit(0.0))).alias("change"))
         path = f"{rounds_folder}/round-{t:04d}"
         joined.select(*cols).write.mode("overwrite").parquet(path)
-        stored = spark.read.parquet(path)
+        schema = ROUND_SCHEMA + (", change double" if tolerance is not None else "")
+        stored = spark.read.schema(schema).parquet(path)
         metrics = _stats_exprs() + ([F.sum("change").alias("delta")] if tolerance is not None else [])
         got = stored.agg(*metrics).first().asDict()
         rounds.append(
