@@ -184,3 +184,26 @@ def test_dump_ranks_match_numpy(spark, formula, query):
     got = {r["vertex"]: r["rank"] for r in query(spark, folder).collect()}
     assert set(got) == set(want)
     assert max(abs(got[v] - want[v]) for v in want) < 1e-12
+
+
+def test_converged_matches_exact_fixed_point_on_dump(spark):
+    from tests.test_links import brute_force_graph
+
+    folder = data_dir("odd")
+    lines = [r["line"] for r in spark.read.parquet(folder + "/dump_lines.parquet").collect()]
+    _, _, edges, vertices, out_deg, _ = brute_force_graph(lines)
+    names = sorted(vertices)
+    ix = {v: i for i, v in enumerate(names)}
+    n = len(names)
+    m = np.zeros((n, n))
+    for s, t in edges:
+        m[ix[t], ix[s]] += 1.0 / out_deg[s]
+    for v in names:
+        if out_deg[v] == 0:
+            m[:, ix[v]] += 1.0 / n
+    exact = np.linalg.solve(np.eye(n) - 0.85 * m, np.full(n, 0.15 / n))
+    rows = lr.pagerank_converged(spark, folder).collect()
+    got = {r["vertex"]: r["rank"] for r in rows}
+    assert sum(abs(got[v] - exact[ix[v]]) for v in names) <= 1e-6
+    assert abs(sum(got.values()) - 1.0) < 1e-9
+    assert len({r["rounds"] for r in rows}) == 1
