@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tarn.functions.hashing import name_id
-from tarn.operators.pages import keep_parsed, link_edges, page_records, parse_status, scan_pages
+from tarn.operators.pages import keep_parsed, link_edges, page_records, scan_pages
 
 
 @dataclass

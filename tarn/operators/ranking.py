@@ -323,8 +323,3 @@ def vector_add(x: DataFrame, y: DataFrame, a: float = 1.0, b: float = 1.0, key:
         .groupBy(key)
         .agg(F.sum("value").alias("value"))
     )
-
-
-def entropy_of(n: int) -> float:
-    """Entropy of the uniform start over n vertices."""
-    return math.log2(n) if n > 0 else 0.0
