@@ -111,3 +111,34 @@ def describe_trees(spark: SparkSession, model) -> DataFrame:
     trees = getattr(model, "trees", None) or [model]
     rows = [(i, int(t.depth), int(t.numNodes), t.toDebugString) for i, t in enumerate(trees)]
     return spark.createDataFrame(rows, "tree int, depth int, nodes int, rules string")
+
+
+def indexed_pipeline(estimator, max_categories: int = 4):
+    """Index labels and low-cardinality feature slots, train ``estimator``, and map predictions back to labels.
+
+    The fitted pipeline adds ``predicted_label`` in the original label values.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import IndexToString, StringIndexer
+
+    labels = StringIndexer(
+        inputCol="label", outputCol="indexed_label", stringOrderType="alphabetAsc", handleInvalid="keep"
+    )
+    # Values unseen in training get an extra index rather than failing the scoring job.
+    slots = VectorIndexer(
+        maxCategories=max_categories, inputCol="features", outputCol="indexed_features", handleInvalid="keep"
+    )
+    model = estimator.copy().setLabelCol("indexed_label").setFeaturesCol("indexed_features")
+    back = IndexToString(inputCol="prediction", outputCol="predicted_label")
+    return Pipeline(stages=[labels, slots, model, back])
+
+
+def fit_indexed(estimator, train: DataFrame, max_categories: int = 4):
+    """Fit ``indexed_pipeline`` and wire the label names into the final stage."""
+    from pyspark.ml import PipelineModel
+
+    pipe = indexed_pipeline(estimator, max_categories)
+    fitted = pipe.fit(train)
+    labels = fitted.stages[0].labels
+    fitted.stages[-1].setLabels(labels)
+    return PipelineModel(stages=fitted.stages)

@@ -104,3 +104,16 @@ def test_classify_honours_the_algorithm_switch(spark, tmp_path):
     assert {r["prediction"] for r in rows} <= {0.0, 1.0}
     model = RandomForestClassificationModel.load(out + "/folds/fold-0")
     assert model.getNumTrees == 100
+
+
+def test_indexed_pipeline_maps_predictions_back(spark):
+    from tarn.operators import models as md
+
+    train, test = om.prepared_splits(spark, data_dir("sf0.01"))
+    model = md.fit_indexed(md.tree(4, 32), train)
+    out = model.transform(test).select("label", "prediction", "predicted_label").collect()
+    assert out
+    labels = sorted({str(r["label"]) for r in train.select("label").distinct().collect()})
+    assert {r["predicted_label"] for r in out} <= set(labels)
+    for r in out:
+        assert r["predicted_label"] == labels[int(r["prediction"])]
