@@ -143,6 +143,12 @@ def store_examples(examples: DataFrame, split: DataFrame, folder: str) -> tuple[
     return stored.filter(F.col("split") == "train").drop("split"), stored.filter(F.col("split") == "test").drop("split")
 
 
+def load_examples(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Reload train and test examples stored by ``store_examples``, for later runs."""
+    stored = spark.read.parquet(folder)
+    return stored.filter(F.col("split") == "train").drop("split"), stored.filter(F.col("split") == "test").drop("split")
+
+
 def prepared_splits(spark: SparkSession, data_dir: str, job: str = "prepare_examples") -> tuple[DataFrame, DataFrame]:
     records = _records(spark, data_dir)
     split = ob.holdout_split(records, TRAIN_SHARE, SPLIT_SEED)

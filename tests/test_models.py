@@ -117,3 +117,19 @@ def test_indexed_pipeline_maps_predictions_back(spark):
     assert {r["predicted_label"] for r in out} <= set(labels)
     for r in out:
         assert r["predicted_label"] == labels[int(r["prediction"])]
+
+
+def test_stored_examples_reload(spark, tmp_path):
+    from tarn.operators import observations as ob
+
+    records = om.observation_rows(spark, data_dir("sf0.001"))
+    examples = om.example_vectors(records)
+    split = ob.holdout_split(records)
+    train, test = om.store_examples(examples, split, str(tmp_path / "ex"))
+    again_train, again_test = om.load_examples(spark, str(tmp_path / "ex"))
+    def key(rows):
+        return sorted((r["id"], r["label"], tuple(r["features"].toArray())) for r in rows)
+
+    assert key(again_train.collect()) == key(train.collect())
+    assert key(again_test.collect()) == key(test.collect())
+    assert train.count() + test.count() == examples.count()

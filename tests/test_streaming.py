@@ -24,3 +24,17 @@ def test_restart_gives_batch_edges(spark, tmp_path):
     assert len(streamed) == len(set(streamed))
     assert set(streamed) == batch
     assert first <= len(streamed)
+
+
+def test_text_dump_stream(spark, tmp_path):
+    source = tmp_path / "text"
+    source.mkdir()
+    (source / "a.txt").write_text('a:<html><div id="bodyContent"><a href="./b.html"/><a href="./c.html"/></div></html>\n')
+    (source / "b.txt").write_text(
+        'b:<html><div id="bodyContent"><a href="./a.html"/><a href="./b.html"/></div></html>\n'
+        'a:<html><div id="bodyContent"><a href="./b.html"/></div></html>\n'
+    )
+    table = str(tmp_path / "edges")
+    start_edge_stream(spark, str(source), table, str(tmp_path / "ck"), fmt="text").awaitTermination()
+    edges = [(r["src"], r["dst"]) for r in spark.read.parquet(table).collect()]
+    assert sorted(edges) == [("a", "b"), ("a", "c"), ("b", "a")]
