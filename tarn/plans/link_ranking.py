@@ -147,9 +147,10 @@ def rank_job(
 ) -> DataFrame:
     """The whole ranking job over dump lines.
 
-    Builds and stores the graph once, applies ten updates, writes the top-k
-    as one ordered text file under ``out_dir/top`` and a run report with stage
-    times (and, with ``reports``, the per-round entropy and audit tables).
+    Builds and stores the graph once, applies ten updates, stores the top-k
+    table once, writes it as one ordered text file under ``out_dir/top`` and
+    writes a run report with stage times (and, with ``reports``, the per-round
+    entropy and audit tables).  The returned table reads the stored top-k.
     """
     times = {}
     t0 = time.perf_counter()
@@ -159,7 +160,8 @@ def rank_job(
     run = rk.run_pagerank(rg, formula=formula, damping=DAMPING, iterations=ROUNDS)
     times["iterate"] = time.perf_counter() - t0
     t0 = time.perf_counter()
-    top = rk.top_k(run.ranks, k)
+    rk.top_k(run.ranks, k).write.mode("overwrite").parquet(out_dir + "/top_table")
+    top = spark.read.parquet(out_dir + "/top_table")
     sink_ranking(top, out_dir + "/top", style=style)
     times["top_k"] = time.perf_counter() - t0
     report = {"formula": formula, "vertices": run.vertices, "records": run.records, "seconds": times}
