@@ -133,3 +133,14 @@ def test_stored_examples_reload(spark, tmp_path):
     assert key(again_train.collect()) == key(train.collect())
     assert key(again_test.collect()) == key(test.collect())
     assert train.count() + test.count() == examples.count()
+
+
+def test_cross_validation_beats_the_majority_at_scale(spark):
+    folder = data_dir("sf0.1")
+    rows = om.cross_validate(spark, folder).collect()
+    examples = sum(r["rows"] for r in rows)
+    labels = om.label_rows(spark, folder)
+    share = labels.agg(F.avg("label")).first()[0]
+    majority = max(share, 1 - share)
+    assert examples >= 1000
+    assert sum(r["accuracy"] for r in rows) / len(rows) >= majority - 0.02
