@@ -54,19 +54,27 @@ def page_names(scanned: DataFrame) -> DataFrame:
 
 
 def graph_vertices(scanned: DataFrame, edges: DataFrame) -> DataFrame:
-    """(vertex, has_record, out_degree, in_degree) for every page name and link target."""
+    """(vertex, has_record, out_degree, in_degree) for every page name and link target.
+
+    Both degrees come from one aggregation over the edge ends (each edge adds
+    one out-link to its source and one in-link to its target), so the edge
+    table is read once and a hub target is a partial aggregate, not a hot task.
+    """
     pages = page_names(scanned).withColumn("has_record", F.lit(True))
-    out_deg = edges.groupBy(F.col("src").alias("vertex")).agg(F.count("*").alias("out_degree"))
-    in_deg = edges.groupBy(F.col("dst").alias("vertex")).agg(F.count("*").alias("in_degree"))
-    return (
-        pages.join(in_deg, "vertex", "full")
-        .join(out_deg, "vertex", "left")
-        .select(
-            "vertex",
-            F.coalesce("has_record", F.lit(False)).alias("has_record"),
-            F.coalesce("out_degree", F.lit(0)).cast("bigint").alias("out_degree"),
-            F.coalesce("in_degree", F.lit(0)).cast("bigint").alias("in_degree"),
-        )
+    ends = edges.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("src").alias("vertex"), F.lit(1).alias("o"), F.lit(0).alias("i")),
+                F.struct(F.col("dst").alias("vertex"), F.lit(0).alias("o"), F.lit(1).alias("i")),
+            )
+        ).alias("end")
+    ).select("end.*")
+    degrees = ends.groupBy("vertex").agg(F.sum("o").alias("out_degree"), F.sum("i").alias("in_degree"))
+    return pages.join(degrees, "vertex", "full").select(
+        "vertex",
+        F.coalesce("has_record", F.lit(False)).alias("has_record"),
+        F.coalesce("out_degree", F.lit(0)).cast("bigint").alias("out_degree"),
+        F.coalesce("in_degree", F.lit(0)).cast("bigint").alias("in_degree"),
     )
 
 

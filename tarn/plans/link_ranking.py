@@ -28,6 +28,17 @@ def _graph(spark: SparkSession, data_dir: str) -> g.LinkGraph:
     return g.build_graph(_lines(spark, data_dir))
 
 
+def _stored_graph(spark: SparkSession, data_dir: str, job: str) -> g.LinkGraph:
+    """The graph with its parse stored once, for queries that read the records more than once.
+
+    The XML scan is a Python stage, which Spark does not share between two
+    branches of one plan, so it is materialised instead of run per branch.
+    """
+    from tarn.sources.store import store_parse
+
+    return store_parse(_graph(spark, data_dir), run_path(spark, job))
+
+
 def page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump lines split into (line_id, page, html)."""
     return pg.page_records(_lines(spark, data_dir))
@@ -45,12 +56,12 @@ def link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex with its record flag and degrees."""
-    return _graph(spark, data_dir).vertices()
+    return _stored_graph(spark, data_dir, "graph_vertices").vertices()
 
 
 def out_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted out-links per vertex."""
-    graph = _graph(spark, data_dir)
+    graph = _stored_graph(spark, data_dir, "out_links")
     return g.out_links(graph.vertices(), graph.edges)
 
 
@@ -61,28 +72,28 @@ def in_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dangling_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vertices with no out-links."""
-    return g.dangling_vertices(_graph(spark, data_dir).vertices())
+    return g.dangling_vertices(_stored_graph(spark, data_dir, "dangling_vertices").vertices())
 
 
 def uncrawled_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link targets with no page record."""
-    return g.uncrawled_targets(_graph(spark, data_dir).vertices())
+    return g.uncrawled_targets(_stored_graph(spark, data_dir, "uncrawled_targets").vertices())
 
 
 def graph_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of graph sizes."""
-    graph = _graph(spark, data_dir)
+    graph = _stored_graph(spark, data_dir, "graph_counts")
     return g.graph_counts(graph.scanned, graph.vertices())
 
 
 def vertex_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """64-bit id per vertex name; fails on a collision."""
-    return g.vertex_dictionary(_graph(spark, data_dir).vertices())
+    return g.vertex_dictionary(_stored_graph(spark, data_dir, "vertex_dictionary").vertices())
 
 
 def transition_matrix(spark: SparkSession, data_dir: str, by: str = "src") -> DataFrame:
     """Edges weighted by 1/out-degree of the source."""
-    return g.transition_matrix(_graph(spark, data_dir).edges, by=by)
+    return g.transition_matrix(_stored_graph(spark, data_dir, "transition_matrix").edges, by=by)
 
 
 def rank_inflow(spark: SparkSession, data_dir: str) -> DataFrame:
