@@ -15,6 +15,7 @@ from tarn.operators import geo
 from tarn.operators import models as md
 from tarn.operators import observations as ob
 from tarn.operators import selection as sel
+from tarn.functions.hashing import hash_fraction
 from tarn.session import run_path
 from tarn.sources.libsvm import read_libsvm, write_libsvm
 from tarn.sources.sinks import sink_delimited, sink_report
@@ -35,6 +36,13 @@ def _records(spark: SparkSession, data_dir: str, table: str = "checklists") -> D
     return ob.observation_rows(_lines(spark, data_dir, table))
 
 
+def _stored_records(spark: SparkSession, data_dir: str, job: str, table: str = "checklists") -> DataFrame:
+    """Parsed records written once to the run folder, for queries that read them more than once."""
+    folder = run_path(spark, job) + "/records"
+    _records(spark, data_dir, table).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
+
+
 # ---------------------------------------------------------------- records and profiles
 
 
@@ -105,7 +113,7 @@ def column_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-zero numeric and categorical values with '?' replaced by the column mean or mode."""
-    records = _records(spark, data_dir)
+    records = _stored_records(spark, data_dir, "impute_values")
     return ob.impute_values(records, ob.column_means(records), ob.column_modes(records))
 
 
@@ -150,7 +158,7 @@ def load_examples(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFram
 
 
 def prepared_splits(spark: SparkSession, data_dir: str, job: str = "prepare_examples") -> tuple[DataFrame, DataFrame]:
-    records = _records(spark, data_dir)
+    records = _stored_records(spark, data_dir, job)
     split = ob.holdout_split(records, TRAIN_SHARE, SPLIT_SEED)
     return store_examples(example_vectors(records), split, run_path(spark, job) + "/examples")
 
@@ -197,7 +205,7 @@ def cluster_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geo_cluster(spark: SparkSession, data_dir: str, k: int = 100, iterations: int = 15) -> DataFrame:
     """k-means centres of the known coordinates, with the number of records in each."""
-    points = ob.geo_points(_records(spark, data_dir))
+    points = ob.geo_points(_stored_records(spark, data_dir, "geo_cluster"))
     model = geo.geo_cluster(points, k, iterations)
     sizes = geo.assign_with_model(model, points, F.col("lat"), F.col("lon")).groupBy("cluster").agg(
         F.count("*").alias("records")
@@ -209,7 +217,7 @@ def geo_cluster(spark: SparkSession, data_dir: str, k: int = 100, iterations: in
 
 def pca_project(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Each labelled record projected onto the top ``k`` principal components of the features."""
-    vectors = example_vectors(_records(spark, data_dir))
+    vectors = example_vectors(_stored_records(spark, data_dir, "pca_project"))
     model = md.pca(k).fit(vectors)
     out = model.transform(vectors).select("id", vector_to_array("components").alias("c"))
     return out.select("id", *[F.get(F.col("c"), i).alias(f"pc{i + 1}") for i in range(k)])
@@ -257,7 +265,7 @@ def train_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_isotonic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Isotonic fit of the label on latitude: (feature, fitted) per distinct latitude."""
-    labelled = ob.labelled_records(_records(spark, data_dir), "drop")
+    labelled = ob.labelled_records(_stored_records(spark, data_dir, "train_isotonic"), "drop")
     points = labelled.select(ob.decode(ob.field(ob.LAT_POSITION)).alias("feature"), "label").filter(
         F.col("feature").isNotNull()
     )
@@ -274,10 +282,9 @@ def describe_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the boosted model before saving and after reloading it."""
     folder = run_path(spark, "store_model")
+    records = _stored_records(spark, data_dir, "store_model")
     train, test = store_examples(
-        example_vectors(_records(spark, data_dir)),
-        ob.holdout_split(_records(spark, data_dir), TRAIN_SHARE, SPLIT_SEED),
-        folder + "/examples",
+        example_vectors(records), ob.holdout_split(records, TRAIN_SHARE, SPLIT_SEED), folder + "/examples"
     )
     model = md.gbt(30, 2, 0.1, 32).fit(train)
     md.save_model(model, folder + "/model")
@@ -317,9 +324,9 @@ def eval_mse(spark: SparkSession, data_dir: str) -> DataFrame:
 def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold scores of the fixed scorer with their mean, sample stddev and squared deviations."""
     scored = stand_in_scores(spark, data_dir)
-    folds = ob.kfold_split(scored, FOLDS, FOLD_SEED)
+    fold = F.pmod(hash_fraction(FOLD_SEED, "id"), F.lit(FOLDS)).cast("int")
     hit = (F.col("label") == F.col("prediction")).cast("double")
-    per_fold = scored.join(folds, "id").groupBy("fold").agg(F.avg(hit).alias("score"))
+    per_fold = scored.groupBy(fold.alias("fold")).agg(F.avg(hit).alias("score"))
     return ev.cv_summary(per_fold)
 
 
@@ -334,7 +341,7 @@ def _fold_examples(records: DataFrame, cluster: str | None = None) -> DataFrame:
 def cross_validate(spark: SparkSession, data_dir: str, parallelism: int = 5) -> DataFrame:
     """Five-fold validation of boosted trees: (fold, rows, accuracy, best)."""
     folder = run_path(spark, "cross_validate")
-    examples = _fold_examples(_records(spark, data_dir))
+    examples = _fold_examples(_stored_records(spark, data_dir, "cross_validate"))
     examples.write.mode("overwrite").parquet(folder + "/examples")
     stored = spark.read.parquet(folder + "/examples")
     results, best = sel.cross_validate(stored, lambda: md.gbt(10, 2, 0.1, 32), FOLDS, folder, parallelism)
