@@ -171,9 +171,10 @@ def _group_starts(table: pa.Table) -> np.ndarray:
 
 
 def near_duplicate_components(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (long) and ``component_id`` for each row of ``docs`` (``doc_id``, ``text``).
+    """``doc_id``, ``fingerprint``, ``component_id`` and ``root`` for each row of ``docs`` (``doc_id``, ``text``).
 
-    ``component_id`` is the smallest ``doc_id`` reachable over links of at most ``max_bits`` differing bits.
+    ``component_id`` is the smallest ``doc_id`` reachable over links of at most ``max_bits`` differing bits, and
+    ``root`` the smallest fingerprint there.
     Texts without words share fingerprint 0 and link like any other.  Repeated rows give repeated results; a
     null ``doc_id`` takes part but never names a component, unless no row there has an id.
     """
@@ -186,13 +187,23 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 4, max_bits:
     named = least.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     root = F.coalesce("root", "fingerprint")
     names = named.groupBy(root.alias("root")).agg(F.min("least").alias("component_id"))
-    tied = roots.join(names, "root").select(F.col("node").alias("fingerprint"), "component_id")
+    tied = roots.join(names, "root").select(F.col("node").alias("fingerprint"), "component_id", "root")
     alone = least.join(roots, least["fingerprint"] == roots["node"], "left_anti")
-    labels = tied.union(alone.select("fingerprint", F.col("least").alias("component_id")))
-    return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    labels = tied.union(alone.select("fingerprint", F.col("least").alias("component_id"), "fingerprint"))
+    return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id", "root")
+
+
+def keep_representatives(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group: the one with the smallest id, null ids first."""
+    groups = near_duplicate_components(docs, shingle_words, max_bits)
+    first = groups.groupBy("root").agg(F.min(F.struct("doc_id", "fingerprint")).alias("first")).select("first.*")
+    named = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id")
+    rows = docs.select(F.struct("*").alias("row"), fingerprint(F.col("text"), shingle_words).alias("fingerprint"), named)
+    kept = rows.join(first.select("fingerprint", named), ["id", "fingerprint"], "left_semi")
+    return kept.dropDuplicates(["id", "fingerprint"]).select("row.*")
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of ``documents``, with fingerprints as 16 hexadecimal digits."""
-    found = near_duplicate_components(read_table(spark, folder, "documents"))
+    found = near_duplicate_components(read_table(spark, folder, "documents")).drop("root")
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

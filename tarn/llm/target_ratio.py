@@ -23,7 +23,7 @@ _SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 _CODE_POINT = np.arange(256) & 0xC0 != 0x80
 _NOT_LINE_END = np.arange(256) != 10
 
-RULES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+RULES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def _repeated(text: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,7 +111,7 @@ def rule_columns(text: Column, ratios: np.ndarray, spark: SparkSession) -> Colum
     """A struct of ``RULES`` and ``score``, the mean log ratio of the text's words and pairs (0 without words)."""
     shared = spark.sparkContext.broadcast(ratios)
 
-    @F.arrow_udf(f"struct<{RULES.replace(' ', ': ').replace(',: ', ', ')}, score: double>")
+    @F.arrow_udf(f"struct<{', '.join(f'{name}: long' for name in RULES)}, score: double>")
     def measured(texts: pa.Array) -> pa.Array:
         found = [[np.zeros(0, np.int64)] * 5 + [np.zeros(0)]]
         for part in slices(texts):
@@ -119,8 +119,7 @@ def rule_columns(text: Column, ratios: np.ndarray, spark: SparkSession) -> Colum
             sums = np.bincount(owner, shared.value[buckets], minlength=len(part))
             n = np.bincount(owner, minlength=len(part))
             found.append([*rule_counts(part), sums / np.maximum(n, 1)])
-        names = [x.split()[0] for x in RULES.split(", ")] + ["score"]
-        return pa.StructArray.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names)
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], [*RULES, "score"])
 
     return measured(text)
 
