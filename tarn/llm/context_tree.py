@@ -28,7 +28,7 @@ TREE_GRAMS = 1 << 20
 FREQUENT_WORDS = 1 << 18
 _WORDS = DEPTH + 1  # the level that holds word counts beside those of the depths
 _END = 0xFF
-_SLOT_BITS = 22
+_SLOT_BITS = 23
 _KEYS_AT_ONCE = 1 << 24
 
 
