@@ -24,7 +24,7 @@ from tarn.session import run_path
 from tarn.sources.tables import read_table
 
 DEPTH = 6
-TREE_GRAMS = 1 << 20
+TREE_GRAMS = 1 << 19
 FREQUENT_WORDS = 1 << 18
 _WORDS = DEPTH + 1  # the level that holds word counts beside those of the depths
 _END = 0xFF
