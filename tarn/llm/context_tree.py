@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tarn.llm.byte_text import WORD_BYTE, slices, span_hashes, spans, totals
 from tarn.llm.folds import held_out
@@ -28,8 +29,8 @@ TREE_GRAMS = 1 << 19
 FREQUENT_WORDS = 1 << 18
 _WORDS = DEPTH + 1  # the level that holds word counts beside those of the depths
 _END = 0xFF
-_SLOT_BITS = 23
-_KEYS_AT_ONCE = 1 << 24
+_SLOT_BITS = 22
+_KEYS_AT_ONCE = 1 << 23
 
 
 def canonical(part: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -66,8 +67,9 @@ def word_hashes(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 def corpus_counts(texts: DataFrame, path: str) -> None:
     """Write how often each byte gram of each depth, and each word, occurs in all rows' ``text``.
 
-    The table has ``level`` (a depth, or one more than the deepest for words), ``key`` and ``n``.  Tasks add up
-    their own texts first; shallower grams are summed from the deepest ones.
+    The table has ``level`` (a depth, or one more than the deepest for words), ``key``, ``n``, and ``weight``, how
+    often the gram's context occurs (for words, the word).  Tasks add up their own texts first; shallower grams are
+    summed from the deepest ones.
     """
 
     def merged(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -80,24 +82,29 @@ def corpus_counts(texts: DataFrame, path: str) -> None:
         columns = [pa.array(np.full(len(keys), level, np.int8)), pa.array(keys.view(np.int64)), pa.array(n)]
         return pa.RecordBatch.from_arrays(columns, ["level", "key", "n"])
 
+    def distinct(level: int, keys: np.ndarray) -> pa.RecordBatch:
+        keys.sort()
+        new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+        return rows(level, keys[new], np.diff(np.append(new, len(keys))))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list[np.ndarray]] = {DEPTH: [], _WORDS: []}
-        size = 0
+        held = {level: np.empty(_KEYS_AT_ONCE, np.uint64) for level in (DEPTH, _WORDS)}
+        filled = dict.fromkeys(held, 0)
         for batch in batches:
             for part in slices(batch.column(0)):
                 text, offsets = canonical(part)
                 grams, counted = byte_grams(text, offsets)
-                held[DEPTH].append(grams[counted])
-                held[_WORDS].append(word_hashes(text, offsets)[0])
-                size += len(grams)
-                if size >= _KEYS_AT_ONCE:
-                    for level, keys in held.items():
-                        yield rows(level, *np.unique(np.concatenate(keys), return_counts=True))
-                        keys.clear()
-                    size = 0
+                for level, keys in ((DEPTH, grams[counted]), (_WORDS, word_hashes(text, offsets)[0])):
+                    while len(keys):
+                        at = filled[level]
+                        new = keys[: _KEYS_AT_ONCE - at]
+                        held[level][at : at + len(new)] = new
+                        filled[level], keys = at + len(new), keys[len(new) :]
+                        if filled[level] == _KEYS_AT_ONCE:
+                            yield distinct(level, held[level])
+                            filled[level] = 0
         for level, keys in held.items():
-            if keys:
-                yield rows(level, *np.unique(np.concatenate(keys), return_counts=True))
+            yield distinct(level, keys[: filled[level]])
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -114,8 +121,10 @@ def corpus_counts(texts: DataFrame, path: str) -> None:
 
     schema = "level byte, key long, n long"
     deepest = texts.select("text").mapInArrow(count, schema).groupBy("level", "key").agg(F.sum("n").alias("n"))
-    every = deepest.mapInArrow(shorten, schema).groupBy("level", "key").agg(F.sum("n").alias("n"))
-    every.write.parquet(path)
+    context = F.when(F.col("level") == _WORDS, F.col("key")).otherwise(F.shiftright("key", 8)).alias("context")
+    every = deepest.mapInArrow(shorten, schema).groupBy("level", context, "key").agg(F.sum("n").alias("n"))
+    weight = F.sum("n").over(Window.partitionBy("level", "context"))  # a context has 256 grams at most
+    every.select("level", "key", "n", weight.alias("weight")).write.parquet(path)
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -286,19 +295,18 @@ def learn(texts: DataFrame) -> CorpusModel:
     path = run_path(spark, "context-counts")
     corpus_counts(texts, path)
     table = spark.read.parquet(path)
-    powers = range(48)
-    found = table.groupBy("level").agg(
-        F.sum("n").alias("sum"), *[F.count_if(F.col("n") >= 1 << k).alias(f"n{k}") for k in powers]
-    )
+    steps = [round(2 ** (k / 3)) for k in range(150)]
+    over = [F.count_if(F.col("weight") >= n).alias(f"n{k}") for k, n in enumerate(steps)]
+    found = table.groupBy("level").agg(F.sum("n").alias("sum"), *over)
     sizes = {r["level"]: r for r in found.collect()}
     least = {}
     for level, row in sizes.items():
         bound = FREQUENT_WORDS if level == _WORDS else TREE_GRAMS
-        least[level] = next((1 << k for k in powers if row[f"n{k}"] <= bound), 1 << 48)
+        least[level] = next(n for k, n in enumerate(steps) if row[f"n{k}"] <= bound)
     frequent = F.lit(False)
     for level, n in least.items():
-        frequent |= (F.col("level") == level) & (F.col("n") >= n)
-    kept = table.where(frequent).toArrow()
+        frequent |= (F.col("level") == level) & (F.col("weight") >= n)
+    kept = table.where(frequent).select("level", "key", "n").toArrow()
     level, key, n = kept["level"].to_numpy(), kept["key"].to_numpy().view(np.uint64), kept["n"].to_numpy()
     del kept
     tree = build_tree([(key[level == d], n[level == d]) for d in range(DEPTH + 1)])
