@@ -3,6 +3,7 @@
 Spark's casts trim white space and accept forms such as ``2.0`` for an
 integer; the inputs here need stricter rules, so each parse first checks the
 text against a pattern and then casts with ``try_cast`` (null on overflow).
+The patterns end in ``\\z``, as ``$`` would let a closing line terminator pass.
 """
 
 from __future__ import annotations
@@ -11,11 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Base-10 integer: optional leading minus, digits only.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 # Decimal number: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Non-negative number whose fraction, if written, is all zeros.
-WHOLE_PATTERN = r"^\+?[0-9]+(\.0*)?$"
+WHOLE_PATTERN = r"^\+?[0-9]+(\.0*)?\z"
 
 
 def _col(c: Column | str) -> Column:

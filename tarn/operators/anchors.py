@@ -8,6 +8,7 @@ links.  No DTD or external entity is ever loaded.
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterator
 
@@ -27,6 +28,19 @@ _ARROW_SCHEMA = pa.schema(
 )
 
 
+def as_standalone(html: str) -> str:
+    """The page declared as standalone XML, so that entities left to an external DTD count as undefined."""
+    declared = re.match(r"<\?xml\s[^>]*\?>", html)
+    if not declared:
+        return '<?xml version="1.0" standalone="yes"?>' + html
+    head = declared[0]
+    if "standalone" in head:
+        head = re.sub(r"""(standalone\s*=\s*)(["'])no\2""", r"\1\2yes\2", head)
+    else:
+        head = re.sub(r"\s*\?>$", ' standalone="yes"?>', head)
+    return head + html[declared.end() :]
+
+
 def scan_anchors(html: str | None) -> tuple[bool, bool, list[str]]:
     """Return (well-formed, has a body container, hrefs inside the container)."""
     from xml.parsers import expat
@@ -61,7 +75,7 @@ def scan_anchors(html: str | None) -> tuple[bool, bool, list[str]]:
     parser.StartElementHandler = start
     parser.EndElementHandler = end
     try:
-        parser.Parse(html, True)
+        parser.Parse(as_standalone(html), True)
     except expat.ExpatError:
         return False, False, []
     return True, has_body, hrefs

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tarn.functions.numbers import decimal_number, whole_number
 
-_EDGE_BLANKS = r"^[ \t]+|[ \t]+$"
+_EDGE_BLANKS = r"^[ \t]+|[ \t]+\z"
 
 
 def parse_cells(cells: DataFrame, line_col: str = "line") -> DataFrame:
@@ -71,15 +71,24 @@ def matrix_rows(cells: DataFrame) -> DataFrame:
     )
 
 
-def multiply(a: DataFrame, b: DataFrame, keep_zeros: bool = False) -> DataFrame:
+def multiply(a: DataFrame, b: DataFrame, keep_zeros: bool = False, task_terms: int = 20_000_000) -> DataFrame:
     """C = A x B over (i, j, v) cells: C[i, k] = sum_j A[i, j] * B[j, k].
 
-    Cells that cancel to exactly zero are dropped unless ``keep_zeros``.
+    Cells that cancel to exactly zero are dropped unless ``keep_zeros``.  An
+    inner index that makes over ``task_terms`` products is dealt over several
+    tasks: its cells of A are split by row, and its cells of B go to each part.
     """
     left = a.select(F.col("i"), F.col("j").alias("m"), F.col("v").alias("x"))
     right = b.select(F.col("i").alias("m"), F.col("j").alias("k"), F.col("v").alias("y"))
+    terms = left.groupBy("m").agg(F.count("*").alias("n")).join(right.groupBy("m").agg(F.count("*").alias("p")), "m")
+    parts = F.ceil(F.col("n") * F.col("p") / task_terms).cast("int").alias("parts")
+    heavy = terms.where(F.col("n") * F.col("p") > task_terms).select("m", parts)
+    part = F.coalesce(F.pmod(F.xxhash64("i"), F.col("parts")).cast("int"), F.lit(0))
+    every = F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)
+    left = left.join(heavy, "m", "left").select("i", "m", "x", part.alias("part"))
+    right = right.join(heavy, "m", "left").select("m", "k", "y", F.explode(every).alias("part"))
     product = (
-        left.join(right, "m")
+        left.join(right, ["m", "part"])
         .groupBy("i", "k")
         .agg(F.sum(F.col("x") * F.col("y")).alias("v"))
         .select("i", F.col("k").alias("j"), "v")

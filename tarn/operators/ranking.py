@@ -43,8 +43,6 @@ from tarn.sources.store import store_parse
 FORMULAS = ("A", "B", "C")
 # Columns of a stored round; reading with the schema skips inferring it from a footer.
 ROUND_SCHEMA = "vid bigint, rank double, share double, dangling boolean, f double"
-# Upper bound on the bytes of one (id, share) row of the rank vector when broadcast.
-RANK_ROW_BYTES = 24
 
 
 @dataclass
@@ -177,13 +175,13 @@ def run_pagerank(
     iterations: int = 10,
     tolerance: float | None = None,
     max_iterations: int = 1000,
-    broadcast_bytes: int = 64 * 1024 * 1024,
 ) -> RankRun:
     """Apply ``iterations`` updates, or with ``tolerance`` iterate until the L1 error bound is met.
 
     With a tolerance the loop stops once d/(1-d) times the L1 change of the
     last update is at most the tolerance, which bounds the L1 distance to the
-    fixed point (formula A is a d-contraction in L1).
+    fixed point (formula A is a d-contraction in L1).  Raises if that takes more
+    than ``max_iterations`` updates.
     """
     if formula not in FORMULAS:
         raise ValueError(f"formula must be one of {FORMULAS}")
@@ -212,10 +210,6 @@ def run_pagerank(
     else:
         rank0 = F.lit(1.0 / n)
     start = v.select("vid", "dangling", "f", "out_degree", rank0.alias("rank"))
-    # The rank vector is n_all (id, share) pairs; it is broadcast to the edge
-    # join only when that size is below the bound, otherwise it is shuffled
-    # to meet the edges, which are partitioned by source.
-    broadcast_ranks = n_all * RANK_ROW_BYTES <= broadcast_bytes
     current = start.select("vid", "rank", F.when(~F.col("dangling"), F.col("rank") / F.col("out_degree")).alias("share"))
 
     rounds_folder = f"{rg.folder}/run-{uuid.uuid4().hex[:12]}"
@@ -227,8 +221,6 @@ def run_pagerank(
         prev = rounds[-1]
         m = shared_mass(formula, prev)
         shares = current.filter(F.col("share").isNotNull()).select(F.col("vid").alias("src"), "share")
-        if broadcast_ranks:
-            shares = F.broadcast(shares)
         inflow = rg.edges.join(shares, "src").groupBy(F.col("dst").alias("vid")).agg(F.sum("share").alias("inflow"))
         joined = v.join(inflow, "vid", "left")
         received = F.coalesce(F.col("inflow"), F.lit(0.0))
@@ -255,6 +247,9 @@ def run_pagerank(
         if tolerance is not None and rounds[-1].delta is not None:
             if damping / (1.0 - damping) * rounds[-1].delta <= tolerance:
                 break
+    else:
+        if tolerance is not None:
+            raise RuntimeError(f"ranks not within {tolerance} of the fixed point after {limit} updates")
 
     names = v.select("vid", "vertex")
     ranks = current.join(names, "vid").select("vertex", "vid", "rank")

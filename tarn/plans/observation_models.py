@@ -385,6 +385,14 @@ def grid_search(spark: SparkSession, data_dir: str, parallelism: int = 16) -> Da
     return spark.createDataFrame(rows, "trees int, depth int, bins int, accuracy double")
 
 
+def _stored_predictions(scored: DataFrame, folder: str) -> DataFrame:
+    """Store predictions as a table, which keeps every id as it is, and as ``id,prediction`` lines."""
+    scored.write.mode("overwrite").parquet(folder + "/scored")
+    stored = scored.sparkSession.read.parquet(folder + "/scored")
+    sink_delimited(stored, folder + "/predictions", sep=",")
+    return stored
+
+
 def predict_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted model trained on all labelled records scores every new record; written as id,prediction lines."""
     folder = run_path(spark, "predict_records")
@@ -392,8 +400,7 @@ def predict_records(spark: SparkSession, data_dir: str) -> DataFrame:
     model = md.gbt(30, 2, 0.1, 32).fit(train)
     new = example_vectors(_records(spark, data_dir, "checklists_new"), unknown="zero")
     scored = md.predictions(model, new, ["id"])
-    sink_delimited(scored, folder + "/predictions", sep=",")
-    return spark.read.csv(folder + "/predictions", schema="id string, prediction double")
+    return _stored_predictions(scored, folder)
 
 
 def classify_job(
@@ -448,7 +455,7 @@ def classify_job(
     chosen = md.load_model(cls, results[best].path)
     new_vectors = md.to_vectors(encoded_records(new_records, "zero", cluster_col))
     scored = md.predictions(chosen, new_vectors, ["id"])
-    sink_delimited(scored, out_dir + "/predictions", sep=",")
+    predictions = _stored_predictions(scored, out_dir)
     times["score"] = time.perf_counter() - t0
     sink_report(
         spark,
@@ -460,7 +467,7 @@ def classify_job(
         },
         out_dir + "/report",
     )
-    return spark.read.csv(out_dir + "/predictions", schema="id string, prediction double")
+    return predictions
 
 
 def classify(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from tarn.operators import matrix as mx
 from tarn.session import run_path
 from tarn.sources.sinks import sink_matrix, sink_report
 from tarn.sources.tables import read_table
+from tarn.sources.text import scan_matrix
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +69,13 @@ def matrix_multiply(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
+def multiply_text_files(spark: SparkSession, left: str, right: str, out_dir: str) -> DataFrame:
+    """Multiply two matrices stored as ``row, col, value`` text and write the product as such text to ``out_dir``."""
+    a, b = (scan_matrix(spark, path).groupBy("i", "j").agg(F.sum("v").alias("v")) for path in (left, right))
+    sink_matrix(mx.multiply(a, b), out_dir)
+    return scan_matrix(spark, out_dir, "product").select("i", "j", "v")
+
+
 def matrix_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored cells of a, b and their product."""
     a, b = _operands(spark, data_dir)

@@ -10,14 +10,12 @@ resumes where it left off, without losing or repeating an edge.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarn.operators.pages import page_records, scan_pages
-from tarn.session import shared_path
+from tarn.session import run_path
 
 DUMP_SCHEMA = "line_id bigint, file string, line string"
 
@@ -64,16 +62,21 @@ def start_edge_stream(
     return writer.start(table)
 
 
-def stream_folder(spark: SparkSession, source: str) -> str:
-    """A stable folder per source, so a rerun resumes the same stream."""
-    digest = hashlib.md5(source.encode("utf-8")).hexdigest()[:16]
-    return shared_path(spark, "streams", "link_edges", digest)
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in any file system that Spark reads."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(found).isDirectory()
 
 
 def link_edges_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the stream over ``dump_lines`` until all available lines are processed; the edge table."""
-    source = data_dir.rstrip("/")
-    folder = stream_folder(spark, source + "/dump_lines.parquet")
-    query = start_edge_stream(spark, source, folder + "/edges", folder + "/checkpoint", pattern="dump_lines.parquet")
-    query.awaitTermination()
+    """Run the stream over all files of ``dump_lines``, one file or a folder of them; the edge table.
+
+    Each call starts a stream of its own, so the result is that of the table as it is now.  To continue a stream
+    as files arrive, keep its folders and use :func:`start_edge_stream`.
+    """
+    folder = run_path(spark, "link_edges_stream")
+    source, name = data_dir.rstrip("/"), "dump_lines.parquet"
+    if is_folder(spark, f"{source}/{name}"):
+        source, name = f"{source}/{name}", None
+    start_edge_stream(spark, source, folder + "/edges", folder + "/checkpoint", pattern=name).awaitTermination()
     return spark.read.schema("src string, dst string").parquet(folder + "/edges")

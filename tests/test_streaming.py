@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tarn.operators import graph as g
-from tarn.streaming.link_stream import start_edge_stream
+from tarn.streaming.link_stream import link_edges_stream, start_edge_stream
 from tests.compare import data_dir
 
 
@@ -38,3 +38,22 @@ def test_text_dump_stream(spark, tmp_path):
     start_edge_stream(spark, str(source), table, str(tmp_path / "ck"), fmt="text").awaitTermination()
     edges = [(r["src"], r["dst"]) for r in spark.read.parquet(table).collect()]
     assert sorted(edges) == [("a", "b"), ("a", "c"), ("b", "a")]
+
+
+def test_whole_table_is_streamed_however_it_is_stored(spark, tmp_path):
+    """A folder of files, a grown folder and a replaced table all give the edges of the table as it is."""
+    lines = spark.read.parquet(data_dir("sf0.001") + "/dump_lines.parquet")
+    parts = lines.randomSplit([1.0, 1.0], seed=5)
+    path = str(tmp_path / "dump_lines.parquet")
+
+    def check(table):
+        streamed = sorted(map(tuple, link_edges_stream(spark, str(tmp_path)).collect()))
+        assert streamed == sorted(map(tuple, g.build_graph(table).edges.select("src", "dst").collect()))
+        assert streamed
+
+    parts[0].repartition(2).write.parquet(path)
+    check(spark.read.parquet(path))
+    parts[1].write.mode("append").parquet(path)
+    check(lines)
+    parts[1].write.mode("overwrite").parquet(path)
+    check(spark.read.parquet(path))
