@@ -132,7 +132,8 @@ def train(features: np.ndarray, offsets: np.ndarray, labels: np.ndarray, epochs:
 def fit_quality_model(docs: DataFrame, labels: DataFrame, sample: int = 6000) -> Weights:
     """Weights learned from the documents of at most ``sample`` rows of ``labels`` (``doc_id``, ``quality``).
 
-    Passages are encoded by the tasks; only their features reach the Spark driver.  Raises without labelled texts.
+    Passages are encoded by the tasks; only their features reach the Spark driver.  Without labelled documents
+    every text scores 0.5.
     """
     known = labels.select("doc_id", "quality").where("doc_id is not null and quality is not null")
     chosen = F.broadcast(training_sample(known.dropDuplicates(["doc_id"]), sample))  # two numbers a row
@@ -145,7 +146,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample: int = 6000) ->
     rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "quality", encoded("text").alias("x"))
     rows = sorted(tuple(r) for r in rows.collect())
     if not rows:
-        raise ValueError("no labelled document to learn quality from")
+        return train(np.zeros((1, FEATURES)), np.array([0, 1]), np.zeros(1), epochs=0) | {"out": np.zeros(16)}
     features = np.frombuffer(b"".join(r[2] for r in rows), np.float32).reshape(-1, FEATURES)
     offsets = np.cumsum([0, *(len(r[2]) // (4 * FEATURES) for r in rows)])
     return train(features, offsets, np.array([r[1] for r in rows], float))

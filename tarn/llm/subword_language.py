@@ -117,12 +117,12 @@ def train_language_model(
 def fit_language_model(labelled: DataFrame, sample: int = 4000) -> LanguageModel:
     """A model from ``text`` and ``lang`` of at most ``sample`` rows of ``labelled``; null languages teach nothing.
 
-    Raises if no row has a language.
+    Without any, every text is ``und``.
     """
     known = labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null")
     rows = training_sample(known, sample).select("text", "lang").collect()
     if not rows:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel(["und"], np.zeros((1, 1 << _BITS), np.float32), 1.0, 2.0)
     return train_language_model([r["text"] for r in rows], [r["lang"] for r in rows])
 
 
