@@ -24,8 +24,8 @@ from tarn.llm.folds import held_out
 from tarn.session import run_path
 from tarn.sources.tables import read_table
 
-DEPTH = 6
-TREE_GRAMS = 1 << 19
+DEPTH = 5
+TREE_GRAMS = 1 << 18
 FREQUENT_WORDS = 1 << 18
 _WORDS = DEPTH + 1  # the level that holds word counts beside those of the depths
 _END = 0xFF
@@ -226,7 +226,7 @@ def build_tree(counts: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
             np.bincount(parent[known], x[known], minlength=size) for x in (below, zeros[depth + 1], ones[depth + 1])
         )
         rest = np.maximum(zeros[depth] - seen0, 0), np.maximum(ones[depth] - seen1, 0)
-        longer += np.where(rest[0] + rest[1] > 0, _block(*rest), 0)
+        longer = longer + np.where(rest[0] + rest[1] > 0, _block(*rest), 0)
         has_longer = seen0 + seen1 > 0
         stop[depth] = np.where(has_longer, 1 / (1 + np.exp(np.clip(longer - own, -700, 700))), 1)
         below = np.where(has_longer, np.logaddexp(own, longer) - np.log(2), own)
