@@ -68,8 +68,10 @@ def l1_logistic(reg: float = 1.0, iterations: int = 12) -> LogisticRegression:
 
 
 def isotonic() -> IsotonicRegression:
-    """Non-decreasing least-squares fit on a single double feature."""
-    return IsotonicRegression(isotonic=True, featuresCol="feature", labelCol="label", predictionCol="fitted")
+    """Non-decreasing least-squares fit on a single double feature, each row counting ``weight`` times."""
+    return IsotonicRegression(
+        isotonic=True, featuresCol="feature", labelCol="label", weightCol="weight", predictionCol="fitted"
+    )
 
 
 def pca(k: int = 5) -> PCA:

@@ -69,16 +69,21 @@ def _is_header(fields: Column) -> Column:
     return F.get(fields, 0) == HEADER_TOKEN
 
 
-def observation_rows(lines: DataFrame) -> DataFrame:
+def observation_rows(lines: DataFrame, positions: list[int] | None = None) -> DataFrame:
     """(line_id, id, fields) per record: headers dropped, wrong widths rejected, one line per id.
 
     When several lines share an id the one with the smallest line_id wins;
-    ``min_by`` aggregates partially on the map side.
+    ``min_by`` aggregates partially on the map side.  With ``positions`` the
+    ``fields`` column is a map that holds those fields only, so the shuffle does
+    not carry the other ones; ``field`` reads either form.
     """
     split = split_fields(lines)
     good = split.filter(~_is_header(F.col("fields")) & (F.size("fields") == FIELDS))
+    kept = F.col("fields")
+    if positions is not None:
+        kept = F.create_map(*[c for p in positions for c in (F.lit(p - 1), F.get("fields", p - 1))])
     return (
-        good.select("line_id", F.get(F.col("fields"), 0).alias("id"), "fields")
+        good.select("line_id", F.get(F.col("fields"), 0).alias("id"), kept.alias("fields"))
         .groupBy("id")
         .agg(F.min("line_id").alias("line_id"), F.min_by("fields", "line_id").alias("fields"))
         .select("line_id", "id", "fields")
@@ -135,7 +140,8 @@ def label_value(field: Column, unknown: str = "drop") -> Column:
 
 
 def field(position: int) -> Column:
-    return F.get(F.col("fields"), position - 1)
+    """The text at a 1-based position of a record."""
+    return F.col("fields")[position - 1]
 
 
 def label_rows(records: DataFrame, unknown: str = "drop") -> DataFrame:
@@ -193,13 +199,22 @@ def sample_rows(df: DataFrame, fraction: float, seed: int, key: str | None = Non
 
 def holdout_split(records: DataFrame, train: float = 0.7, seed: int = 1234) -> DataFrame:
     """(id, split): 'train' when the hash of ``seed:id`` falls below ``train`` of the range."""
-    split = F.when(hash_fraction(seed, "id") < F.lit(train * 2**32), "train").otherwise("test")
-    return records.select("id", split.alias("split"))
+    return records.select("id", split_part(train, seed).alias("split"))
+
+
+def split_part(train: float = 0.7, seed: int = 1234) -> Column:
+    """'train' or 'test' from a row's own ``id``."""
+    return F.when(hash_fraction(seed, "id") < F.lit(train * 2**32), "train").otherwise("test")
 
 
 def kfold_split(records: DataFrame, k: int = 5, seed: int = 435345) -> DataFrame:
     """(id, fold): the hash of ``seed:id`` modulo k."""
-    return records.select("id", F.pmod(hash_fraction(seed, "id"), F.lit(k)).cast("int").alias("fold"))
+    return records.select("id", fold_number(k, seed).alias("fold"))
+
+
+def fold_number(k: int = 5, seed: int = 435345) -> Column:
+    """The fold, 0 to k - 1, from a row's own ``id``."""
+    return F.pmod(hash_fraction(seed, "id"), F.lit(k)).cast("int")
 
 
 # ---------------------------------------------------------------- statistics
@@ -262,9 +277,18 @@ def impute_values(records: DataFrame, means: DataFrame | None = None, modes: Dat
         fills = means.select("position", F.col("mean").alias("fill")).unionByName(
             modes.select("position", F.col("mode").alias("fill"))
         )
+    return fill_unknown(records, fills).drop("filled")
+
+
+def fill_unknown(records: DataFrame, fills: DataFrame) -> DataFrame:
+    """(id, position, value, filled) per non-zero numeric or categorical value, '?' taking its position's fill.
+
+    ``fills`` is (position, fill), one row per column position, so it is broadcast.
+    """
     cells = exploded(records, ("numeric", "categorical")).join(F.broadcast(fills), "position", "left")
-    value = F.when(F.col("text") == "?", F.coalesce(F.col("fill"), F.lit(0.0))).otherwise(decode(F.col("text")))
-    return cells.select("id", "position", value.alias("value")).filter(F.col("value").isNotNull() & (F.col("value") != 0))
+    unknown = F.col("text") == "?"
+    value = F.when(unknown, F.col("fill")).otherwise(decode(F.col("text")))
+    return cells.select("id", "position", value.alias("value"), unknown.alias("filled")).filter(F.col("value") != 0)
 
 
 def one_hot(records: DataFrame) -> DataFrame:

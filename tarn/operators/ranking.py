@@ -23,6 +23,7 @@ lost executor costs at most one round); the scalars the next round needs
 The share of each vertex's out-links that lead to dangling vertices, f(u), is
 computed once; it turns the inflow into D (needed by B) and the inflow outside
 D (needed by C and the audit) into plain sums over the entering rank vector.
+Graphs prepared for formula A alone leave it out.
 """
 
 from __future__ import annotations
@@ -79,6 +80,7 @@ class RankGraph:
     vertices: DataFrame  # vid, vertex, has_record, out_degree, dangling, f
     edges: DataFrame  # src, dst (ids)
     folder: str
+    dangling_shares: bool = True  # whether f is known
 
     def release(self) -> None:
         self.vertices.unpersist()
@@ -89,8 +91,12 @@ def _partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def prepare_rank_graph(graph: LinkGraph, folder: str | None = None) -> RankGraph:
-    """Parse once, number the vertices, attach degrees and dangling shares, write and cache both tables."""
+def prepare_rank_graph(graph: LinkGraph, folder: str | None = None, dangling_shares: bool = True) -> RankGraph:
+    """Parse once, number the vertices, attach degrees and dangling shares, write and cache both tables.
+
+    Formulas B and C and the audit need the dangling shares; without them one join over all edges is saved.
+    Call ``release`` on the result after its last use.
+    """
     spark = graph.spark
     folder = folder or run_path(spark, "rank")
     graph = store_parse(graph, folder)
@@ -102,13 +108,17 @@ def prepare_rank_graph(graph: LinkGraph, folder: str | None = None) -> RankGraph
     edge_ids = graph.edges.select(name_id("src").alias("src"), name_id("dst").alias("dst"))
     edge_ids.write.mode("overwrite").parquet(folder + "/edges")
     e = spark.read.parquet(folder + "/edges")
-    dangling = vtab.filter(F.col("out_degree") == 0).select(F.col("vid").alias("dst"), F.lit(1.0).alias("d"))
-    to_dangling = (
-        e.join(dangling, "dst", "left")
-        .groupBy(F.col("src").alias("vid"))
-        .agg(F.avg(F.coalesce("d", F.lit(0.0))).alias("f"))
-    )
-    v = vtab.join(to_dangling, "vid", "left").select(
+    if dangling_shares:
+        dangling = vtab.filter(F.col("out_degree") == 0).select(F.col("vid").alias("dst"), F.lit(1.0).alias("d"))
+        to_dangling = (
+            e.join(dangling, "dst", "left")
+            .groupBy(F.col("src").alias("vid"))
+            .agg(F.avg(F.coalesce("d", F.lit(0.0))).alias("f"))
+        )
+        vtab = vtab.join(to_dangling, "vid", "left")
+    else:
+        vtab = vtab.withColumn("f", F.lit(0.0))
+    v = vtab.select(
         "vid",
         "vertex",
         "has_record",
@@ -132,7 +142,7 @@ def prepare_rank_graph(graph: LinkGraph, folder: str | None = None) -> RankGraph
         .sortWithinPartitions("src")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    return RankGraph(vertices=vc, edges=ec, folder=folder)
+    return RankGraph(vertices=vc, edges=ec, folder=folder, dangling_shares=dangling_shares)
 
 
 def _stats_exprs():
@@ -186,6 +196,8 @@ def run_pagerank(
     if formula not in FORMULAS:
         raise ValueError(f"formula must be one of {FORMULAS}")
     rg = graph if isinstance(graph, RankGraph) else prepare_rank_graph(graph)
+    if formula != "A" and not rg.dangling_shares:
+        raise ValueError(f"formula {formula} needs a graph prepared with dangling shares")
     spark = rg.vertices.sparkSession
     v = rg.vertices
 
@@ -238,7 +250,7 @@ def run_pagerank(
         metrics = _stats_exprs() + ([F.sum("change").alias("delta")] if tolerance is not None else [])
         got = stored.agg(*metrics).first().asDict()
         rounds.append(
-            _round_from(got, t, shared=m, inflow=prev.into_linked, delta=got.get("delta") if tolerance else None)
+            _round_from(got, t, shared=m, inflow=prev.into_linked if rg.dangling_shares else None, delta=got.get("delta") if tolerance else None)
         )
         current = stored
         written.append(path)
@@ -251,7 +263,8 @@ def run_pagerank(
         if tolerance is not None:
             raise RuntimeError(f"ranks not within {tolerance} of the fixed point after {limit} updates")
 
-    names = v.select("vid", "vertex")
+    # From the stored table, so the ranks outlive the cached one.
+    names = spark.read.parquet(rg.folder + "/vertices").select("vid", "vertex")
     ranks = current.join(names, "vid").select("vertex", "vid", "rank")
     return RankRun(ranks=ranks, rounds=rounds, vertices=n_all, records=n_records, formula=formula, damping=damping)
 
@@ -264,7 +277,10 @@ def entropy_report(run: RankRun) -> DataFrame:
 
 
 def audit_report(run: RankRun) -> DataFrame:
-    """Per update: total rank, teleport and damped parts, inflow outside D, dangling mass."""
+    """Per update: total rank, teleport and damped parts, inflow outside D, dangling mass.
+
+    The inflow is null when the graph was prepared without dangling shares.
+    """
     spark = run.ranks.sparkSession
     teleport = 1.0 - run.damping
     rows = [

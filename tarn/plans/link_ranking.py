@@ -98,8 +98,11 @@ def transition_matrix(spark: SparkSession, data_dir: str, by: str = "src") -> Da
 
 def rank_inflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inflow of every vertex after one scatter-gather step from the uniform start."""
-    rg = rk.prepare_rank_graph(_graph(spark, data_dir), run_path(spark, "rank_inflow"))
-    return rk.rank_inflow(rg)
+    folder = run_path(spark, "rank_inflow")
+    rg = rk.prepare_rank_graph(_graph(spark, data_dir), folder, dangling_shares=False)
+    rk.rank_inflow(rg).write.parquet(folder + "/inflow")
+    rg.release()
+    return spark.read.parquet(folder + "/inflow")
 
 
 def vector_add(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,9 +113,12 @@ def vector_add(spark: SparkSession, data_dir: str) -> DataFrame:
     return rk.vector_add(x, y, a=DAMPING, b=1.0 - DAMPING)
 
 
-def _ranks(spark: SparkSession, data_dir: str, formula: str, **kw) -> rk.RankRun:
-    rg = rk.prepare_rank_graph(_graph(spark, data_dir), run_path(spark, f"pagerank_{formula}"))
-    return rk.run_pagerank(rg, formula=formula, damping=DAMPING, **kw)
+def _ranks(spark: SparkSession, data_dir: str, formula: str, audit: bool = False, **kw) -> rk.RankRun:
+    folder = run_path(spark, f"pagerank_{formula}")
+    rg = rk.prepare_rank_graph(_graph(spark, data_dir), folder, dangling_shares=audit or formula != "A")
+    run = rk.run_pagerank(rg, formula=formula, damping=DAMPING, **kw)
+    rg.release()
+    return run
 
 
 def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +150,7 @@ def rank_entropy(spark: SparkSession, data_dir: str, formula: str = "A") -> Data
 
 def rank_audit(spark: SparkSession, data_dir: str, formula: str = "A") -> DataFrame:
     """Per-update totals: rank, teleport, damped part, inflow outside D, dangling mass."""
-    return rk.audit_report(_ranks(spark, data_dir, formula, iterations=ROUNDS))
+    return rk.audit_report(_ranks(spark, data_dir, formula, audit=True, iterations=ROUNDS))
 
 
 def rank_job(
@@ -165,10 +171,11 @@ def rank_job(
     """
     times = {}
     t0 = time.perf_counter()
-    rg = rk.prepare_rank_graph(g.build_graph(lines), out_dir + "/graph")
+    rg = rk.prepare_rank_graph(g.build_graph(lines), out_dir + "/graph", dangling_shares=reports or formula != "A")
     times["prepare"] = time.perf_counter() - t0
     t0 = time.perf_counter()
     run = rk.run_pagerank(rg, formula=formula, damping=DAMPING, iterations=ROUNDS)
+    rg.release()
     times["iterate"] = time.perf_counter() - t0
     t0 = time.perf_counter()
     rk.top_k(run.ranks, k).write.mode("overwrite").parquet(out_dir + "/top_table")
@@ -212,12 +219,12 @@ def store_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return union.groupBy("name").agg(F.count("*").alias("rows"))
 
 
-def _matrix_ranks(spark: SparkSession, lines: DataFrame, folder: str, iterations: int = ROUNDS):
+def stored_matrix_ranks(spark: SparkSession, lines: DataFrame, folder: str, iterations: int = ROUNDS):
     """Store the graph tables once, then run the power iteration on numeric ids."""
     from tarn.operators import matrix_rank as mr
     from tarn.sources.store import load_graph_table, store_graph as write_graph
 
-    write_graph(g.build_graph(lines), folder + "/graph")
+    write_graph(g.build_graph(lines), folder + "/graph", ("out_links", "dictionary"))
     dictionary = load_graph_table(spark, folder + "/graph", "dictionary")
     out = load_graph_table(spark, folder + "/graph", "out_links")
     # The stored dictionary maps each name to name_id(name) and its write
@@ -238,7 +245,7 @@ def _matrix_ranks(spark: SparkSession, lines: DataFrame, folder: str, iterations
 
 def pagerank_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Formula A computed as sparse matrix-vector power iteration: (vertex, vid, rank)."""
-    ranks, dictionary = _matrix_ranks(spark, _lines(spark, data_dir), run_path(spark, "pagerank_matrix"))
+    ranks, dictionary = stored_matrix_ranks(spark, _lines(spark, data_dir), run_path(spark, "pagerank_matrix"))
     return ranks.join(dictionary, "vid").select("vertex", "vid", "rank")
 
 
@@ -247,7 +254,7 @@ def top_pages_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     from tarn.operators import matrix_rank as mr
 
     folder = run_path(spark, "top_pages_matrix")
-    ranks, dictionary = _matrix_ranks(spark, _lines(spark, data_dir), folder)
+    ranks, dictionary = stored_matrix_ranks(spark, _lines(spark, data_dir), folder)
     top = mr.name_top(ranks, dictionary, TOP)
     sink_ranking(top, folder + "/top", style="tab")
     return top

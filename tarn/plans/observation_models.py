@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import statistics
 import time
 
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
@@ -15,7 +17,7 @@ from tarn.operators import geo
 from tarn.operators import models as md
 from tarn.operators import observations as ob
 from tarn.operators import selection as sel
-from tarn.functions.hashing import hash_fraction
+from tarn.plans.unit_cost import cheapest_unit
 from tarn.session import run_path
 from tarn.sources.libsvm import read_libsvm, write_libsvm
 from tarn.sources.sinks import sink_delimited, sink_report
@@ -26,20 +28,25 @@ FOLD_SEED = 435345
 SPLIT_SEED = 1234
 TRAIN_SHARE = 0.7
 STAND_IN_POSITION = 1020
+POINT_POSITIONS = [ob.LAT_POSITION, ob.LON_POSITION, ob.LABEL_POSITION]
 
 
 def _lines(spark: SparkSession, data_dir: str, table: str = "checklists") -> DataFrame:
     return read_table(spark, data_dir, table)
 
 
-def _records(spark: SparkSession, data_dir: str, table: str = "checklists") -> DataFrame:
-    return ob.observation_rows(_lines(spark, data_dir, table))
+def _records(
+    spark: SparkSession, data_dir: str, table: str = "checklists", positions: list[int] | None = None
+) -> DataFrame:
+    return ob.observation_rows(_lines(spark, data_dir, table), positions)
 
 
-def _stored_records(spark: SparkSession, data_dir: str, job: str, table: str = "checklists") -> DataFrame:
+def _stored_records(
+    spark: SparkSession, data_dir: str, job: str, table: str = "checklists", positions: list[int] | None = None
+) -> DataFrame:
     """Parsed records written once to the run folder, for queries that read them more than once."""
     folder = run_path(spark, job) + "/records"
-    _records(spark, data_dir, table).write.mode("overwrite").parquet(folder)
+    _records(spark, data_dir, table, positions).write.mode("overwrite").parquet(folder)
     return spark.read.parquet(folder)
 
 
@@ -73,12 +80,12 @@ def sentinel_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_rows(spark: SparkSession, data_dir: str, unknown: str = "drop") -> DataFrame:
     """(id, label) from the target field."""
-    return ob.label_rows(_records(spark, data_dir), unknown)
+    return ob.label_rows(_records(spark, data_dir, positions=[ob.LABEL_POSITION]), unknown)
 
 
 def geo_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """(id, label, lat, lon) of located records."""
-    return ob.geo_points(_records(spark, data_dir))
+    return ob.geo_points(_records(spark, data_dir, positions=POINT_POSITIONS))
 
 
 def sample_records(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 0) -> DataFrame:
@@ -143,12 +150,11 @@ def example_vectors(records: DataFrame, unknown: str = "drop") -> DataFrame:
     return md.to_vectors(encoded_records(records, unknown))
 
 
-def store_examples(examples: DataFrame, split: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Write the train and test examples (vector column) and reload them."""
-    tagged = examples.join(split, "id")
+def store_examples(examples: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write the examples (vector column) in a train and a test part, told by their ids, and reload both."""
+    tagged = examples.withColumn("split", ob.split_part(TRAIN_SHARE, SPLIT_SEED))
     tagged.write.mode("overwrite").partitionBy("split").parquet(folder)
-    stored = examples.sparkSession.read.parquet(folder)
-    return stored.filter(F.col("split") == "train").drop("split"), stored.filter(F.col("split") == "test").drop("split")
+    return load_examples(examples.sparkSession, folder)
 
 
 def load_examples(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -158,9 +164,7 @@ def load_examples(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFram
 
 
 def prepared_splits(spark: SparkSession, data_dir: str, job: str = "prepare_examples") -> tuple[DataFrame, DataFrame]:
-    records = _stored_records(spark, data_dir, job)
-    split = ob.holdout_split(records, TRAIN_SHARE, SPLIT_SEED)
-    return store_examples(example_vectors(records), split, run_path(spark, job) + "/examples")
+    return store_examples(example_vectors(_records(spark, data_dir)), run_path(spark, job) + "/examples")
 
 
 def prepare_examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,7 +199,7 @@ def examples_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geo_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest of the 100 grid centres for each located record."""
-    return geo.geo_assign(ob.geo_points(_records(spark, data_dir)), geo.grid_centres())
+    return geo.geo_assign(geo_points(spark, data_dir), geo.grid_centres())
 
 
 def cluster_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,7 +209,7 @@ def cluster_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geo_cluster(spark: SparkSession, data_dir: str, k: int = 100, iterations: int = 15) -> DataFrame:
     """k-means centres of the known coordinates, with the number of records in each."""
-    points = ob.geo_points(_stored_records(spark, data_dir, "geo_cluster"))
+    points = ob.geo_points(_stored_records(spark, data_dir, "geo_cluster", positions=POINT_POSITIONS))
     model = geo.geo_cluster(points, k, iterations)
     sizes = geo.assign_with_model(model, points, F.col("lat"), F.col("lon")).groupBy("cluster").agg(
         F.count("*").alias("records")
@@ -265,12 +269,17 @@ def train_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_isotonic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Isotonic fit of the label on latitude: (feature, fitted) per distinct latitude."""
-    labelled = ob.labelled_records(_stored_records(spark, data_dir, "train_isotonic"), "drop")
-    points = labelled.select(ob.decode(ob.field(ob.LAT_POSITION)).alias("feature"), "label").filter(
+    labelled = ob.labelled_records(_records(spark, data_dir, positions=[ob.LAT_POSITION, ob.LABEL_POSITION]), "drop")
+    located = labelled.select(ob.decode(ob.field(ob.LAT_POSITION)).alias("feature"), "label").filter(
         F.col("feature").isNotNull()
     )
-    model = md.isotonic().fit(points)
-    return model.transform(points.select("feature").distinct()).select("feature", "fitted")
+    # Least squares sees a latitude's records only through their mean and number.
+    folder = run_path(spark, "train_isotonic") + "/points"
+    located.groupBy("feature").agg(F.avg("label").alias("label"), F.count("*").cast("double").alias("weight")).write.parquet(
+        folder
+    )
+    points = spark.read.parquet(folder)
+    return md.isotonic().fit(points).transform(points).select("feature", "fitted")
 
 
 def describe_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,12 +289,17 @@ def describe_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions of the boosted model before saving and after reloading it."""
+    """Predictions of the boosted model before saving and after reloading it.
+
+    The location clusters are saved and reloaded as well; the job fails if their centres change on the way.
+    """
     folder = run_path(spark, "store_model")
-    records = _stored_records(spark, data_dir, "store_model")
-    train, test = store_examples(
-        example_vectors(records), ob.holdout_split(records, TRAIN_SHARE, SPLIT_SEED), folder + "/examples"
-    )
+    clusters = geo.geo_cluster(geo_points(spark, data_dir), 100, 15)
+    md.save_model(clusters, folder + "/clusters")
+    centres = md.load_model(KMeansModel, folder + "/clusters").clusterCenters()
+    if [list(c) for c in centres] != [list(c) for c in clusters.clusterCenters()]:
+        raise RuntimeError("the reloaded location clusters differ from the saved ones")
+    train, test = store_examples(example_vectors(_records(spark, data_dir)), folder + "/examples")
     model = md.gbt(30, 2, 0.1, 32).fit(train)
     md.save_model(model, folder + "/model")
     reloaded = md.load_model(GBTClassificationModel, folder + "/model")
@@ -299,7 +313,8 @@ def store_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stand_in_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """(id, label, score, prediction): score = field 1020 / 9 (0 when unknown), predict 1 from 5/9."""
-    labelled = ob.labelled_records(_records(spark, data_dir), "drop")
+    records = _records(spark, data_dir, positions=[ob.LABEL_POSITION, STAND_IN_POSITION])
+    labelled = ob.labelled_records(records, "drop")
     score = F.coalesce(ob.decode(ob.field(STAND_IN_POSITION)), F.lit(0.0)) / 9.0
     scored = labelled.select("id", "label", score.alias("score"))
     return scored.withColumn("prediction", F.when(F.col("score") >= 5.0 / 9.0, 1.0).otherwise(0.0))
@@ -324,7 +339,7 @@ def eval_mse(spark: SparkSession, data_dir: str) -> DataFrame:
 def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold scores of the fixed scorer with their mean, sample stddev and squared deviations."""
     scored = stand_in_scores(spark, data_dir)
-    fold = F.pmod(hash_fraction(FOLD_SEED, "id"), F.lit(FOLDS)).cast("int")
+    fold = ob.fold_number(FOLDS, FOLD_SEED)
     hit = (F.col("label") == F.col("prediction")).cast("double")
     per_fold = scored.groupBy(fold.alias("fold")).agg(F.avg(hit).alias("score"))
     return ev.cv_summary(per_fold)
@@ -335,13 +350,13 @@ def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fold_examples(records: DataFrame, cluster: str | None = None) -> DataFrame:
     examples = md.to_vectors(encoded_records(records, "drop", cluster))
-    return examples.join(ob.kfold_split(records, FOLDS, FOLD_SEED), "id")
+    return examples.withColumn("fold", ob.fold_number(FOLDS, FOLD_SEED))
 
 
 def cross_validate(spark: SparkSession, data_dir: str, parallelism: int = 5) -> DataFrame:
     """Five-fold validation of boosted trees: (fold, rows, accuracy, best)."""
     folder = run_path(spark, "cross_validate")
-    examples = _fold_examples(_stored_records(spark, data_dir, "cross_validate"))
+    examples = _fold_examples(_records(spark, data_dir))
     examples.write.mode("overwrite").parquet(folder + "/examples")
     stored = spark.read.parquet(folder + "/examples")
     results, best = sel.cross_validate(stored, lambda: md.gbt(10, 2, 0.1, 32), FOLDS, folder, parallelism)
@@ -354,15 +369,18 @@ def cross_validate(spark: SparkSession, data_dir: str, parallelism: int = 5) ->
 RANDOM_GRID = {"bins": [32, 64], "depth": [2, 4, 6], "rounds": [10, 15, 20]}
 
 
+def _boosted_trees(bins: int, depth: int, rounds: int):
+    return md.gbt(rounds, depth, 0.1, bins)
+
+
 def random_search(spark: SparkSession, data_dir: str, trials: int = 6, seed: int = 17, parallelism: int = 6) -> DataFrame:
     """Six distinct boosted-tree settings scored on the holdout split; the best model is saved."""
     train, test = prepared_splits(spark, data_dir, "random_search")
+    folder = run_path(spark, "random_search")
     settings = sel.draw_grid(RANDOM_GRID, trials, seed)
-    scored = sel.score_settings(
-        train, test, settings, lambda bins, depth, rounds: md.gbt(rounds, depth, 0.1, bins), parallelism
-    )
+    scored = sel.score_settings(train, test, settings, _boosted_trees, parallelism, folder)
     best = sel.best_of(scored)
-    md.save_model(scored[best][2], run_path(spark, "random_search") + "/best")
+    md.save_model(md.load_model(GBTClassificationModel, scored[best][2]), folder + "/best")
     rows = [(i + 1, s["bins"], s["depth"], s["rounds"], acc, i == best) for i, (s, acc, _) in enumerate(scored)]
     return spark.createDataFrame(rows, "trial int, bins int, depth int, rounds int, accuracy double, best boolean")
 
@@ -370,12 +388,14 @@ def random_search(spark: SparkSession, data_dir: str, trials: int = 6, seed: int
 FOREST_GRID = {"trees": list(range(1, 11)), "depth": list(range(3, 9)), "bins": list(range(20, 31))}
 
 
-def grid_search(spark: SparkSession, data_dir: str, parallelism: int = 16) -> DataFrame:
+def grid_search(
+    spark: SparkSession, data_dir: str, parallelism: int = 16, grid: dict[str, list[int]] = FOREST_GRID
+) -> DataFrame:
     """Every forest setting of the grid scored on the holdout split."""
     train, test = prepared_splits(spark, data_dir, "grid_search")
     train = train.cache()
     test = test.cache()
-    settings = sel.draw_grid(FOREST_GRID, len(FOREST_GRID["trees"]) * 6 * 11, 0)
+    settings = sel.draw_grid(grid, math.prod(map(len, grid.values())), 0)
     scored = sel.score_settings(
         train, test, settings, lambda trees, depth, bins: md.forest(trees, depth, bins), parallelism
     )
@@ -403,6 +423,36 @@ def predict_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_predictions(scored, folder)
 
 
+def _clustered(records: DataFrame, new_records: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Both tables with the ``cluster`` of their location, by a model fitted on ``records`` and saved at ``path``."""
+    md.save_model(geo.geo_cluster(ob.geo_points(records), 100, 15), path)
+    model = md.load_model(KMeansModel, path)
+    lat, lon = ob.decode(ob.field(ob.LAT_POSITION)), ob.decode(ob.field(ob.LON_POSITION))
+    return geo.assign_with_model(model, records, lat, lon), geo.assign_with_model(model, new_records, lat, lon)
+
+
+def tuned_classify(spark: SparkSession, data_dir: str, tune: bool = True, seed: int = 17) -> DataFrame:
+    """Tune boosted trees on a holdout split and score the new records with the most accurate model.
+
+    Six settings are drawn and scored (earliest draw on ties, no refit); without ``tune`` a single model with 30
+    rounds of depth 2 takes their place.  Writes the location clusters, every trial's model, a report of all trials
+    and headerless ``id,prediction`` lines.
+    """
+    folder = run_path(spark, "tuned_classify")
+    records = _stored_records(spark, data_dir, "tuned_classify")
+    new_records = _records(spark, data_dir, "checklists_new")
+    records, new_records = _clustered(records, new_records, folder + "/geo_model")
+    train, test = store_examples(md.to_vectors(encoded_records(records, "drop", "cluster")), folder + "/examples")
+    settings = sel.draw_grid(RANDOM_GRID, 6, seed) if tune else [{"bins": 32, "depth": 2, "rounds": 30}]
+    scored = sel.score_settings(train, test, settings, _boosted_trees, len(settings), folder)
+    best = sel.best_of(scored)
+    trials = [{**s, "accuracy": accuracy, "best": i == best} for i, (s, accuracy, _) in enumerate(scored)]
+    sink_report(spark, {"trials": trials}, folder + "/report")
+    model = md.load_model(GBTClassificationModel, scored[best][2])
+    vectors = md.to_vectors(encoded_records(new_records, "zero", "cluster"))
+    return _stored_predictions(md.predictions(model, vectors, ["id"]), folder)
+
+
 def classify_job(
     spark: SparkSession,
     labelled_lines: DataFrame,
@@ -429,15 +479,9 @@ def classify_job(
     new_records = spark.read.parquet(out_dir + "/new_records")
     times["parse"] = time.perf_counter() - t0
     t0 = time.perf_counter()
-    cluster_col = None
+    cluster_col = "cluster" if use_geo else None
     if use_geo:
-        model = geo.geo_cluster(ob.geo_points(records), 100, 15)
-        md.save_model(model, out_dir + "/geo_model")
-        model = md.load_model(KMeansModel, out_dir + "/geo_model")
-        lat, lon = ob.decode(ob.field(ob.LAT_POSITION)), ob.decode(ob.field(ob.LON_POSITION))
-        records = geo.assign_with_model(model, records, lat, lon)
-        new_records = geo.assign_with_model(model, new_records, lat, lon)
-        cluster_col = "cluster"
+        records, new_records = _clustered(records, new_records, out_dir + "/geo_model")
     times["cluster"] = time.perf_counter() - t0
     t0 = time.perf_counter()
     examples = _fold_examples(records, cluster_col)
@@ -483,8 +527,7 @@ def forest_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     sample = ob.sample_records(_records(spark, data_dir), 0.01, 0)
     sample.write.mode("overwrite").parquet(folder + "/sample")
     records = spark.read.parquet(folder + "/sample")
-    split = ob.holdout_split(records, TRAIN_SHARE, SPLIT_SEED)
-    train, test = store_examples(example_vectors(records, unknown="zero"), split, folder + "/examples")
+    train, test = store_examples(example_vectors(records, unknown="zero"), folder + "/examples")
     out = md.predictions(md.forest(100, 25, 64).fit(train), test, ["id", "label"])
     out.write.mode("overwrite").parquet(folder + "/predictions")
     stored = spark.read.parquet(folder + "/predictions")
@@ -494,14 +537,24 @@ def forest_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A run summary: fold scores of the fixed scorer, their mean and spread, and stage times."""
-    t0 = time.perf_counter()
-    summary = cv_summary(spark, data_dir).collect()
-    t1 = time.perf_counter()
-    rows = [("fold_score", str(r["fold"]), r["score"]) for r in summary]
-    if summary:
-        rows += [("fold_mean", "all", summary[0]["mean"]), ("fold_stddev", "all", summary[0]["stddev"])]
-    rows.append(("stage_seconds", "cv_summary", t1 - t0))
-    report = spark.createDataFrame(rows, "metric string, item string, value double")
+    """(metric, item, value) of a run: fold scores with mean and spread, tuning trials, cheapest unit, stage times."""
+    rows, times = [], []
+
+    def stage(name: str, query) -> list:
+        t0 = time.perf_counter()
+        found = query(spark, data_dir).collect()
+        times.append(("stage_seconds", name, time.perf_counter() - t0))
+        return found
+
+    folds = stage("cross_validate", cross_validate)
+    rows += [("fold_score", str(r["fold"]), r["accuracy"]) for r in folds]
+    scores = [r["accuracy"] for r in folds if r["accuracy"] is not None]
+    rows.append(("fold_mean", "all", statistics.mean(scores) if scores else None))
+    rows.append(("fold_stddev", "all", statistics.stdev(scores) if len(scores) > 1 else None))
+    for r in stage("random_search", random_search):
+        rows.append(("trial_score", f"bins={r['bins']} depth={r['depth']} rounds={r['rounds']}", r["accuracy"]))
+    for r in stage("cheapest_unit", cheapest_unit):
+        rows.append(("cheapest_unit", f"{r['player_id']} {r['team_id']} {r['year']}", r["ratio"]))
+    report = spark.createDataFrame(rows + times, "metric string, item string, value double")
     report.coalesce(1).write.mode("overwrite").json(run_path(spark, "run_report") + "/report")
     return report

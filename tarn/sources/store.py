@@ -17,8 +17,8 @@ def store_parse(graph: g.LinkGraph, folder: str) -> g.LinkGraph:
     return g.LinkGraph(scanned=scanned, edges=g.link_edges(scanned))
 
 
-def store_graph(graph: g.LinkGraph, folder: str) -> dict[str, str]:
-    """Write out-links, in-links, the vertex dictionary and starting ranks (1/N) under ``folder``.
+def store_graph(graph: g.LinkGraph, folder: str, tables: tuple[str, ...] = GRAPH_TABLES) -> dict[str, str]:
+    """Write out-links, in-links, the vertex dictionary and starting ranks (1/N), or some of them, under ``folder``.
 
     The dump is parsed once: every table derives from the stored records.
     Returns the path of each table.
@@ -30,13 +30,16 @@ def store_graph(graph: g.LinkGraph, folder: str) -> dict[str, str]:
     vertices = g.graph_vertices(parsed.scanned, edges)
     vertices.write.mode("overwrite").parquet(folder + "/vertices")
     vertices = spark.read.parquet(folder + "/vertices")
-    paths = {name: f"{folder}/{name}" for name in GRAPH_TABLES}
-    g.out_links(vertices, edges).write.mode("overwrite").parquet(paths["out_links"])
-    g.in_links(edges).write.mode("overwrite").parquet(paths["in_links"])
-    g.vertex_dictionary(vertices).write.mode("overwrite").parquet(paths["dictionary"])
-    n = vertices.count()
-    vertices.select("vertex", F.lit(1.0 / max(n, 1)).alias("rank")).write.mode("overwrite").parquet(paths["ranks"])
-    return paths
+    if "out_links" in tables:
+        g.out_links(vertices, edges).write.mode("overwrite").parquet(folder + "/out_links")
+    if "in_links" in tables:
+        g.in_links(edges).write.mode("overwrite").parquet(folder + "/in_links")
+    if "dictionary" in tables:
+        g.vertex_dictionary(vertices).write.mode("overwrite").parquet(folder + "/dictionary")
+    if "ranks" in tables:
+        ranks = vertices.select("vertex", F.lit(1.0 / max(vertices.count(), 1)).alias("rank"))
+        ranks.write.mode("overwrite").parquet(folder + "/ranks")
+    return {name: f"{folder}/{name}" for name in tables}
 
 
 def load_graph_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

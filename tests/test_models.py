@@ -124,8 +124,10 @@ def test_stored_examples_reload(spark, tmp_path):
 
     records = om.observation_rows(spark, data_dir("sf0.001"))
     examples = om.example_vectors(records)
-    split = ob.holdout_split(records)
-    train, test = om.store_examples(examples, split, str(tmp_path / "ex"))
+    train, test = om.store_examples(examples, str(tmp_path / "ex"))
+    parts = {r["id"]: r["split"] for r in ob.holdout_split(records).collect()}
+    assert {parts[r["id"]] for r in train.collect()} == {"train"}
+    assert {parts[r["id"]] for r in test.collect()} == {"test"}
     again_train, again_test = om.load_examples(spark, str(tmp_path / "ex"))
     def key(rows):
         return sorted((r["id"], r["label"], tuple(r["features"].toArray())) for r in rows)
