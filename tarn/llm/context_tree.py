@@ -2,8 +2,9 @@
 
 A text is scored as its lower-cased words with one space before each and an end mark.  Each byte is eight binary
 decisions.  For every decision, each depth of preceding bytes has a Krichevsky-Trofimov estimate, and the tree's
-weighted block probabilities tell how much each depth counts.  The tree holds the contexts seen most often, up to a
-fixed number for each depth; what occurs in a rarer context is predicted from the longest one that is held.
+weighted block probabilities tell how much each depth counts.  The tree holds every context of the corpus.  It is weighed in
+branches, one for each last three bytes of context; only the part above the branches is built in one place.
+Scores of the most frequent byte grams are looked up in the tasks, all others by a visit to their branch.
 
 The scores of a word-frequency model with add-one smoothing come along as a base line.
 """
@@ -15,22 +16,25 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tarn.llm.byte_text import WORD_BYTE, slices, span_hashes, spans, totals
 from tarn.llm.folds import held_out
 from tarn.session import run_path
 from tarn.sources.tables import read_table
 
-DEPTH = 5
-TREE_GRAMS = 1 << 18
+DEPTH = 6
+BRANCH = 3  # so many last bytes of context name a branch of the tree
+FREQUENT_GRAMS = 1 << 20
 FREQUENT_WORDS = 1 << 18
 _WORDS = DEPTH + 1  # the level that holds word counts beside those of the depths
+_TOP = -1  # the level of what branches hand up
 _END = 0xFF
 _SLOT_BITS = 22
 _KEYS_AT_ONCE = 1 << 23
+_GRAMS_AT_ONCE = 1 << 18
 
 
 def canonical(part: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -64,20 +68,18 @@ def word_hashes(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return span_hashes(text, starts, ends), owner
 
 
+def _branch(key: Column) -> Column:
+    return F.shiftright(key, 8).bitwiseAND((1 << 8 * BRANCH) - 1)
+
+
 def corpus_counts(texts: DataFrame, path: str) -> None:
-    """Write how often each byte gram of each depth, and each word, occurs in all rows' ``text``.
+    """Write how often each byte gram of the full depth, and each word, occurs in all rows' ``text``.
 
-    The table has ``level`` (a depth, or one more than the deepest for words), ``key``, ``n``, and ``weight``, how
-    often the gram's context occurs (for words, the word).  Tasks add up their own texts first; shallower grams are
-    summed from the deepest ones.
+    The table has ``level`` (the depth, or one more for words), ``key`` and ``n``.  Rows of level -1 are what the
+    branches hand up to the top of the tree: a node as ``key``, its zeros as ``n``, its ``ones``, and ``weighted``, the
+    logarithm of the branches' block probabilities.  Tasks add up their own texts first.
     """
 
-    def merged(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        order = np.argsort(keys)
-        keys = keys[order]
-        new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-        return keys[new], np.add.reduceat(n[order], new) if len(new) else n
-
     def rows(level: int, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
         columns = [pa.array(np.full(len(keys), level, np.int8)), pa.array(keys.view(np.int64)), pa.array(n)]
         return pa.RecordBatch.from_arrays(columns, ["level", "key", "n"])
@@ -106,25 +108,31 @@ def corpus_counts(texts: DataFrame, path: str) -> None:
         for level, keys in held.items():
             yield distinct(level, keys[: filled[level]])
 
-    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
-            level = batch.column("level").to_numpy()
-            yield batch
-            deep = level == DEPTH
+            deep = batch.column("level").to_numpy() == DEPTH
             held.append((batch.column("key").to_numpy()[deep].view(np.uint64), batch.column("n").to_numpy()[deep]))
-        if held:
-            keys, n = (np.concatenate(x) for x in zip(*held))
-            for depth in range(DEPTH - 1, -1, -1):
-                keys, n = merged(keys & _mask(depth), n)
-                yield rows(depth, keys, n)
-
+            columns = [*batch.columns, pa.nulls(len(batch), pa.int64()), pa.nulls(len(batch), pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, names)
+        if not held:
+            return
+        keys, n = (np.concatenate(x) for x in zip(*held))
+        branch = keys >> np.uint64(8) & _mask(BRANCH - 1)
+        order = np.argsort(branch)
+        first = np.flatnonzero(np.append(True, np.diff(branch[order]) != 0)[: len(keys)])
+        ends = np.unique(np.append(first[np.searchsorted(first, np.arange(0, len(keys), _GRAMS_AT_ONCE), "right") - 1], len(keys)))
+        for start, end in zip(ends[:-1], ends[1:]):  # whole branches only
+            part = order[start:end]
+            node, zeros, ones, weighted = weigh_levels(*gram_nodes(keys[part], n[part]), None, DEPTH, BRANCH)[1]
+            columns = [np.full(len(node), _TOP, np.int8), node.view(np.int64), zeros.astype(np.int64), ones.astype(np.int64), weighted]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names)
+
+    names = ["level", "key", "n", "ones", "weighted"]
     schema = "level byte, key long, n long"
-    deepest = texts.select("text").mapInArrow(count, schema).groupBy("level", "key").agg(F.sum("n").alias("n"))
-    context = F.when(F.col("level") == _WORDS, F.col("key")).otherwise(F.shiftright("key", 8)).alias("context")
-    every = deepest.mapInArrow(shorten, schema).groupBy("level", context, "key").agg(F.sum("n").alias("n"))
-    weight = F.sum("n").over(Window.partitionBy("level", "context"))  # a context has 256 grams at most
-    every.select("level", "key", "n", weight.alias("weight")).write.parquet(path)
+    parts = texts.select("text").mapInArrow(count, schema).withColumn("branch", _branch(F.col("key")))
+    whole = parts.repartition("branch").groupBy("branch", "level", "key").agg(F.sum("n").alias("n"))
+    whole.select("level", "key", "n").mapInArrow(weigh, schema + ", ones long, weighted double").write.parquet(path)
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -136,12 +144,31 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y**3) - np.log(product)
 
 
+_SMALL = np.arange(1 << 12)
+_HALVES, _WHOLES = _log_gamma(_SMALL + 0.5), _log_gamma(_SMALL + 1.0)
+
+
 def _block(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Logarithm of the Krichevsky-Trofimov probability of a sequence with so many zeros and ones."""
-    both = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0)
+    small = zeros + ones < len(_SMALL)
+    a, b = (np.where(small, x, 0).astype(np.int64) for x in (zeros, ones))
+    both = _HALVES[a] + _HALVES[b] - _WHOLES[a + b]
+    a, b = zeros[~small], ones[~small]
+    both[~small] = _log_gamma(a + 0.5) + _log_gamma(b + 0.5) - _log_gamma(a + b + 1.0)
     return both - np.log(np.pi)
 
 
+def _grouped(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct keys in order, the place of each given key among them, and the sums of ``columns``."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+    new = np.flatnonzero(first)
+    place = np.empty(len(keys), np.int64)
+    place[order] = np.cumsum(first) - 1
+    return keys[new], place, *(np.add.reduceat(x[order], new) if len(new) else x for x in columns)
+
+
 def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions of ``keys`` in the sorted ``table``, and which of them are there."""
     if not len(table):
@@ -160,126 +187,133 @@ def _path(grams: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
     return node, (last >> np.uint64(7 - step) & np.uint64(1)).astype(bool)
 
 
+def gram_nodes(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The nodes on the paths of the grams ``keys``, in order, with the zeros and ones decided there."""
+    order = np.argsort(keys)
+    keys, n = keys[order], n[order].astype(np.float64)
+    levels = [(np.zeros(0, np.uint64), np.zeros(0), np.zeros(0))]
+    for step in range(8 if len(keys) else 0):
+        node, one = _path(keys, step)
+        new = np.flatnonzero(np.append(True, node[1:] != node[:-1]))
+        levels.append((node[new], np.add.reduceat(n * ~one, new), np.add.reduceat(n * one, new)))
+    nodes, zeros, ones = (np.concatenate(x) for x in zip(*levels))
+    order = np.argsort(nodes)
+    return nodes[order], zeros[order], ones[order]
+
+
+Level = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
+
+def weigh_levels(
+    nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, longer: np.ndarray | None, deepest: int, last: int
+) -> tuple[list[Level], tuple[np.ndarray, ...]]:
+    """Weigh each node's own estimate against those of its longer contexts, from depth ``deepest`` up to ``last``.
+
+    Returns, from ``last`` down, each depth's nodes, estimates, weights of the own estimate, and places of the nodes
+    in the depth above; then nodes, zeros, ones and ``longer`` of the depth above ``last``.
+    """
+    levels = []
+    for depth in range(deepest, last - 1, -1):
+        below, stop = _block(zeros, ones), np.ones(len(nodes))
+        if longer is not None:
+            stop = 1 / (1 + np.exp(np.clip(longer - below, -700, 700)))
+            below = np.logaddexp(below, longer) - np.log(2)
+        estimate = (ones + 0.5) / (zeros + ones + 1)
+        above, place, zeros, ones, longer = _grouped(nodes & _mask(depth - 1), zeros, ones, below)
+        levels.append((nodes, estimate, stop, place))
+        nodes = above
+    return levels[::-1], (nodes, zeros, ones, longer)
+
+
 @dataclass(frozen=True)
 class ContextTree:
-    """For each depth the known grams with their log10 probabilities, and the nodes with the chance of a one."""
+    """For each depth the nodes with the chance of a one; and, of the deepest, what longer contexts build on.
+
+    ``mixed`` is the part of the chance that is settled there, ``left`` the weight that longer contexts share.
+    """
 
-    grams: list[np.ndarray]
-    values: list[np.ndarray]
     nodes: list[np.ndarray]
     ones: list[np.ndarray]
+    mixed: np.ndarray
+    left: np.ndarray
+
+    def grown(self, levels: list[Level], above: np.ndarray) -> ContextTree:
+        """The tree with further depths; ``above`` are the nodes that the first of them builds on."""
+        mixed, left = self.mixed, self.left
+        if self.nodes:
+            at, _ = _find(self.nodes[-1], above)
+            mixed, left = mixed[at], left[at]
+        chances = []
+        for _, estimate, stop, place in levels:
+            mixed, left = mixed[place], left[place]
+            chances.append(mixed + left * estimate)
+            mixed, left = mixed + left * stop * estimate, left * (1 - stop)
+        return ContextTree(self.nodes + [x[0] for x in levels], self.ones + chances, mixed, left)
 
     def log10(self, grams: np.ndarray) -> np.ndarray:
-        """The log10 probability of each gram's last byte after the others."""
+        """The log10 probability of each gram's last byte after the others; unknown nodes count as their longest known context."""
         out = np.zeros(len(grams))
-        left = np.arange(len(grams))
-        for depth in range(DEPTH, -1, -1):
-            keys = grams[left] & _mask(depth)
-            at, known = _find(self.grams[depth], keys)
-            out[left[known]] = self.values[depth][at[known]]
-            left, keys = left[~known], keys[~known]
-            _, begun = _find(self.nodes[depth], (keys & ~np.uint64(255)) | np.uint64(1))
-            for step in range(8):  # the context is known, but not with this byte
-                node, one = _path(grams[left[begun]], step)
-                chance = self._deepest(node, depth)
-                out[left[begun]] += np.log10(np.where(one, chance, 1 - chance))
-            left = left[~begun]
-        out[left] = 8 * np.log10(0.5)  # nothing was learned at all
+        for step in range(8):
+            node, one = _path(grams, step)
+            chance, rest = np.full(len(grams), 0.5), np.arange(len(grams))
+            for depth in range(len(self.nodes) - 1, -1, -1):
+                at, known = _find(self.nodes[depth], node[rest] & _mask(depth))
+                chance[rest[known]] = self.ones[depth][at[known]]
+                rest = rest[~known]
+            out += np.log10(np.where(one, chance, 1 - chance))
         return out
 
-    def _deepest(self, nodes: np.ndarray, depth: int) -> np.ndarray:
-        chance, left = np.full(len(nodes), 0.5), np.arange(len(nodes))
-        for d in range(depth, -1, -1):
-            at, known = _find(self.nodes[d], nodes[left] & _mask(d))
-            chance[left[known]] = self.ones[d][at[known]]
-            left = left[~known]
-        return chance
-
-
-def build_tree(counts: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
-    """The tree for ``counts``: for each depth the grams and how often each occurs."""
-    grams, nodes, zeros, ones = [], [], [], []
-    for keys, n in counts:
-        order = np.argsort(keys)
-        keys, n = keys[order], n[order].astype(np.float64)
-        levels = []
-        for step in range(8):
-            node, one = _path(keys, step)
-            new = np.flatnonzero(np.append(True, node[1:] != node[:-1])[: len(node)])
-            if len(new):
-                levels.append((node[new], np.add.reduceat(n * ~one, new), np.add.reduceat(n * one, new)))
-        level = [np.concatenate(x) for x in zip(*levels)] or [np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)]
-        order = np.argsort(level[0])
-        grams.append(keys)
-        for kept, column in zip((nodes, zeros, ones), level):
-            kept.append(column[order])
-    stop = [np.ones(len(x)) for x in nodes]
-    below = np.zeros(0)
-    for depth in range(DEPTH, -1, -1):  # weigh each node's own estimate against those of its longer contexts
-        own = _block(zeros[depth], ones[depth])
-        if depth == DEPTH:
-            below = own
-            continue
-        parent, known = _find(nodes[depth], nodes[depth + 1] & _mask(depth))
-        size = len(nodes[depth])
-        longer, seen0, seen1 = (
-            np.bincount(parent[known], x[known], minlength=size) for x in (below, zeros[depth + 1], ones[depth + 1])
-        )
-        rest = np.maximum(zeros[depth] - seen0, 0), np.maximum(ones[depth] - seen1, 0)
-        longer = longer + np.where(rest[0] + rest[1] > 0, _block(*rest), 0)
-        has_longer = seen0 + seen1 > 0
-        stop[depth] = np.where(has_longer, 1 / (1 + np.exp(np.clip(longer - own, -700, 700))), 1)
-        below = np.where(has_longer, np.logaddexp(own, longer) - np.log(2), own)
-    chances, mixed, open_ = [], np.zeros(0), np.zeros(0)
-    for depth in range(DEPTH + 1):
-        estimate = (ones[depth] + 0.5) / (zeros[depth] + ones[depth] + 1)
-        before, left = np.zeros(len(estimate)), np.ones(len(estimate))
-        if depth:
-            parent, known = _find(nodes[depth - 1], nodes[depth] & _mask(depth - 1))
-            before[known], left[known] = mixed[parent[known]], open_[parent[known]]
-        chances.append(before + left * estimate)
-        mixed, open_ = before + left * stop[depth] * estimate, left * (1 - stop[depth])
-    tree = ContextTree(grams, [np.zeros(0, np.float32)] * (DEPTH + 1), nodes, chances)
-    for depth, keys in enumerate(grams):
-        value = np.zeros(len(keys))
-        for step in range(8):
-            node, one = _path(keys, step)
-            chance = chances[depth][_find(nodes[depth], node)[0]] if len(keys) else value
-            value += np.log10(np.where(one, chance, 1 - chance))
-        tree.values[depth] = value.astype(np.float32)
-    return ContextTree(grams, tree.values, nodes, [x.astype(np.float32) for x in chances])
 
+def gram_scores(asked: DataFrame, path: str, parts: int, tree: Broadcast) -> DataFrame:
+    """``row, score`` for ``asked`` (``row``, ``key``, ``n``): sums of the grams' log10 probabilities, ``n`` times each.
 
-class FastTable:
-    """Most of the deepest grams by hash, since nearly every byte is looked up here."""
+    Grams meet the counts of their branch in one task, which weighs it under the top of the ``tree``.  A row may come
+    back in several parts.
+    """
 
-    def __init__(self, tree: ContextTree):
-        self.tree = tree
-        self.keys = np.full(1 << _SLOT_BITS, ~np.uint64(0))
-        self.values = np.zeros(1 << _SLOT_BITS, np.float32)
-        slots = self.slots(tree.grams[DEPTH])
-        self.keys[slots] = tree.grams[DEPTH]
-        mine = self.keys[slots] == tree.grams[DEPTH]
-        self.values[slots[mine]] = tree.values[DEPTH][mine]
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, held, size, whole = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))], [], 0, None
 
-    @staticmethod
-    def slots(grams: np.ndarray) -> np.ndarray:
-        return (grams * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+        def scored() -> pa.RecordBatch:
+            row, key, n = (np.concatenate(x) for x in zip(*held))
+            distinct, back = np.unique(key, return_inverse=True)
+            rows, _, sums = _grouped(row, whole.log10(distinct)[back] * n)
+            return pa.RecordBatch.from_arrays([pa.array(rows), pa.array(sums)], ["row", "score"])
 
-    def log10(self, grams: np.ndarray) -> np.ndarray:
-        slots = self.slots(grams)
-        out = self.values[slots].astype(np.float64)
-        missed = np.flatnonzero(self.keys[slots] != grams)
-        rare, back = np.unique(grams[missed], return_inverse=True)
-        out[missed] = self.tree.log10(rare)[back]
-        return out
+        for batch in batches:
+            known = batch.column(0).null_count  # the counts come first
+            key, n = batch.column(1).to_numpy().view(np.uint64), batch.column(2).to_numpy()
+            if known:
+                counts.append((key[:known], n[:known]))
+            if known == len(batch):
+                continue
+            if whole is None:
+                levels, above = weigh_levels(*gram_nodes(*(np.concatenate(x) for x in zip(*counts))), None, DEPTH, BRANCH)
+                whole = tree.value.grown(levels, above[0])
+                del levels, above
+                counts.clear()
+            held.append((batch.column(0).slice(known).to_numpy(), key[known:], n[known:]))
+            size += len(batch) - known
+            if size >= _GRAMS_AT_ONCE:
+                yield scored()
+                held.clear()
+                size = 0
+        if held:
+            yield scored()
+
+    counts = asked.sparkSession.read.parquet(path).where(F.col("level") == DEPTH)
+    both = counts.select(F.lit(None).cast("long").alias("row"), "key", "n").union(asked.select("row", "key", "n"))
+    placed = both.repartition(parts, _branch(F.col("key"))).sortWithinPartitions(F.col("row").asc_nulls_first())
+    return placed.mapInArrow(score, "row long, score double")
 
 
 @dataclass(frozen=True)
 class CorpusModel:
-    """The context tree, the frequent words, and a table with the counts of all words."""
+    """The top of the context tree, the frequent grams and words, and a table with the counts of all."""
 
     tree: ContextTree
+    grams: np.ndarray
+    values: np.ndarray
     words: np.ndarray
     word_counts: np.ndarray
     least: int
@@ -287,86 +321,130 @@ class CorpusModel:
     tokens: int
     distinct: int
     path: str
+    parts: int
+
+
+class FastTable:
+    """Most of the frequent grams by hash, since nearly every byte is looked up here."""
+
+    def __init__(self, model: CorpusModel):
+        self.model = model
+        self.keys = np.full(1 << _SLOT_BITS, ~np.uint64(0))
+        self.values = np.zeros(1 << _SLOT_BITS, np.float32)
+        slots = self.slots(model.grams)
+        self.keys[slots] = model.grams
+        mine = self.keys[slots] == model.grams
+        self.values[slots[mine]] = model.values[mine]
+
+    @staticmethod
+    def slots(grams: np.ndarray) -> np.ndarray:
+        return (grams * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+
+    def log10(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The log10 probability of each gram, and which grams are frequent; the others have zero."""
+        slots = self.slots(grams)
+        out, known = self.values[slots].astype(np.float64), self.keys[slots] == grams
+        missed = np.flatnonzero(~known)
+        at, known[missed] = _find(self.model.grams, grams[missed])
+        out[missed] = np.where(known[missed], self.model.values[at] if len(self.model.values) else 0, 0)
+        return out, known
 
 
 def learn(texts: DataFrame) -> CorpusModel:
-    """Count the whole of ``texts`` and keep, of each level, the most frequent keys within a fixed bound."""
+    """Count the whole of ``texts``, build the top of the tree, and score the most frequent grams in advance."""
     spark = texts.sparkSession
     path = run_path(spark, "context-counts")
     corpus_counts(texts, path)
     table = spark.read.parquet(path)
+    top = table.where(F.col("level") == _TOP).groupBy("key").agg(*[F.sum(x).alias(x) for x in ("n", "ones", "weighted")]).toArrow()
+    node, zeros, ones, weighted = (top[x].to_numpy() for x in ("key", "n", "ones", "weighted"))
+    order = np.argsort(node)
+    node, zeros, ones = node[order].view(np.uint64), zeros[order].astype(np.float64), ones[order].astype(np.float64)
+    levels, above = weigh_levels(node, zeros, ones, weighted[order], BRANCH - 1, 0)
+    tree = ContextTree([], [], np.zeros(1), np.ones(1)).grown(levels, above[0])
     steps = [round(2 ** (k / 3)) for k in range(150)]
-    over = [F.count_if(F.col("weight") >= n).alias(f"n{k}") for k, n in enumerate(steps)]
-    found = table.groupBy("level").agg(F.sum("n").alias("sum"), *over)
+    over = [F.count_if(F.col("n") >= n).alias(f"n{k}") for k, n in enumerate(steps)]
+    found = table.where(F.col("level") != _TOP).groupBy("level").agg(F.sum("n").alias("sum"), *over)
     sizes = {r["level"]: r for r in found.collect()}
-    least = {}
-    for level, row in sizes.items():
-        bound = FREQUENT_WORDS if level == _WORDS else TREE_GRAMS
-        least[level] = next(n for k, n in enumerate(steps) if row[f"n{k}"] <= bound)
-    frequent = F.lit(False)
-    for level, n in least.items():
-        frequent |= (F.col("level") == level) & (F.col("weight") >= n)
-    kept = table.where(frequent).select("level", "key", "n").toArrow()
-    level, key, n = kept["level"].to_numpy(), kept["key"].to_numpy().view(np.uint64), kept["n"].to_numpy()
-    del kept
-    tree = build_tree([(key[level == d], n[level == d]) for d in range(DEPTH + 1)])
-    known, counts = key[level == _WORDS], n[level == _WORDS]
+    bounds = {DEPTH: FREQUENT_GRAMS, _WORDS: FREQUENT_WORDS}
+    least = {x: next(n for k, n in enumerate(steps) if row[f"n{k}"] <= bounds[x]) for x, row in sizes.items()}
+    parts = max(spark.sparkContext.defaultParallelism, (sizes[DEPTH]["n0"] if sizes else 0) // _GRAMS_AT_ONCE)
+
+    def frequent(level: int) -> DataFrame:
+        return table.where((F.col("level") == level) & (F.col("n") >= least.get(level, 1)))
+
+    asked = frequent(DEPTH).select(F.col("key").alias("row"), "key", F.lit(1).cast("long").alias("n"))
+    scores = gram_scores(asked, path, parts, spark.sparkContext.broadcast(tree)).select("row", F.col("score").cast("float")).toArrow()
+    grams, values = scores["row"].to_numpy().view(np.uint64), scores["score"].to_numpy()
+    del scores
+    by_gram = np.argsort(grams)
+    kept = frequent(_WORDS).select("key", "n").toArrow()
+    known, counts = kept["key"].to_numpy().view(np.uint64), kept["n"].to_numpy()
     order = np.argsort(known)
     n_texts = texts.count()
     row = sizes.get(_WORDS)
     tokens, distinct = (row["sum"], row["n0"]) if row else (0, 0)
     return CorpusModel(
-        tree, known[order], counts[order], least.get(_WORDS, 1), n_texts, tokens + n_texts, distinct + (n_texts > 0), path
-    )
+        tree, grams[by_gram], values[by_gram], known[order], counts[order], least.get(_WORDS, 1), n_texts,
+        tokens + n_texts, distinct + (n_texts > 0), path, parts,
+    )
 
 
 _WORKER: dict[str, FastTable] = {}
 _SCORES = (
-    "struct<score: double, n_words: long, n_known: long, log_counts: double, rare: array<struct<word: long, n: long>>>"
+    "struct<score: double, n_words: long, n_known: long, log_counts: double, rare: array<struct<key: long, n: long>>, "
+    "grams: array<struct<key: long, n: long>>>"
 )
+_COUNTED = pa.list_(pa.struct([("key", pa.int64()), ("n", pa.int64())]))
+
+
+def _lists(keys: np.ndarray, owner: np.ndarray, n: int) -> pa.Array:
+    """For each of ``n`` texts its distinct ``keys`` and how often it has them; ``owner`` has the keys' texts."""
+    order = np.lexsort((keys, owner))
+    keys, owner = keys[order], owner[order]
+    new = np.flatnonzero(np.append(True, (np.diff(keys) != 0) | (np.diff(owner) != 0))[: len(keys)])
+    times = np.diff(np.append(new, len(keys)))
+    ends = np.searchsorted(owner[new], np.arange(n + 1))
+    pairs = pa.StructArray.from_arrays([pa.array(keys[new].view(np.int64)), pa.array(times)], ["key", "n"])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs).cast(_COUNTED)
 
 
 def code_lengths(docs: DataFrame, model: CorpusModel) -> DataFrame:
     """``doc_id, n_tokens, n_known, base_score, score`` for each row of ``docs`` (``doc_id``, ``text``).
 
     Scores are log10 probabilities of whole texts; ``score`` is the tree's, ``base_score`` that of the word
-    frequencies.  A token is a word or the end.  Null texts count as empty.  Frequent words are looked up in the
-    tasks, rare ones by a join with the counts of all words.
+    frequencies.  A token is a word or the end.  Null texts count as empty.  Frequent grams and words are looked up in
+    the tasks, rare ones by joins with the counts of all.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
-    kind = pa.list_(pa.struct([("word", pa.int64()), ("n", pa.int64())]))
+    tree = spark.sparkContext.broadcast(model.tree)
 
     def measure(part: pa.Array) -> list:
         model = shared.value
         if model.path not in _WORKER:
             _WORKER.clear()
-            _WORKER[model.path] = FastTable(model.tree)
+            _WORKER[model.path] = FastTable(model)
         text, offsets = canonical(part)
         grams, counted = byte_grams(text, offsets)
         values = np.zeros(len(text))
-        values[counted] = _WORKER[model.path].log10(grams[counted])
+        places, grams = np.flatnonzero(counted), grams[counted]
+        values[places], held = _WORKER[model.path].log10(grams)
+        missed = _lists(grams[~held], np.searchsorted(offsets, places[~held], "right") - 1, len(part))
         hashes, owner = word_hashes(text, offsets)
         distinct, back = np.unique(hashes, return_inverse=True)
         at, frequent = _find(model.words, distinct)
         counts = np.where(frequent, model.word_counts[at] if len(model.words) else 0, 0)
         known = frequent[back]
         logs = np.bincount(owner, np.log10(counts + 1.0)[back], minlength=len(part))
-        rare = np.flatnonzero(~known)
-        order = rare[np.lexsort((hashes[rare], owner[rare]))]
-        new = np.flatnonzero(np.append(True, (np.diff(hashes[order]) != 0) | (np.diff(owner[order]) != 0))[: len(order)])
-        times = np.diff(np.append(new, len(order)))
-        ends = np.searchsorted(owner[order[new]], np.arange(len(part) + 1))
-        pairs = pa.StructArray.from_arrays([pa.array(hashes[order[new]].view(np.int64)), pa.array(times)], ["word", "n"])
-        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)
         n_words, n_known = (np.bincount(x, minlength=len(part)) for x in (owner, owner[known]))
-        return [totals(values, offsets), n_words, n_known, logs, lists.cast(kind)]
+        return [totals(values, offsets), n_words, n_known, logs, _lists(hashes[~known], owner[~known], len(part)), missed]
 
     @F.arrow_udf(_SCORES)
     def measured(texts: pa.Array) -> pa.Array:
-        names = ["score", "n_words", "n_known", "log_counts", "rare"]
-        found = [pa.StructArray.from_arrays([*map(pa.array, x[:4]), x[4]], names) for x in map(measure, slices(texts))]
-        types = [pa.float64(), pa.int64(), pa.int64(), pa.float64(), kind]
+        names = ["score", "n_words", "n_known", "log_counts", "rare", "grams"]
+        found = [pa.StructArray.from_arrays([*map(pa.array, x[:4]), *x[4:]], names) for x in map(measure, slices(texts))]
+        types = [pa.float64(), pa.int64(), pa.int64(), pa.float64(), _COUNTED, _COUNTED]
         return pa.concat_arrays(found) if found else pa.array([], pa.struct(list(zip(names, types))))
 
     folder = run_path(spark, "code-lengths")
@@ -375,20 +453,22 @@ def code_lengths(docs: DataFrame, model: CorpusModel) -> DataFrame:
     scored = spark.read.parquet(folder)
     counts = spark.read.parquet(model.path).where((F.col("level") == _WORDS) & (F.col("n") < model.least))
     rare = scored.select("row", F.inline("rare")).withColumnRenamed("n", "times")
-    met = rare.join(counts.select(F.col("key").alias("word"), "n"), "word")
+    met = rare.join(counts.select("key", "n"), "key")
     sums = met.groupBy("row").agg(
         F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_logs")
     )
+    parts = gram_scores(scored.select("row", F.inline("grams")), model.path, model.parts, tree)
+    more = parts.groupBy("row").agg(F.sum("score").alias("more_score"))
     end_known = int(model.texts > 0)
     n_tokens = F.col("n_words") + 1
     logs = F.col("log_counts") + F.coalesce("more_logs", F.lit(0.0)) + F.log10(F.lit(model.texts + 1.0))
     total = F.log10(F.lit(float(model.tokens + model.distinct + 1)))
-    return scored.join(sums, "row", "left").select(
+    return scored.join(sums, "row", "left").join(more, "row", "left").select(
         "doc_id",
         n_tokens.alias("n_tokens"),
         (F.col("n_known") + F.coalesce("more_known", F.lit(0)) + end_known).alias("n_known"),
         (logs - n_tokens * total).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"),
     )
 
 
