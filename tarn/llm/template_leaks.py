@@ -4,6 +4,9 @@ Words become a template: numbers, names and units are replaced by typed placehol
 and freed of outer punctuation.  Documents and benchmark items meet on hashes of eight-word template windows.
 A match counts only if the replaced values are consistent: wherever an item repeats a value, the document must
 repeat its own.
+
+A capital at the start of a sentence may belong to a name or to any word, and copies may change the case of letters.
+So each text is read in three ways: with such words as words, with them as names, and as plain lower-cased words.
 """
 
 from __future__ import annotations
@@ -55,28 +58,45 @@ def _cores(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return places[first[real]], places[last[real] - 1] + 1, text[real], opens[real]
 
 
-def template(part: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each word: its hash in the template, the hash of what it says, whether it was replaced, and its text.
+Reading = tuple[np.ndarray, np.ndarray]
+
+
+def template(part: pa.Array) -> tuple[list[Reading], np.ndarray, np.ndarray]:
+    """Three readings of all words, the hash of what each says, and its text.
 
-    A name is a capitalised word within a sentence.  Words of punctuation alone are left out.
+    A reading has each word's hash in the template and whether it was replaced.  Names are capitalised words: within
+    a sentence in the first reading, anywhere in the second.  The third replaces nothing.  Words of punctuation alone
+    are left out.
     """
     data, offsets = buffer(part)
     starts, ends, text, opens = _cores(data, offsets)
     lower, lower_offsets = buffer(pc.utf8_lower(part))
     value = span_hashes(lower, *_cores(lower, lower_offsets)[:2])
     digits = np.append(0, np.cumsum(_DIGIT[data]))
-    name = _UPPER[data[starts]] & ~_UPPER[data[ends - 1]] & ~opens
+    capital = _UPPER[data[starts]] & ~_UPPER[data[ends - 1]]
     unit = np.isin(value, _UNIT_HASHES)
     number = digits[ends] > digits[starts]
-    word = np.select([number, unit, name], _PLACEHOLDERS[[0, 2, 1]], value)
-    return word, value, number | unit | name, text
+    readings = [
+        (np.select([number, unit, name], _PLACEHOLDERS[[0, 2, 1]], value), number | unit | name)
+        for name in (capital & ~opens, capital)
+    ]
+    return [*readings, (value, np.zeros(len(value), bool))], value, text
+
+
+def _windows(word: np.ndarray) -> np.ndarray:
+    n = max(0, len(word) - WINDOW + 1)
+    windows = np.zeros(n, np.uint64)
+    for k in range(WINDOW):
+        windows = windows * np.uint64(0x9E3779B97F4A7C15) + word[k : k + n]
+    return mixed(windows)
 
 
 def template_windows(rows: DataFrame, key: str, wanted: Broadcast | None = None) -> DataFrame:
-    """``key, window, place, slots`` for every template window of ``rows``' texts.
+    """``key, window, place, slots, reading`` for every template window of ``rows``' texts.
 
     ``slots`` has the hashes of the replaced values.  With ``wanted``, a bit table of window hashes, only windows
-    that may be in it are returned.  Texts of fewer than eight words have no window.
+    that may be in it are returned, and those that two readings share only once.  Texts of fewer than eight words
+    have no window.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,24 +105,25 @@ def template_windows(rows: DataFrame, key: str, wanted: Broadcast | None = None)
             for part in slices(batch.column(1)):
                 keys = batch.column(0).slice(first, len(part))
                 first += len(part)
-                word, value, replaced, text = template(part)
-                n = max(0, len(word) - WINDOW + 1)
-                windows = np.zeros(n, np.uint64)
-                for k in range(WINDOW):
-                    windows = windows * np.uint64(0x9E3779B97F4A7C15) + word[k : k + n]
-                windows = mixed(windows)
-                found = text[:n] == text[WINDOW - 1 :][:n]
-                if wanted is not None:
-                    bits = (windows & np.uint64((1 << _FILTER_BITS) - 1)).astype(np.int64)
-                    found &= (wanted.value[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
-                at = np.flatnonzero(found)
-                begin = np.searchsorted(text, text[at])
-                slots = [value[k : k + WINDOW][replaced[k : k + WINDOW]].view(np.int64) for k in at.tolist()]
-                columns = [keys.take(pa.array(text[at])), pa.array(windows[at].view(np.int64)), pa.array(at - begin)]
-                columns.append(pa.array(slots, pa.list_(pa.int64())))
-                yield pa.RecordBatch.from_arrays(columns, ["key", "window", "place", "slots"])
-
-    schema = "key long, window long, place long, slots array<long>"
+                readings, value, text = template(part)
+                whole = text[: max(0, len(text) - WINDOW + 1)] == text[WINDOW - 1 :]
+                earlier: list[np.ndarray] = []
+                for reading, (word, replaced) in enumerate(readings):
+                    windows, found = _windows(word), whole.copy()
+                    if wanted is not None:
+                        bits = (windows & np.uint64((1 << _FILTER_BITS) - 1)).astype(np.int64)
+                        found &= (wanted.value[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
+                        for other in earlier:
+                            found &= windows != other
+                        earlier.append(windows)
+                    at = np.flatnonzero(found)
+                    begin = np.searchsorted(text, text[at])
+                    slots = [value[k : k + WINDOW][replaced[k : k + WINDOW]].view(np.int64) for k in at.tolist()]
+                    columns = [keys.take(pa.array(text[at])), pa.array(windows[at].view(np.int64)), pa.array(at - begin)]
+                    columns += [pa.array(slots, pa.list_(pa.int64())), pa.array(np.full(len(at), reading, np.int8))]
+                    yield pa.RecordBatch.from_arrays(columns, ["key", "window", "place", "slots", "reading"])
+
+    schema = "key long, window long, place long, slots array<long>, reading byte"
     return rows.select(F.col(key).cast("long"), "text").mapInArrow(cut, schema).withColumnRenamed("key", key)
 
 
@@ -120,24 +141,25 @@ def window_filter(windows: DataFrame) -> np.ndarray:
 def benchmark_leaks(docs: DataFrame, items: DataFrame, coverage: float = 0.5) -> DataFrame:
     """``doc_id, item_id, coverage, exact`` for documents with at least ``coverage`` of an item's template windows.
 
-    Windows count where they line up as one passage whose replaced values are consistent; ``exact`` tells that
-    no value was changed.  Items of fewer than eight words are too common to trace.  Null texts match nothing.
+    Windows count where they line up as one passage whose replaced values are consistent in one reading of the item;
+    ``exact`` tells that no value was changed.  Items of fewer than eight words are too common to trace.  Null texts match nothing.
     """
     spark = docs.sparkSession
     asked = template_windows(items, "item_id")
     sizes = asked.groupBy("item_id").agg(F.count_distinct("place").alias("size"))
     wanted = spark.sparkContext.broadcast(window_filter(asked))
-    asked = asked.select("item_id", "window", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
-    met = template_windows(docs, "doc_id", wanted).join(asked, "window")
+    asked = asked.select("item_id", "window", "reading", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
+    met = template_windows(docs, "doc_id", wanted).drop("reading").join(asked, "window")
     pairs = F.zip_with("item_slots", "slots", lambda asked, said: F.struct(asked.alias("asked"), said.alias("said")))
-    passages = met.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(
+    passages = met.groupBy("doc_id", "item_id", "reading", (F.col("place") - F.col("item_place")).alias("shift")).agg(
         F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("values")
     )
     asked_values = F.array_distinct(F.transform("values", lambda v: v["asked"]))
     same = F.forall("values", lambda v: v["asked"] == v["said"])
     consistent = passages.where(F.size(asked_values) == F.size("values"))
     places = consistent.select("doc_id", "item_id", F.explode("places").alias("place"), same.alias("same"))
-    found = places.groupBy("doc_id", "item_id").agg(F.count_distinct("place").alias("n"), F.some("same").alias("exact"))
+    places = places.groupBy("doc_id", "item_id", "place").agg(F.some("same").alias("same"))
+    found = places.groupBy("doc_id", "item_id").agg(F.count("*").alias("n"), F.every("same").alias("exact"))
     share = (F.col("n") / F.col("size")).alias("coverage")
     return found.join(sizes, "item_id").select("doc_id", "item_id", share, "exact").where(F.col("coverage") >= coverage)
 
