@@ -7,6 +7,8 @@ repeat its own.
 
 A capital at the start of a sentence may belong to a name or to any word, and copies may change the case of letters.
 So each text is read in three ways: with such words as words, with them as names, and as plain lower-cased words.
+
+Items of fewer than eight words are looked for as a whole, in any letter case, with nothing replaced.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ _LETTER[65:91] = _LETTER[97:123] = _LETTER[128:] = True
 _KEPT = _LETTER | _DIGIT | np.isin(np.arange(256), np.frombuffer(b"%$", np.uint8))
 _STOP = np.isin(np.arange(256), np.frombuffer(b".!?:", np.uint8))
 _FILTER_BITS = 24
+_WHOLE = 3  # the reading of short items
 
 
 def _hashes(texts: list[str]) -> np.ndarray:
@@ -47,29 +50,47 @@ _UNIT_HASHES = np.sort(_hashes(UNITS.split()))
 _PLACEHOLDERS = _hashes(["<number>", "<name>", "<unit>"])
 
 
-def _cores(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Starts, ends and texts of all words without outer punctuation, and whether each opens a sentence."""
+def _letters(data: np.ndarray) -> np.ndarray:
+    """Where characters of scripts without spaces start: Chinese, Japanese, Thai, Lao, Burmese and Khmer."""
+    places = np.flatnonzero((data >= 0xE0) & (data <= 0xE9))
+    lead, second = data[places], data[places + 1]
+    thai = (lead == 0xE0) & (second >= 0xB8) & (second <= 0xBB)
+    khmer = (lead == 0xE1) & np.isin(second, [0x80, 0x81, 0x82, 0x9E, 0x9F])
+    return places[(lead >= 0xE3) | thai | khmer]
+
+
+def _cores(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Starts, ends and texts of all words without outer punctuation, and whether each opens a sentence.
+
+    The last result tells which are more than punctuation.  Characters of scripts without spaces are words.
+    """
     starts, ends, text = words(data, offsets)
+    letters = _letters(data)
+    if len(letters):
+        cuts = np.union1d(letters, letters + 3)
+        cuts = cuts[~np.isin(cuts, starts) & ~np.isin(cuts, ends)]
+        starts, ends = np.union1d(starts, cuts), np.union1d(ends, cuts)
+        text = np.searchsorted(offsets, starts, "right") - 1
     opens = np.ones(len(starts), bool)
     opens[1:] = _STOP[data[ends[:-1] - 1]] | (text[1:] != text[:-1])
     places = np.flatnonzero(_KEPT[data])
     first, last = np.searchsorted(places, starts), np.searchsorted(places, ends)
     real = last > first
-    return places[first[real]], places[last[real] - 1] + 1, text[real], opens[real]
+    starts[real], ends[real] = places[first[real]], places[last[real] - 1] + 1
+    return starts, ends, text, opens, real
 
 
 Reading = tuple[np.ndarray, np.ndarray]
 
 
-def template(part: pa.Array) -> tuple[list[Reading], np.ndarray, np.ndarray]:
-    """Three readings of all words, the hash of what each says, and its text.
+def template(part: pa.Array) -> tuple[list[Reading], np.ndarray, np.ndarray, np.ndarray]:
+    """Three readings of all words, the hash of what each says, its text, and whether it is more than punctuation.
 
     A reading has each word's hash in the template and whether it was replaced.  Names are capitalised words: within
-    a sentence in the first reading, anywhere in the second.  The third replaces nothing.  Words of punctuation alone
-    are left out.
+    a sentence in the first reading, anywhere in the second.  The third replaces nothing.
     """
     data, offsets = buffer(part)
-    starts, ends, text, opens = _cores(data, offsets)
+    starts, ends, text, opens, real = _cores(data, offsets)
     lower, lower_offsets = buffer(pc.utf8_lower(part))
     value = span_hashes(lower, *_cores(lower, lower_offsets)[:2])
     digits = np.append(0, np.cumsum(_DIGIT[data]))
@@ -80,23 +101,26 @@ def template(part: pa.Array) -> tuple[list[Reading], np.ndarray, np.ndarray]:
         (np.select([number, unit, name], _PLACEHOLDERS[[0, 2, 1]], value), number | unit | name)
         for name in (capital & ~opens, capital)
     ]
-    return [*readings, (value, np.zeros(len(value), bool))], value, text
+    return [*readings, (value, np.zeros(len(value), bool))], value, text, real
 
 
-def _windows(word: np.ndarray) -> np.ndarray:
-    n = max(0, len(word) - WINDOW + 1)
-    windows = np.zeros(n, np.uint64)
-    for k in range(WINDOW):
-        windows = windows * np.uint64(0x9E3779B97F4A7C15) + word[k : k + n]
-    return mixed(windows)
+def _windows(word: np.ndarray, sizes: list[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each of the ascending ``sizes``, the hashes of all windows of so many words."""
+    windows = np.zeros(len(word), np.uint64)
+    for k in range(min(max(sizes, default=0), len(word))):
+        windows = windows[: len(word) - k] * np.uint64(0x9E3779B97F4A7C15) + word[k:]
+        if k + 1 in sizes:
+            yield k + 1, mixed(windows)
 
 
 def template_windows(rows: DataFrame, key: str, wanted: Broadcast | None = None) -> DataFrame:
-    """``key, window, place, slots, reading`` for every template window of ``rows``' texts.
+    """``key, window, place, slots, reading, words`` for every template window of ``rows``' texts.
+
+    ``slots`` has the hashes of the replaced values, ``words`` the window's length.  Words of punctuation alone are
+    left out.  A text of fewer than eight other words has one window instead, with all its words as they are.
 
-    ``slots`` has the hashes of the replaced values.  With ``wanted``, a bit table of window hashes, only windows
-    that may be in it are returned, and those that two readings share only once.  Texts of fewer than eight words
-    have no window.
+    With ``wanted``, a bit table of window hashes and the lengths of such whole texts, only windows that may be in it
+    are returned, those that two readings share only once, and windows of those lengths from every place.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,25 +129,43 @@ def template_windows(rows: DataFrame, key: str, wanted: Broadcast | None = None)
             for part in slices(batch.column(1)):
                 keys = batch.column(0).slice(first, len(part))
                 first += len(part)
-                readings, value, text = template(part)
-                whole = text[: max(0, len(text) - WINDOW + 1)] == text[WINDOW - 1 :]
-                earlier: list[np.ndarray] = []
-                for reading, (word, replaced) in enumerate(readings):
-                    windows, found = _windows(word), whole.copy()
-                    if wanted is not None:
-                        bits = (windows & np.uint64((1 << _FILTER_BITS) - 1)).astype(np.int64)
-                        found &= (wanted.value[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
-                        for other in earlier:
-                            found &= windows != other
-                        earlier.append(windows)
+                readings, value, text, real = template(part)
+
+                def made(found: np.ndarray, windows: np.ndarray, reading: int, size: int, text: np.ndarray, replaced: np.ndarray) -> pa.RecordBatch:
                     at = np.flatnonzero(found)
                     begin = np.searchsorted(text, text[at])
-                    slots = [value[k : k + WINDOW][replaced[k : k + WINDOW]].view(np.int64) for k in at.tolist()]
                     columns = [keys.take(pa.array(text[at])), pa.array(windows[at].view(np.int64)), pa.array(at - begin)]
-                    columns += [pa.array(slots, pa.list_(pa.int64())), pa.array(np.full(len(at), reading, np.int8))]
-                    yield pa.RecordBatch.from_arrays(columns, ["key", "window", "place", "slots", "reading"])
-
-    schema = "key long, window long, place long, slots array<long>, reading byte"
+                    slots = [value[k : k + size][replaced[k : k + size]].view(np.int64) for k in at.tolist()]
+                    columns.append(pa.array(slots, pa.list_(pa.int64())))
+                    columns += [pa.array(np.full(len(at), x, np.int32)) for x in (reading, size)]
+                    return pa.RecordBatch.from_arrays(columns, names)
+
+                def possible(windows: np.ndarray) -> np.ndarray:
+                    bits = (windows & np.uint64((1 << _FILTER_BITS) - 1)).astype(np.int64)
+                    return (wanted.value[0][bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
+
+                n_words, n_real = (np.bincount(x, minlength=len(part)) for x in (text, text[real]))
+                short = (n_real > 0) & (n_real < WINDOW)
+                sizes = wanted.value[1] if wanted else np.unique(n_words[short]).tolist()
+                for size, windows in _windows(value, sizes):
+                    found = text[: len(windows)] == text[size - 1 :]
+                    found &= possible(windows) if wanted else (short & (n_words == size))[text[: len(windows)]]
+                    yield made(found, windows, _WHOLE, size, text, np.zeros(len(text), bool))
+                text, value = text[real], value[real]
+                earlier: list[np.ndarray] = []
+                for reading, (word, replaced) in enumerate(readings):
+                    replaced = replaced[real]
+                    for size, windows in _windows(word[real], [WINDOW]):
+                        found = text[: len(windows)] == text[size - 1 :]
+                        if wanted:
+                            found &= possible(windows)
+                            for other in earlier:
+                                found &= windows != other
+                            earlier.append(windows)
+                        yield made(found, windows, reading, size, text, replaced)
+
+    names = ["key", "window", "place", "slots", "reading", "words"]
+    schema = "key long, window long, place long, slots array<long>, reading int, words int"
     return rows.select(F.col(key).cast("long"), "text").mapInArrow(cut, schema).withColumnRenamed("key", key)
 
 
@@ -142,14 +184,15 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, coverage: float = 0.5) ->
     """``doc_id, item_id, coverage, exact`` for documents with at least ``coverage`` of an item's template windows.
 
     Windows count where they line up as one passage whose replaced values are consistent in one reading of the item;
-    ``exact`` tells that no value was changed.  Items of fewer than eight words are too common to trace.  Null texts match nothing.
+    ``exact`` tells that no value was changed.  Items of fewer than eight words must occur as a whole.  Null texts match nothing.
     """
     spark = docs.sparkSession
     asked = template_windows(items, "item_id")
     sizes = asked.groupBy("item_id").agg(F.count_distinct("place").alias("size"))
-    wanted = spark.sparkContext.broadcast(window_filter(asked))
+    lengths = sorted(r["words"] for r in asked.where(F.col("reading") == _WHOLE).select("words").distinct().collect())
+    wanted = spark.sparkContext.broadcast((window_filter(asked), lengths))
     asked = asked.select("item_id", "window", "reading", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
-    met = template_windows(docs, "doc_id", wanted).drop("reading").join(asked, "window")
+    met = template_windows(docs, "doc_id", wanted).drop("reading", "words").join(asked, "window")
     pairs = F.zip_with("item_slots", "slots", lambda asked, said: F.struct(asked.alias("asked"), said.alias("said")))
     passages = met.groupBy("doc_id", "item_id", "reading", (F.col("place") - F.col("item_place")).alias("shift")).agg(
         F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("values")
