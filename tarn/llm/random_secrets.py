@@ -3,8 +3,8 @@
 Three patterns find assigned, access-key and hexadecimal secrets.  Further ones are long tokens that pass a battery
 of randomness tests over the alphabet of their likely encoding: uniform symbols (chi-squared), runs about the middle
 of the alphabet, and correlation of neighbouring symbols.  Words can look random by chance, short ones most of all.
-So a token must also be unlikely as text, and the limit is set by false-discovery control among tokens of the same
-encoding and similar length.
+So a token must also be far likelier as random symbols than as text, by the symbol pairs of the corpus's own words,
+and the limit is set by false-discovery control among tokens of the same encoding and similar length.
 """
 
 from __future__ import annotations
@@ -25,13 +25,16 @@ HEX = r"[0-9a-f]{24,}"
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
 
-#: Name, pattern, alphabet, and the chance that two letters of ordinary text within that alphabet are equal.
+#: Name, pattern and alphabet.
 ENCODINGS = (
-    ("hex", "^([0-9a-f]+|[0-9A-F]+)$", "0123456789abcdef", 0.2),
-    ("base32", "^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 0.066),
-    ("base36", "^[0-9a-z]+$", "0123456789abcdefghijklmnopqrstuvwxyz", 0.066),
-    ("base64", "", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 0.06),
+    ("hex", "^([0-9a-f]+|[0-9A-F]+)$", "0123456789abcdef"),
+    ("base32", "^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
+    ("base36", "^[0-9a-z]+$", "0123456789abcdefghijklmnopqrstuvwxyz"),
+    ("base64", "", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 )
+#: Symbols of words whose letter case is ignored; a space stands before the first.
+SYMBOLS = " abcdefghijklmnopqrstuvwxyz0123456789+/"
+_ODD = 0.02  # the share of symbols in text that follow no rule
 _SPANS = "array<struct<start: int, rank: int, end: int, value: string>>"
 
 
@@ -67,12 +70,47 @@ def _by_encoding(token: Column, part: int) -> Column:
     return chosen
 
 
-def token_tests(token: Column) -> Column:
+def _folded(text: Column) -> Column:
+    return F.lower(F.translate(text, "-_", "+/"))
+
+
+class Limits(dict[str, int]):
+    """The least ``evidence`` of random tokens for each stratum, and the ``costs`` it is measured by."""
+
+    def __init__(self, costs: list[float]):
+        super().__init__()
+        self.costs = costs
+
+
+def pair_costs(texts: DataFrame) -> list[float]:
+    """Minus the logarithm of each symbol's chance after each other one, in all words too short to be candidates."""
+    words = texts.select(F.explode(F.split(_folded(F.col("text")), "[^a-z0-9+/]+")).alias("word"))
+    words = words.where(F.length("word").between(1, 19)).groupBy("word").agg(F.count("*").alias("n"))
+    spaced = F.concat(F.lit(" "), "word")
+    pairs = F.transform(F.sequence(F.lit(1), F.length("word")), lambda i: F.substr(spaced, i, F.lit(2)))
+    found = words.select("n", F.explode(pairs).alias("pair")).groupBy("pair").agg(F.sum("n").alias("n"))
+    counts = {r["pair"]: r["n"] for r in found.collect()}  # at most 39 times 38
+    before, after = defaultdict(int), defaultdict(int)
+    for (a, b), n in counts.items():
+        before[a] += n
+        after[b] += n
+    total, size = sum(after.values()), len(SYMBOLS) - 1
+
+    def cost(a: str, b: str) -> float:
+        alone = (after[b] + 1) / (total + size)
+        return -math.log((1 - _ODD) * (counts.get(a + b, 0) + alone) / (before[a] + 1) + _ODD / size)
+
+    return [cost(a, b) for a in SYMBOLS for b in SYMBOLS]
+
+
+def token_tests(token: Column, costs: list[float]) -> Column:
     """A struct with the token's ``stratum`` (encoding and length class), ``random`` and ``evidence``.
 
-    ``random``: none of the three tests rejects randomness (3.5 standard deviations).  ``evidence``: at least minus
-    the logarithm of the chance that ordinary text has so few equal pairs of symbols, in tenths, at most 1,000.
+    ``random``: none of the three tests rejects randomness (3.5 standard deviations).  ``evidence``: by how
+    much the token is likelier as random symbols than as text, as a logarithm in tenths, from 0 to 1,000.  Text reaches
+    an evidence of ``10 * x`` with a chance of at most ``exp(-x)``.
     """
+    table = F.split(F.lit(",".join(f"{x:.4f}" for x in costs)), ",").cast("array<double>")
     alphabet = _by_encoding(token, 2)
     plain = F.when(alphabet == ENCODINGS[0][2], F.lower(token)).otherwise(F.translate(token, "-_", "+/"))
 
@@ -84,8 +122,10 @@ def token_tests(token: Column) -> Column:
             ).alias("codes"),
             size.cast("double").alias("size"),
             n.cast("double").alias("n"),
-            s["chance"].alias("chance"),
             s["name"].alias("name"),
+            F.transform(
+                F.sequence(F.lit(1), n), lambda i: F.position(F.substr(s["folded"], i, F.lit(1)), F.lit(SYMBOLS)) - 1
+            ).alias("symbols"),
         )
 
     def sums(s: Column) -> Column:
@@ -110,8 +150,16 @@ def token_tests(token: Column) -> Column:
         equal = F.aggregate(
             F.array_sort(s["codes"]), F.struct(*[zero.alias(k) for k in ("last", "run", "pairs")]), pair, lambda a: a["pairs"]
         )
-        kept = [s[k].alias(k) for k in ("size", "n", "chance", "name")]
-        return F.struct(order.alias("o"), equal.alias("pairs"), *kept)
+
+        def surprise(a: Column, x: Column) -> Column:
+            cost = F.get(table, a["last"] * len(SYMBOLS) + x)
+            return F.struct(x.alias("last"), (a["cost"] + cost).alias("cost"))
+
+        begin = F.struct(F.lit(0).alias("last"), zero.alias("cost"))
+        as_text = F.aggregate(s["symbols"], begin, surprise, lambda a: a["cost"])
+        letters = F.size(F.filter(s["symbols"], lambda x: x <= 26))
+        kept = [s[k].alias(k) for k in ("size", "n", "name")]
+        return F.struct(order.alias("o"), equal.alias("pairs"), as_text.alias("as_text"), letters.alias("letters"), *kept)
 
     def verdict(s: Column) -> Column:
         n, size, o = s["n"], s["size"], s["o"]
@@ -120,9 +168,9 @@ def token_tests(token: Column) -> Column:
         mean = 1 + 2 * o["high"] * low / n
         runs = (o["runs"] - mean) / F.sqrt(F.greatest((mean - 1) * (mean - 2) / (n - 1), F.lit(0.25)))
         serial = F.sqrt(n) * (o["products"] - o["sum"] * o["sum"] / n) / F.greatest(o["squares"] - o["sum"] * o["sum"] / n, F.lit(1.0))
-        as_text = s["chance"] * n * (n - 1) / 2
-        short = F.greatest(as_text - s["pairs"], F.lit(0.0))
-        evidence = F.least(F.floor(10 * short * short / (2 * as_text)), F.lit(1000)).cast("int")
+        both_cases = F.when(s["name"] == "base64", s["letters"] * math.log(2)).otherwise(F.lit(0.0))
+        as_random = n * F.log(size) - both_cases
+        evidence = F.greatest(F.least(F.floor(10 * (s["as_text"] - as_random)), F.lit(1000)), F.lit(0)).cast("int")
         length = F.floor(2 * F.log2(n)).cast("string")
         random = (uniform < 3.5) & (F.abs(runs) < 3.5) & (F.abs(serial) < 3.5)
         return F.struct(
@@ -130,7 +178,7 @@ def token_tests(token: Column) -> Column:
         )
 
     first = F.struct(
-        alphabet.alias("alphabet"), plain.alias("plain"), _by_encoding(token, 3).alias("chance"), _by_encoding(token, 0).alias("name")
+        alphabet.alias("alphabet"), plain.alias("plain"), _folded(token).alias("folded"), _by_encoding(token, 0).alias("name")
     )
     steps = F.array(first)
     for step in (measured, sums, verdict):  # an array of one, so that each step's values are computed once
@@ -138,20 +186,21 @@ def token_tests(token: Column) -> Column:
     return steps[0]
 
 
-def discovery_limits(texts: DataFrame, rate: float = 0.01) -> dict[str, int]:
+def discovery_limits(texts: DataFrame, rate: float = 0.01) -> Limits:
     """For each stratum the least ``evidence`` at which at most ``rate`` of the accepted tokens are expected to be text.
 
     Benjamini and Hochberg's rule, over counts of all candidate tokens by stratum and evidence.
     """
     tokens = texts.select(F.explode(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))).alias("token"))
-    tests = tokens.select(token_tests(F.col("token")).alias("t")).select("t.*")
+    limits = Limits(pair_costs(texts))
+    tests = tokens.select(token_tests(F.col("token"), limits.costs).alias("t")).select("t.*")
     counts = tests.groupBy("stratum", "evidence").agg(F.count("*").alias("n"), F.count_if("random").alias("random"))
     strata: dict[str, list] = defaultdict(list)
     for row in counts.collect():  # at most 1,001 for each encoding and length class
         strata[row["stratum"]].append(row)
-    limits = {}
+    total = sum(r["n"] for rows in strata.values() for r in rows)
     for stratum, rows in strata.items():
-        total, above = sum(r["n"] for r in rows), 0
+        above = 0
         for row in sorted(rows, key=lambda r: -r["evidence"]):
             above += row["random"]
             if above and math.exp(-row["evidence"] / 10) * total <= rate * above:
@@ -159,7 +208,7 @@ def discovery_limits(texts: DataFrame, rate: float = 0.01) -> dict[str, int]:
     return limits
 
 
-def secret_spans(text: Column, limits: dict[str, int]) -> Column:
+def secret_spans(text: Column, limits: Limits) -> Column:
     """All spans of a text, ordered by start and kind: ``(start, rank, end, value)``.
 
     Random tokens count only where no pattern has matched.  Null texts have no spans.
@@ -171,7 +220,7 @@ def secret_spans(text: Column, limits: dict[str, int]) -> Column:
     least = F.create_map(*[F.lit(x) for pair in sorted(limits.items()) for x in pair])
 
     def accepted(span: Column) -> Column:
-        tests = F.array(token_tests(span["value"]))
+        tests = F.array(token_tests(span["value"], limits.costs))
         return F.exists(tests, lambda t: t["random"] & (t["evidence"] >= F.coalesce(F.try_element_at(least, t["stratum"]), F.lit(1001))))
 
     random = F.filter(pattern_spans(text, CANDIDATE, "random"), accepted)
