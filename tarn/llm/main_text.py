@@ -23,7 +23,8 @@ from tarn.sources.tables import read_table
 #: Elements whose content is never text of the page.
 _UNSEEN = "script|style|noscript|template|svg|math|iframe|object|title|select|textarea|button|canvas|audio|video"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<unseen>{_UNSEEN})\b(?:\"[^\"]*\"|'[^']*'|[^\"'>])*>.*?(?:</(?P=unseen)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/>])(?:\"[^\"]*\"|'[^']*'|[^\"'>])*(?<=/)>"
+    rf"|<(?P<unseen>{_UNSEEN})(?=[\s/>])(?:\"[^\"]*\"|'[^']*'|[^\"'>])*>.*?(?:</(?P=unseen)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^\"'>])*)>|<[!?][^>]*>|[^<]+|<",
     re.S | re.I,
 )
