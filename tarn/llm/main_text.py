@@ -10,6 +10,7 @@ from __future__ import annotations
 import html
 import re
 from functools import cache
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +43,12 @@ _FURNITURE_NAMES = re.compile(
     r"|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])",
     re.I,
 )
+#: Names that tell what a layout has or lacks, not what the element is.
+_MODIFIERS = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_][\w-]*", re.I)
+#: Parts whose articles are comments or teasers.
+_ASIDE_NAMES = re.compile(
+    r"(?<![a-z])(?:comments?|complementary|disqus|related|replies)(?![a-z])|(?<![\w-])sidebar(?![\w-])", re.I
+)
 
 
 class Block(NamedTuple):
@@ -52,19 +59,50 @@ class Block(NamedTuple):
     furniture: bool
 
 
+class Part(NamedTuple):
+    """An open container; ``form`` is the number of blocks before it if it is a form, or -1."""
+
+    tag: str
+    article: bool
+    furniture: bool
+    aside: bool
+    form: int
+
+
+def _mark_forms(blocks: list[Block], forms: list[tuple[int, int, bool]]) -> None:
+    """Mark what lies in forms as furniture, but not in a form with most of the page's words.
+
+    A form is given by its first block, the one after its last, and whether it lies in an article.
+    """
+    sums = [0, *accumulate(b.words for b in blocks)]
+    for start, end, article in forms:
+        wide = 2 * (sums[end] - sums[start]) > sums[-1]
+        for k in range(start, end):
+            if not blocks[k].article and not blocks[k].furniture:
+                blocks[k] = blocks[k]._replace(article=wide and article, furniture=not wide)
+
+
 def text_blocks(page: str) -> list[Block]:
-    """The page's blocks in order; character references are decoded and white space is one space."""
+    """The page's blocks in order; character references are decoded and white space is one space.
+
+    An article is main text whatever surrounds it, except in comments and asides.
+    """
     blocks: list[Block] = []
     texts: list[str] = []
-    linked, links, stack = 0, 0, [("", False, False)]
+    forms: list[tuple[int, int, bool]] = []
+    linked, links, stack = 0, 0, [Part("", False, False, False, -1)]
 
     def close() -> None:
         nonlocal linked
         if text := " ".join("".join(texts).split()):
-            blocks.append(Block(text, text.count(" ") + 1, linked, *stack[-1][1:]))
+            blocks.append(Block(text, text.count(" ") + 1, linked, stack[-1].article, stack[-1].furniture))
         texts.clear()
         linked = 0
 
+    def leave(depth: int) -> None:
+        forms.extend((p.form, len(blocks), stack[k - 1].article) for k, p in enumerate(stack) if k >= depth and p.form >= 0)
+        del stack[depth:]
+
     for token in _TOKEN.finditer(page):
         tag = token["tag"]
         if tag is None:
@@ -84,19 +122,25 @@ def text_blocks(page: str) -> list[Block]:
         if tag not in _CONTAINERS:
             continue
         if end:
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), None)
+            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag), None)
             if depth:
-                del stack[depth:]
+                leave(depth)
         else:
-            _, article, furniture = stack[-1]
-            names = " ".join(_NAMES.findall(token["attributes"])) if token["attributes"] else ""
+            _, article, furniture, aside, _ = stack[-1]
+            names = _MODIFIERS.sub("", " ".join(_NAMES.findall(token["attributes"]))) if token["attributes"] else ""
+            form = -1
             named = bool(names and tag not in ("body", "article", "main") and _FURNITURE_NAMES.search(names))
             if tag in ("article", "main"):
-                article = not furniture
+                article, furniture = not aside, aside
+            elif tag == "form" and not named:
+                article, form = False, -1 if any(p.form >= 0 for p in stack) else len(blocks)  # forms do not nest
             elif named or (tag in _FURNITURE and not (tag == "header" and article)):
                 article, furniture = False, True
-            stack.append((tag, article, furniture))
+                aside = aside or tag == "aside" or bool(_ASIDE_NAMES.search(names))
+            stack.append(Part(tag, article, furniture, aside, form))
     close()
+    leave(1)
+    _mark_forms(blocks, forms)
     return blocks
 
 
