@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tarn.functions.hashing import name_id
+from tarn.operators.anchors import CONTAINER
 from tarn.operators.pages import keep_parsed, link_edges, page_records, scan_pages
 
 
@@ -34,15 +35,19 @@ class LinkGraph:
         return graph_vertices(self.scanned, self.edges)
 
 
-def build_graph(lines: DataFrame, on_malformed: str = "keep") -> LinkGraph:
+def build_graph(
+    lines: DataFrame, on_malformed: str = "keep", strict: bool = True, container: str = CONTAINER
+) -> LinkGraph:
     """Dump lines to a link graph.
 
     ``on_malformed="keep"`` keeps a page whose XHTML does not parse as a
     vertex without out-links; ``"drop"`` removes its record altogether.
+    Without ``strict`` such a page keeps the links that it holds as ordinary
+    HTML.  Links count inside the ``div`` with the id ``container``.
     """
     if on_malformed not in ("keep", "drop"):
         raise ValueError("on_malformed must be 'keep' or 'drop'")
-    scanned = scan_pages(page_records(lines))
+    scanned = scan_pages(page_records(lines), strict, container)
     if on_malformed == "drop":
         scanned = keep_parsed(scanned)
     return LinkGraph(scanned=scanned, edges=link_edges(scanned))

@@ -1,4 +1,5 @@
-"""Reports on the link graph of a page dump: how far pages lie apart, which belong together, and named top ranks."""
+"""Reports on the link graph of a page dump: how far pages lie apart, which belong together, what others call them,
+which links malformed pages hold, and named top ranks."""
 
 from __future__ import annotations
 
@@ -8,7 +9,9 @@ from pyspark.sql.window import Window
 
 from tarn.operators import matrix_rank as mr
 from tarn.operators import ranking as rk
+from tarn.operators.anchors import CONTAINER
 from tarn.operators.graph import build_graph
+from tarn.operators.pages import anchor_texts, page_records
 from tarn.plans.link_ranking import TOP, stored_matrix_ranks
 from tarn.session import run_path
 from tarn.sources.tables import read_table
@@ -91,3 +94,29 @@ def rank_names(spark: SparkSession, data_dir: str, k: int = TOP) -> DataFrame:
     ranks, dictionary = stored_matrix_ranks(spark, read_table(spark, data_dir, "dump_lines"), run_path(spark, "rank_names"))
     top = mr.name_top(ranks, dictionary, k)
     return dictionary.join(F.broadcast(top), "vertex").select("pos", "vid", "vertex", "rank")
+
+
+def recovered_links(spark: SparkSession, data_dir: str, container: str = CONTAINER) -> DataFrame:
+    """(src, dst, strict): links of all pages; ``strict`` tells those that also a strict parse finds.
+
+    Malformed pages are read as ordinary HTML.  A page with several records may have a link both ways.
+    """
+    scanned = build_graph(read_table(spark, data_dir, "dump_lines"), strict=False, container=container).scanned
+    links = scanned.select(F.col("page").alias("src"), F.explode("targets").alias("dst"), "ok")
+    return links.groupBy("src", "dst").agg(F.max("ok").alias("strict"))
+
+
+def page_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(vertex, alias, pages, share): the texts under which other pages link to each page.
+
+    ``pages`` counts the linking pages that use the text, and ``share`` is their part of all pages that link there.
+    Pages are counted before the shuffle, so a page that everyone links to forms no hot group.
+    """
+    folder = run_path(spark, "page_aliases")
+    anchor_texts(page_records(read_table(spark, data_dir, "dump_lines"))).write.parquet(folder + "/anchors")
+    anchors = spark.read.parquet(folder + "/anchors")
+    linking = anchors.select("src", "dst").distinct().groupBy("dst").agg(F.count("*").alias("links"))
+    aliases = anchors.where("text != ''").groupBy("dst", "text").agg(F.count("*").alias("pages"))
+    return aliases.join(linking, "dst").select(
+        F.col("dst").alias("vertex"), F.col("text").alias("alias"), "pages", (F.col("pages") / F.col("links")).alias("share")
+    )
