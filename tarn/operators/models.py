@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Model
+from pyspark.ml import Model, Pipeline
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
@@ -10,9 +10,11 @@ from pyspark.ml.classification import (
     LogisticRegression,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import PCA, VectorAssembler, VectorIndexer
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.feature import PCA, OneHotEncoder, StringIndexer, VectorAssembler, VectorIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,6 +69,33 @@ def l1_logistic(reg: float = 1.0, iterations: int = 12) -> LogisticRegression:
     return LogisticRegression(elasticNetParam=1.0, regParam=reg, maxIter=iterations, fitIntercept=False)
 
 
+def tuned_linear(penalties: tuple[float, ...] = (0.01, 0.03, 0.05, 0.1)) -> TrainValidationSplit:
+    """Logistic regression without intercept that drops unhelpful features.
+
+    The penalty is the one that predicts a quarter of the training rows best after learning from the others.
+    """
+    linear = LogisticRegression(fitIntercept=False, elasticNetParam=0.5, maxIter=50, family="binomial")
+    return TrainValidationSplit(
+        estimator=linear,
+        estimatorParamMaps=ParamGridBuilder().addGrid(linear.regParam, list(penalties)).build(),
+        evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
+        trainRatio=0.75,
+        parallelism=len(penalties),
+        seed=SEED,
+    )
+
+
+def mixed_inputs(estimator, numbers: list[str], categories: list[str]) -> Pipeline:
+    """``estimator`` on numeric columns and on indicators of text columns; nulls and new texts share an indicator."""
+    indexed, marked = ([f"{c}_{kind}" for c in categories] for kind in ("index", "marks"))
+    stages = []
+    if categories:
+        order = "alphabetAsc"
+        stages.append(StringIndexer(inputCols=categories, outputCols=indexed, handleInvalid="keep", stringOrderType=order))
+        stages.append(OneHotEncoder(inputCols=indexed, outputCols=marked, dropLast=False))
+    return Pipeline(stages=[*stages, VectorAssembler(inputCols=numbers + marked, outputCol="features"), estimator])
+
+
 def isotonic() -> IsotonicRegression:
     """Non-decreasing least-squares fit on a single double feature, each row counting ``weight`` times."""
     return IsotonicRegression(
@@ -120,8 +149,7 @@ def indexed_pipeline(estimator, max_categories: int = 4):
 
     The fitted pipeline adds ``predicted_label`` in the original label values.
     """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import IndexToString, StringIndexer
+    from pyspark.ml.feature import IndexToString
 
     labels = StringIndexer(
         inputCol="label", outputCol="indexed_label", stringOrderType="alphabetAsc", handleInvalid="keep"

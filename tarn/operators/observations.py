@@ -48,13 +48,13 @@ def role_of(position: int) -> str:
 ROLES = [role_of(p) for p in range(1, FIELDS + 1)]
 
 
-def _roles_array() -> Column:
+def roles_array(roles: list[str] = ROLES) -> Column:
     """The role of every position as a constant array (index 0 is position 1)."""
-    return F.split(F.lit(",".join(ROLES)), ",")
+    return F.split(F.lit(",".join(roles)), ",")
 
 
-def positions_with(*roles: str) -> list[int]:
-    return [p for p, r in enumerate(ROLES, start=1) if r in roles]
+def positions_with(*wanted: str, roles: list[str] = ROLES) -> list[int]:
+    return [p for p, r in enumerate(roles, start=1) if r in wanted]
 
 
 # ---------------------------------------------------------------- records
@@ -69,7 +69,7 @@ def _is_header(fields: Column) -> Column:
     return F.get(fields, 0) == HEADER_TOKEN
 
 
-def observation_rows(lines: DataFrame, positions: list[int] | None = None) -> DataFrame:
+def observation_rows(lines: DataFrame, positions: list[int] | None = None, width: int = FIELDS) -> DataFrame:
     """(line_id, id, fields) per record: headers dropped, wrong widths rejected, one line per id.
 
     When several lines share an id the one with the smallest line_id wins;
@@ -78,7 +78,7 @@ def observation_rows(lines: DataFrame, positions: list[int] | None = None) -> Da
     not carry the other ones; ``field`` reads either form.
     """
     split = split_fields(lines)
-    good = split.filter(~_is_header(F.col("fields")) & (F.size("fields") == FIELDS))
+    good = split.filter(~_is_header(F.col("fields")) & (F.size("fields") == width))
     kept = F.col("fields")
     if positions is not None:
         kept = F.create_map(*[c for p in positions for c in (F.lit(p - 1), F.get("fields", p - 1))])
@@ -110,7 +110,7 @@ def header_names(lines: DataFrame) -> DataFrame:
 def column_roles(spark: SparkSession, lines: DataFrame) -> DataFrame:
     """(position, name, role, arity) for positions 1..1657; arity is 10 for categorical columns."""
     positions = spark.range(1, FIELDS + 1).select(F.col("id").cast("int").alias("position"))
-    role = F.element_at(_roles_array(), F.col("position"))
+    role = F.element_at(roles_array(), F.col("position"))
     roles = positions.select("position", role.alias("role"))
     named = roles.join(header_names(lines), "position", "left")
     arity = F.when(F.col("role") == "categorical", F.lit(CATEGORY_ARITY)).cast("int")
@@ -158,12 +158,12 @@ def labelled_records(records: DataFrame, unknown: str = "drop") -> DataFrame:
     return out.filter(F.col("label").isNotNull()) if unknown == "drop" else out
 
 
-def exploded(records: DataFrame, roles: tuple[str, ...]) -> DataFrame:
-    """(id, position, text) for every field whose column has one of ``roles``."""
+def exploded(records: DataFrame, wanted: tuple[str, ...], roles: list[str] = ROLES) -> DataFrame:
+    """(id, position, text) for every field whose column has one of the ``wanted`` roles."""
     cells = records.select("id", F.posexplode("fields").alias("pos0", "text"))
-    role = F.element_at(_roles_array(), F.col("pos0") + 1)
+    role = F.element_at(roles_array(roles), F.col("pos0") + 1)
     position = (F.col("pos0") + 1).cast("int")
-    return cells.filter(role.isin(*roles)).select("id", position.alias("position"), "text")
+    return cells.filter(role.isin(*wanted)).select("id", position.alias("position"), "text")
 
 
 def sentinel_decode(records: DataFrame) -> DataFrame:
@@ -202,9 +202,9 @@ def holdout_split(records: DataFrame, train: float = 0.7, seed: int = 1234) -> D
     return records.select("id", split_part(train, seed).alias("split"))
 
 
-def split_part(train: float = 0.7, seed: int = 1234) -> Column:
-    """'train' or 'test' from a row's own ``id``."""
-    return F.when(hash_fraction(seed, "id") < F.lit(train * 2**32), "train").otherwise("test")
+def split_part(train: float = 0.7, seed: int = 1234, key: Column | str = "id") -> Column:
+    """'train' or 'test' from a row's own ``key``."""
+    return F.when(hash_fraction(seed, key) < F.lit(train * 2**32), "train").otherwise("test")
 
 
 def kfold_split(records: DataFrame, k: int = 5, seed: int = 435345) -> DataFrame:
@@ -227,7 +227,7 @@ def missing_report(records: DataFrame, threshold: int = 5000) -> DataFrame:
     return counts.filter(F.col("missing") > threshold)
 
 
-def column_means(records: DataFrame, rule: str = "fill") -> DataFrame:
+def column_means(records: DataFrame, rule: str = "fill", roles: list[str] = ROLES) -> DataFrame:
     """(position, mean) per numeric column.
 
     ``rule="fill"`` (the fill-value rule): '?' counts as 0; 'X', the text '0'
@@ -237,21 +237,21 @@ def column_means(records: DataFrame, rule: str = "fill") -> DataFrame:
     if rule not in ("fill", "plain"):
         raise ValueError("rule must be 'fill' or 'plain'")
     spark = records.sparkSession
-    cells = exploded(records, ("numeric",))
+    cells = exploded(records, ("numeric",), roles)
     text = F.col("text")
     if rule == "fill":
         counted = F.when(text == "?", F.lit(0.0)).when(text == "0", F.lit(None)).otherwise(decimal_number(text))
     else:
         counted = decode(text)
     means = cells.select("position", counted.alias("v")).groupBy("position").agg(F.avg("v").alias("mean"))
-    every = spark.createDataFrame([(p,) for p in positions_with("numeric")], "position int")
+    every = spark.createDataFrame([(p,) for p in positions_with("numeric", roles=roles)], "position int")
     return every.join(F.broadcast(means), "position", "left")
 
 
-def column_modes(records: DataFrame) -> DataFrame:
+def column_modes(records: DataFrame, roles: list[str] = ROLES) -> DataFrame:
     """(position, mode) per categorical column: most frequent known non-zero value, ties to the smallest."""
     spark = records.sparkSession
-    cells = exploded(records, ("categorical",))
+    cells = exploded(records, ("categorical",), roles)
     value = decode(F.col("text"))
     counts = (
         cells.select("position", value.alias("value"))
@@ -260,7 +260,7 @@ def column_modes(records: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"))
     )
     modes = counts.groupBy("position").agg(F.max_by("value", F.struct(F.col("n"), -F.col("value"))).alias("mode"))
-    every = spark.createDataFrame([(p,) for p in positions_with("categorical")], "position int")
+    every = spark.createDataFrame([(p,) for p in positions_with("categorical", roles=roles)], "position int")
     return every.join(F.broadcast(modes), "position", "left")
 
 
@@ -291,12 +291,17 @@ def fill_unknown(records: DataFrame, fills: DataFrame) -> DataFrame:
     return cells.select("id", "position", value.alias("value"), unknown.alias("filled")).filter(F.col("value") != 0)
 
 
+def category_code(text: Column, arity: int = CATEGORY_ARITY) -> Column:
+    """The indicator that a category field sets: 0 for '?', the number for a whole number below ``arity``, else null."""
+    d = decimal_number(text)
+    whole = d.isNotNull() & (d == F.floor(d)) & (d >= 0) & (d < arity)
+    return F.when(text == "?", F.lit(0)).when(whole, d.cast("int"))
+
+
 def one_hot(records: DataFrame) -> DataFrame:
     """(id, position, slot): '?' sets slot 0, a whole number 0..9 sets its slot, anything else nothing."""
     cells = exploded(records, ("categorical",))
-    d = decimal_number(F.col("text"))
-    whole = d.isNotNull() & (d == F.floor(d)) & (d >= 0) & (d <= CATEGORY_ARITY - 1)
-    slot = F.when(F.col("text") == "?", F.lit(0)).when(whole, d.cast("int"))
+    slot = category_code(F.col("text"))
     return cells.select("id", "position", slot.alias("slot")).filter(F.col("slot").isNotNull())
 
 
@@ -311,7 +316,7 @@ def feature_values(cluster: Column | None = None) -> Column:
     and slot 3 is 0.  Numeric and categorical slots hold the decoded value,
     with unknown or unreadable text as 0.
     """
-    roles = _roles_array()
+    roles = roles_array()
     lat = decode(field(LAT_POSITION))
     lon = decode(field(LON_POSITION))
     located = lat.isNotNull() & lon.isNotNull()

@@ -1,7 +1,11 @@
-"""Reports on observation records: seasonal sightings, drift of new records and their fill values."""
+"""Reports on observation records: seasonal sightings, species seen together, drift of new records and their fills."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -111,3 +115,52 @@ def fill_new_records(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = scan_tuples(spark, folder + "/fills", "slot int, fill double")
     new = ob.observation_rows(read_table(spark, data_dir, "checklists_new"))
     return ob.fill_unknown(new, stored.select((F.col("slot") + 1).alias("position"), "fill"))
+
+
+def items_together(sets: DataFrame, size: int) -> DataFrame:
+    """(a, b, together): how many of the ``seen`` arrays of numbers below ``size`` hold both ``a`` and ``b``, a <= b.
+
+    Each task counts its own rows in one matrix of ``size`` by ``size``.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        together = np.zeros((size, size), np.int64)
+        for batch in batches:
+            seen = batch.column("seen")
+            marks = np.zeros((len(seen), size), np.float32)
+            marks[np.repeat(np.arange(len(seen)), np.diff(seen.offsets)), seen.flatten()] = 1
+            together += (marks.T @ marks).astype(np.int64)
+        a, b = np.nonzero(np.triu(together))
+        columns = [pa.array(a, pa.int32()), pa.array(b, pa.int32()), pa.array(together[a, b])]
+        yield pa.RecordBatch.from_arrays(columns, ["a", "b", "together"])
+
+    counts = sets.select("seen").mapInArrow(count, "a int, b int, together long")
+    return counts.groupBy("a", "b").agg(F.sum("together").alias("together"))
+
+
+def species_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which species are reported together on one checklist, and how much more often than chance would have it.
+
+    (position_a, position_b, name_a, name_b, seen_a, seen_b, together, lift) for pairs seen together at least once.
+    Pairs are counted before the shuffle, so widespread species form no hot group.
+    """
+    lines, folder = read_table(spark, data_dir, "checklists"), run_path(spark, "species_pairs")
+    species = F.slice("fields", FIRST_SPECIES, LAST_SPECIES - FIRST_SPECIES + 1)
+    present = F.transform(species, lambda text, i: F.when(ob.decode(text) > 0, i))
+    ob.observation_rows(lines).select(F.array_compact(present).alias("seen")).write.parquet(folder + "/seen")
+    records = spark.read.parquet(folder + "/seen")
+    positions = [(F.col(side) + FIRST_SPECIES).alias(f"position_{side}") for side in ("a", "b")]
+    counts = items_together(records, LAST_SPECIES - FIRST_SPECIES + 1)
+    counts.select(*positions, "together").write.parquet(folder + "/pairs")
+    pairs = spark.read.parquet(folder + "/pairs")
+
+    # One row for each species.
+    own = pairs.where("position_a = position_b").select(F.col("position_a").alias("position"), F.col("together").alias("seen"))
+    own = own.join(ob.header_names(lines), "position", "left")
+    found = pairs.where("position_a < position_b")
+    for side in ("a", "b"):
+        named = own.select(*[F.col(c).alias(f"{c}_{side}") for c in ("position", "name", "seen")])
+        found = found.join(F.broadcast(named), f"position_{side}")
+    lift = F.col("together") * F.lit(float(records.count())) / (F.col("seen_a").cast("double") * F.col("seen_b"))
+    columns = [f"{c}_{side}" for c in ("position", "name", "seen") for side in ("a", "b")]
+    return found.select(*columns, "together", lift.alias("lift"))

@@ -268,3 +268,22 @@ SELECT fold, score, (score - avg(score) OVER ()) * (score - avg(score) OVER ())
        avg(score) OVER () AS mean, stddev_samp(score) OVER () AS stddev, count(*) OVER () AS folds
 FROM folds
 """
+
+SPECIES_PAIRS_SQL = f"""
+WITH kept AS ({OBSERVATION_ROWS_SQL}), cells AS (
+  SELECT id, unnest(range(20, 954)) AS position,
+         unnest(fields[20:953]) AS text
+  FROM kept
+), seen AS (
+  SELECT id, CAST(position AS INTEGER) AS position FROM cells
+  WHERE {decode_sql('text')} > 0
+), own AS (
+  SELECT position, any_value(r.name) AS name, count(*) AS n FROM seen JOIN ({COLUMN_ROLES_SQL}) r USING (position) GROUP BY position
+), pairs AS (
+  SELECT a.position AS position_a, b.position AS position_b, count(*) AS together
+  FROM seen a JOIN seen b ON a.id = b.id AND a.position < b.position GROUP BY ALL
+)
+SELECT position_a, position_b, a.name AS name_a, b.name AS name_b, a.n AS seen_a, b.n AS seen_b, together,
+       together * (SELECT count(*) FROM kept) / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs JOIN own a ON a.position = position_a JOIN own b ON b.position = position_b
+"""

@@ -12,7 +12,8 @@ from tarn.plans import link_ranking as lr
 from tarn.plans import link_reports as reports
 from tarn.plans import observation_models as om
 from tarn.plans import observation_reports as obr
-from tests.compare import data_dir
+from tarn.plans import observation_sql as sql
+from tests.compare import assert_same_rows, data_dir, duck_rows
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -138,3 +139,11 @@ def test_narrow_queries_shuffle_only_their_fields(spark):
     plan = om.label_rows(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     exchanged = plan.split("Exchange")[1]
     assert "map(" in exchanged and "min_by(fields" in exchanged
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_species_pairs(spark, name):
+    columns, want = duck_rows(sql.SPECIES_PAIRS_SQL, data_dir(name))
+    rows = obr.species_pairs(spark, data_dir(name)).select(*columns).collect()
+    assert rows
+    assert_same_rows(rows, want)
