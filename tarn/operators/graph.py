@@ -99,6 +99,23 @@ def in_links(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("dst").alias("vertex")).agg(F.sort_array(F.collect_list("src")).alias("sources"))
 
 
+def in_link_chunks(edges: DataFrame, size: int = 10_000) -> DataFrame:
+    """(vertex, chunk, sources): the reversed graph with about ``size`` sorted sources a row.
+
+    The sources of a hub are dealt over its chunks by hash, so no task gets all of them.
+    """
+    hubs = edges.groupBy("dst").agg(F.count("*").alias("n")).where(F.col("n") > size)
+    parts = hubs.select("dst", F.ceil(F.col("n") / size).alias("parts"))
+    chunk = F.coalesce(F.pmod(F.xxhash64("src"), F.col("parts")), F.lit(0)).cast("int")
+    dealt = edges.join(parts, "dst", "left").select(F.col("dst").alias("vertex"), chunk.alias("chunk"), "src")
+    return dealt.groupBy("vertex", "chunk").agg(F.sort_array(F.collect_list("src")).alias("sources"))
+
+
+def joined_chunks(chunks: DataFrame) -> DataFrame:
+    """``in_links`` from its chunks."""
+    return chunks.groupBy("vertex").agg(F.sort_array(F.flatten(F.collect_list("sources"))).alias("sources"))
+
+
 def dangling_vertices(vertices: DataFrame) -> DataFrame:
     """Vertices with no out-links."""
     return vertices.filter(F.col("out_degree") == 0).select("vertex", "has_record")

@@ -7,6 +7,8 @@ inner index only meets map-side partial aggregation and skew-split joins.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,28 +73,49 @@ def matrix_rows(cells: DataFrame) -> DataFrame:
     )
 
 
+def heavy_indices(left: DataFrame, right: DataFrame, task_terms: int) -> DataFrame:
+    """(m, rows, columns): the grid for each inner index with over ``task_terms`` products.
+
+    A part holds about the square root of ``task_terms`` cells of either side.
+    """
+    terms = left.groupBy("m").agg(F.count("*").alias("n")).join(right.groupBy("m").agg(F.count("*").alias("p")), "m")
+    parts = [F.ceil(F.col(c) / math.sqrt(task_terms)).cast("int") for c in ("n", "p")]
+    return terms.where(F.col("n") * F.col("p") > task_terms).select("m", parts[0].alias("rows"), parts[1].alias("columns"))
+
+
+def _dealt(cells: DataFrame, key: str, own: str, other: str) -> DataFrame:
+    """Each cell in its part ``own`` by ``key``, once for every part ``other`` that it meets."""
+    part = F.coalesce(F.pmod(F.xxhash64(key), F.col(own)).cast("int"), F.lit(0))
+    every = F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1))
+    kept = [c for c in cells.columns if c not in (own, other)]
+    return cells.select(*kept, part.alias(own), every.alias(other))
+
+
+def inner_terms(left: DataFrame, right: DataFrame, task_terms: int = 20_000_000) -> DataFrame:
+    """``left`` (``i``, ``m``, ...) joined with ``right`` (``m``, ``k``, ...) on ``m``, with bounded work for each task.
+
+    An index ``m`` that makes over ``task_terms`` pairs is dealt over a grid of
+    tasks: its rows of ``left`` are split by ``i`` and those of ``right`` by
+    ``k``, and each task gets one part of either.
+    """
+    heavy = heavy_indices(left, right, task_terms)
+    if heavy.isEmpty():
+        return left.join(right, "m")
+    left = _dealt(left.join(heavy, "m", "left"), "i", "rows", "columns")
+    right = _dealt(right.join(heavy, "m", "left"), "k", "columns", "rows")
+    return left.join(right, ["m", "rows", "columns"])
+
+
 def multiply(a: DataFrame, b: DataFrame, keep_zeros: bool = False, task_terms: int = 20_000_000) -> DataFrame:
     """C = A x B over (i, j, v) cells: C[i, k] = sum_j A[i, j] * B[j, k].
 
-    Cells that cancel to exactly zero are dropped unless ``keep_zeros``.  An
-    inner index that makes over ``task_terms`` products is dealt over several
-    tasks: its cells of A are split by row, and its cells of B go to each part.
+    Cells that cancel to exactly zero are dropped unless ``keep_zeros``.  Both
+    operands are read more than once, so they should be stored tables.
     """
     left = a.select(F.col("i"), F.col("j").alias("m"), F.col("v").alias("x"))
     right = b.select(F.col("i").alias("m"), F.col("j").alias("k"), F.col("v").alias("y"))
-    terms = left.groupBy("m").agg(F.count("*").alias("n")).join(right.groupBy("m").agg(F.count("*").alias("p")), "m")
-    parts = F.ceil(F.col("n") * F.col("p") / task_terms).cast("int").alias("parts")
-    heavy = terms.where(F.col("n") * F.col("p") > task_terms).select("m", parts)
-    part = F.coalesce(F.pmod(F.xxhash64("i"), F.col("parts")).cast("int"), F.lit(0))
-    every = F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)
-    left = left.join(heavy, "m", "left").select("i", "m", "x", part.alias("part"))
-    right = right.join(heavy, "m", "left").select("m", "k", "y", F.explode(every).alias("part"))
-    product = (
-        left.join(right, ["m", "part"])
-        .groupBy("i", "k")
-        .agg(F.sum(F.col("x") * F.col("y")).alias("v"))
-        .select("i", F.col("k").alias("j"), "v")
-    )
+    sums = inner_terms(left, right, task_terms).groupBy("i", "k").agg(F.sum(F.col("x") * F.col("y")).alias("v"))
+    product = sums.select("i", F.col("k").alias("j"), "v")
     return product if keep_zeros else product.filter(F.col("v") != 0)
 
 

@@ -11,6 +11,7 @@ from tarn.operators import matrix_rank as mr
 from tarn.operators import ranking as rk
 from tarn.operators.anchors import CONTAINER
 from tarn.operators.graph import build_graph
+from tarn.operators.matrix import inner_terms
 from tarn.operators.pages import anchor_texts, page_records
 from tarn.plans.link_ranking import TOP, stored_matrix_ranks
 from tarn.session import run_path
@@ -53,14 +54,15 @@ def related_pages(spark: SparkSession, data_dir: str, k: int = 10, least: int =
     """For every page the ``k`` pages most often linked together with it: (vertex, pos, related, common, score).
 
     ``common`` counts the pages that link to both, at least ``least``; the score divides it by the geometric mean of
-    the two in-degrees.  Pairs come from each page's own out-links, whose number the size of a page bounds, and are
+    the two in-degrees.  Pairs come from each page's own out-links, those of a very long page in several tasks, and are
     counted before the shuffle, so pages that everyone links to form no hot group.
     """
     folder = run_path(spark, "related_pages")
     graph = _rank_graph(spark, data_dir, folder)
-    left = graph.edges.select("src", F.col("dst").alias("a"))
-    right = graph.edges.select("src", F.col("dst").alias("b"))
-    pairs = left.join(right, "src").where(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.count("*").alias("common"))
+    left = graph.edges.select(F.col("dst").alias("i"), F.col("src").alias("m"))
+    right = graph.edges.select(F.col("src").alias("m"), F.col("dst").alias("k"))
+    both = inner_terms(left, right).where("i < k").select(F.col("i").alias("a"), F.col("k").alias("b"))
+    pairs = both.groupBy("a", "b").agg(F.count("*").alias("common"))
     pairs.where(F.col("common") >= least).write.parquet(folder + "/pairs")
     graph.release()
 

@@ -26,28 +26,26 @@ def matrix_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return mx.matrix_rows(mx.matrix_cells(_raw(spark, data_dir)))
 
 
-def _operands(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    cells = mx.matrix_cells(_raw(spark, data_dir))
-    return mx.operand(cells, "a"), mx.operand(cells, "b")
-
-
 def product(spark: SparkSession, data_dir: str) -> DataFrame:
     """A x B, zero cells dropped."""
-    a, b = _operands(spark, data_dir)
+    a, b, _ = store_operands(spark, _raw(spark, data_dir), run_path(spark, "product"))
     return mx.multiply(a, b)
 
 
 def store_operands(spark: SparkSession, raw: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, dict]:
-    """Parse the text once and store it; operands (repeats summed) and reject counts read the stored parse."""
-    mx.parse_cells(raw).write.mode("overwrite").partitionBy("matrix").parquet(folder)
-    parsed = spark.read.parquet(folder)
-    valid = parsed.filter("ok")
-    a = valid.filter(F.col("matrix") == "a").groupBy("i", "j").agg(F.sum("v").alias("v"))
-    b = valid.filter(F.col("matrix") == "b").groupBy("i", "j").agg(F.sum("v").alias("v"))
+    """Parse the text once and store both operands, repeats summed; also the number of rejected lines by matrix."""
+    mx.parse_cells(raw).write.mode("overwrite").parquet(folder + "/parsed")
+    parsed = spark.read.parquet(folder + "/parsed")
+    a, b = (stored_cells(mx.operand(parsed.filter("ok"), name), f"{folder}/{name}") for name in ("a", "b"))
     rejected = {r["matrix"]: r["n"] for r in parsed.filter(~F.col("ok")).groupBy("matrix").agg(F.count("*").alias("n")).collect()}
     return a, b, rejected
 
 
+def stored_cells(cells: DataFrame, folder: str) -> DataFrame:
+    cells.write.mode("overwrite").parquet(folder)
+    return cells.sparkSession.read.parquet(folder)
+
+
 def matrix_multiply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole product job: product cells, written as ordered ``i, j, v`` text with a count report.
 
@@ -71,20 +69,23 @@ def matrix_multiply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multiply_text_files(spark: SparkSession, left: str, right: str, out_dir: str) -> DataFrame:
     """Multiply two matrices stored as ``row, col, value`` text and write the product as such text to ``out_dir``."""
-    a, b = (scan_matrix(spark, path).groupBy("i", "j").agg(F.sum("v").alias("v")) for path in (left, right))
+    folder = run_path(spark, "multiply_text_files")
+    sums = [scan_matrix(spark, path).groupBy("i", "j").agg(F.sum("v").alias("v")) for path in (left, right)]
+    a, b = (stored_cells(cells, f"{folder}/{name}") for name, cells in zip("ab", sums))
     sink_matrix(mx.multiply(a, b), out_dir)
     return scan_matrix(spark, out_dir, "product").select("i", "j", "v")
 
 
 def matrix_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored cells of a, b and their product."""
-    a, b = _operands(spark, data_dir)
+    a, b, _ = store_operands(spark, _raw(spark, data_dir), run_path(spark, "matrix_counts"))
     return mx.matrix_counts(a, b, mx.multiply(a, b))
 
 
 def matrix_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     """A times the vector of b's row sums."""
-    a, b = _operands(spark, data_dir)
+    cells = mx.matrix_cells(_raw(spark, data_dir))
+    a, b = mx.operand(cells, "a"), mx.operand(cells, "b")
     x = b.groupBy(F.col("i").alias("j")).agg(F.sum("v").alias("v"))
     return mx.matrix_vector(a, x)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tarn.operators import matrix as mx
 from tarn.plans import sparse_product as sp
@@ -35,6 +36,24 @@ def test_times_identity_and_numpy(spark):
     assert got == {(int(i), int(j)): float(want[i, j]) for i, j in zip(*np.nonzero(want))}
 
 
+def test_heavy_inner_indices_are_split_on_both_sides(spark):
+    rng = np.random.default_rng(8)
+    dense_a, dense_b = np.zeros((80, 5)), np.zeros((5, 60))
+    dense_a[:, 2], dense_b[2], dense_a[3], dense_b[4, 7] = rng.integers(1, 9, 80), rng.integers(1, 9, 60), 2, 5
+    a = cells(spark, [(int(i), int(j), float(dense_a[i, j])) for i, j in zip(*np.nonzero(dense_a))])
+    b = cells(spark, [(int(i), int(j), float(dense_b[i, j])) for i, j in zip(*np.nonzero(dense_b))])
+    left = a.select("i", F.col("j").alias("m"), F.col("v").alias("x"))
+    right = b.select(F.col("i").alias("m"), F.col("j").alias("k"), F.col("v").alias("y"))
+    heavy = mx.heavy_indices(left, right, 400)
+    assert [tuple(r) for r in heavy.collect()] == [(2, 4, 3)]
+    for side, key, own, other, most in ((left, "i", "rows", "columns", 40), (right, "k", "columns", "rows", 40)):
+        dealt = mx._dealt(side.join(heavy, "m", "left"), key, own, other)
+        assert max(r["count"] for r in dealt.where("m = 2").groupBy("rows", "columns").count().collect()) <= most
+    want = dense_a @ dense_b
+    got = {(r["i"], r["j"]): r["v"] for r in mx.multiply(a, b, task_terms=400).collect()}
+    assert got == {(int(i), int(j)): float(want[i, j]) for i, j in zip(*np.nonzero(want))}
+
+
 def test_parse_rules(spark):
     raw = spark.createDataFrame(
         [

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tarn.operators import graph as g
 from tarn.operators import ranking as rk
 from tarn.plans import link_ranking as lr
+from tarn.session import run_path
+from tarn.sources.store import load_graph_table
 from tests.compare import data_dir
 
 EXPECTED = {
@@ -207,3 +209,23 @@ def test_converged_matches_exact_fixed_point_on_dump(spark):
     assert sum(abs(got[v] - exact[ix[v]]) for v in names) <= 1e-6
     assert abs(sum(got.values()) - 1.0) < 1e-9
     assert len({r["rounds"] for r in rows}) == 1
+
+
+def test_stored_graph_of_the_matrix_job_has_all_tables(spark):
+    folder, out = data_dir("sf0.001"), run_path(spark, "matrix_job_test")
+    lr.stored_matrix_ranks(spark, lr._lines(spark, folder), out, iterations=1)
+    queries = {"out_links": lr.out_links, "in_links": lr.in_links, "dictionary": lr.vertex_dictionary}
+    for name, query in queries.items():
+        want = sorted(map(tuple, query(spark, folder).collect()))
+        assert sorted(map(tuple, load_graph_table(spark, out + "/graph", name).collect())) == want
+    ranks = load_graph_table(spark, out + "/graph", "ranks").collect()
+    vertices = {r["vertex"] for r in lr.graph_vertices(spark, folder).collect()}
+    assert {r["vertex"] for r in ranks} == vertices and {r["rank"] for r in ranks} == {1 / len(vertices)}
+
+
+def test_chunks_of_a_hub_join_to_its_in_links(spark):
+    edges = spark.createDataFrame([(f"p{k}", "hub") for k in range(500)] + [("p1", "q"), ("hub", "q")], "src string, dst string")
+    chunks = g.in_link_chunks(edges, size=50)
+    sizes = {(r["vertex"], r["chunk"]): len(r["sources"]) for r in chunks.collect()}
+    assert len(sizes) == 11 and max(sizes.values()) < 100 and sizes["q", 0] == 2
+    assert sorted(map(tuple, g.joined_chunks(chunks).collect())) == sorted(map(tuple, g.in_links(edges).collect()))

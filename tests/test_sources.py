@@ -73,7 +73,7 @@ def test_store_graph_reads_back(spark, tmp_path):
     graph = g.build_graph(lines)
     store_graph(graph, str(tmp_path / "g"))
     counts = {t: load_graph_table(spark, str(tmp_path / "g"), t).count() for t in GRAPH_TABLES}
-    assert counts == {"out_links": 3, "in_links": 3, "dictionary": 3, "ranks": 3}
+    assert counts == {"in_link_chunks": 3, "out_links": 3, "in_links": 3, "dictionary": 3, "ranks": 3}
     ranks = load_graph_table(spark, str(tmp_path / "g"), "ranks").collect()
     assert all(abs(r["rank"] - 1 / 3) < 1e-15 for r in ranks)
     assert os.path.isdir(str(tmp_path / "g" / "records"))
