@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.llm.byte_text import buffer, mixed, slices, span_hashes, spans, totals, words
+from tarn.llm.folds import training_sample
 from tarn.sources.tables import read_table
 
 BUCKETS = 1 << 16
@@ -139,8 +140,9 @@ def apply_quality_rules(docs: DataFrame, trusted: DataFrame, threshold: float =
     return found.withColumn("base_failed", failed).withColumn("kept", kept)
 
 
-def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """The rules over all documents; those labelled good are the trusted text."""
+def document_quality_rules(spark: SparkSession, folder: str, sample: int = 20_000) -> DataFrame:
+    """The rules over all documents; those of at most ``sample`` labels of good ones are the trusted text."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct()
-    return apply_quality_rules(docs, docs.join(good, "doc_id", "left_semi"))
+    good = read_table(spark, folder, "labels").where("quality = 1 and doc_id is not null").select("doc_id").distinct()
+    # One number a row.
+    return apply_quality_rules(docs, docs.join(F.broadcast(training_sample(good, sample)), "doc_id", "left_semi"))
