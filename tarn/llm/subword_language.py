@@ -120,7 +120,9 @@ def fit_language_model(labelled: DataFrame, sample: int = 4000) -> LanguageModel
     Without any, every text is ``und``.
     """
     known = labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null")
-    rows = training_sample(known, sample).select("text", "lang").collect()
+    chosen = F.broadcast(training_sample(known.select("doc_id").distinct(), sample))  # one number a row
+    rows = known.join(chosen, known["doc_id"].eqNullSafe(chosen["doc_id"]), "left_semi").withColumn("place", F.xxhash64("doc_id"))
+    rows = sorted(rows.select("place", "text", "lang").collect())
     if not rows:
         return LanguageModel(["und"], np.zeros((1, 1 << _BITS), np.float32), 1.0, 2.0)
     return train_language_model([r["text"] for r in rows], [r["lang"] for r in rows])
