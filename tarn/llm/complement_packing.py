@@ -22,7 +22,7 @@ from pyspark.sql.window import Window
 from pyspark.taskcontext import TaskContext
 
 from tarn.llm.byte_text import slices
-from tarn.llm.token_ids import encode, vocabulary
+from tarn.llm.token_ids import encode, forget_words, vocabulary
 from tarn.session import run_path
 from tarn.sources.tables import read_table
 
@@ -82,13 +82,19 @@ def packing_plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
 
 
 def pack(
-    docs: DataFrame, words: Broadcast, capacity: int = 2048, end_id: int = 0, keep_ids: bool = False
+    docs: DataFrame,
+    words: Broadcast,
+    capacity: int = 2048,
+    end_id: int = 0,
+    keep_ids: bool = False,
+    free_workers: bool = False,
 ) -> DataFrame:
     """Places every document of ``docs`` (``doc_id``, ``text``; null text: empty) in sequences of ``capacity``.
 
     A document is its token ids and then ``end_id``.  Longer ones are cut into pieces of ``capacity``.  One row
     for each piece: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset`` and, with ``keep_ids``,
-    ``ids`` (little-endian unsigned 32-bit).  Equal rows of ``docs`` are packed each for itself.
+    ``ids`` (little-endian unsigned 32-bit).  With ``free_workers`` each task gives up its table of known words, which
+    costs time but leaves the memory to other work of the same session.  Equal rows of ``docs`` are packed each for itself.
     """
     spark = docs.sparkSession
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long"
@@ -114,6 +120,8 @@ def pack(
                 types = {"piece": pa.int32(), "task": pa.int32(), "ids": pa.binary()}
                 columns = [pa.array(c, types.get(n, pa.int64())) for n, c in zip(names, zip(*rows))]
                 yield pa.RecordBatch.from_arrays(columns, names)
+        if free_workers:
+            forget_words()
 
     folder = run_path(spark, "packing")
     docs.select("doc_id", "text").mapInArrow(cut, schema).write.parquet(folder)

@@ -22,6 +22,8 @@ _KIND = np.full(256, 36)
 _MARKS = [b for b in range(33, 127) if not chr(b).isalnum()]
 _KIND[_MARKS] = np.arange(len(_MARKS))
 _KIND[97:123], _KIND[65:91], _KIND[48:58], _KIND[10] = 32, 33, 34, 35
+#: From this score on a document counts as good.
+GOOD = 0.7
 FEATURES = 40
 
 Weights = dict[str, np.ndarray]
@@ -172,4 +174,4 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     weights = fit_quality_model(docs, labels.where(~held_out(F.col("doc_id"), 4)))
     score = quality_score(F.col("text"), weights, spark)
     found = docs.select("doc_id", held_out(F.col("doc_id"), 4).alias("held_out"), score.alias("score"))
-    return found.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+    return found.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))

@@ -82,3 +82,8 @@ def encode(column: pa.Array, vocabulary: Broadcast) -> list[bytes]:
         _WORKER.clear()
         _WORKER[id(vocabulary.value)] = WordTokenizer(vocabulary.value)
     return _WORKER[id(vocabulary.value)].encode([x or "" for x in column.to_pylist()])
+
+
+def forget_words() -> None:
+    """Free this worker's table of known words, which holds hundreds of MB; the next task to need one starts afresh."""
+    _WORKER.clear()
