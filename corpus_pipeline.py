@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.llm.complement_packing import pack
-from tarn.llm.passage_attention import fit_quality_model, quality_score
+from tarn.llm.passage_attention import GOOD, fit_quality_model, quality_score
 from tarn.llm.random_secrets import discovery_limits, redact, secret_spans
 from tarn.llm.simhash_links import keep_representatives
 from tarn.llm.template_leaks import benchmark_leaks
@@ -20,9 +20,9 @@ from tarn.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality model finds more likely bad than good."""
+    """Drop documents that the quality model does not count as good."""
     weights = fit_quality_model(docs, read_table(spark, data_dir, "labels"))
-    return docs.where(quality_score(F.col("text"), weights, spark) >= 0.5)
+    return docs.where(quality_score(F.col("text"), weights, spark) >= GOOD)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,8 +43,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place all documents in training sequences of 2,048 tokens."""
-    return pack(docs, vocabulary(spark))
+    """Place the token ids of all documents in training sequences of 2,048 tokens."""
+    return pack(docs, vocabulary(spark), keep_ids=True, free_workers=True)
 
 
 STAGES = [
