@@ -196,7 +196,7 @@ def write_token_files(docs: DataFrame, path: str, words: Broadcast, size: int =
         if held:
             yield block()
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(blocks, _BLOCKS_SQL).write.parquet(path)
 
 
@@ -240,7 +240,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))  # a row for each file
     found = stored.mapInArrow(documents, "part int, doc_id long, start long, ids binary")
-    return found.join(offsets, "part").select("doc_id", (F.col("start") + F.col("offset")).alias("start"), "ids")
+    return found.join(F.broadcast(offsets), "part").select("doc_id", (F.col("start") + F.col("offset")).alias("start"), "ids")
 
 
 def stored_token_digests(spark: SparkSession, folder: str) -> DataFrame:
