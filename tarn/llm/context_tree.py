@@ -35,6 +35,8 @@ _END = 0xFF
 _SLOT_BITS = 22
 _KEYS_AT_ONCE = 1 << 23
 _GRAMS_AT_ONCE = 1 << 18
+_GROUPS = 8  # so many groups of branches for each task, weighed one after the other
+_NO_KEYS, _NO_COUNTS = np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
 
 def canonical(part: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -267,12 +269,12 @@ class ContextTree:
 def gram_scores(asked: DataFrame, path: str, parts: int, tree: Broadcast) -> DataFrame:
     """``row, score`` for ``asked`` (``row``, ``key``, ``n``): sums of the grams' log10 probabilities, ``n`` times each.
 
-    Grams meet the counts of their branch in one task, which weighs it under the top of the ``tree``.  A row may come
-    back in several parts.
+    Grams meet the counts of their branch in one task, which weighs a few branches at a time under the top of the
+    ``tree``.  A row may come back in several parts.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, held, size, whole = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))], [], 0, None
+        counts, held, size, whole, current = [], [], 0, None, None
 
         def scored() -> pa.RecordBatch:
             row, key, n = (np.concatenate(x) for x in zip(*held))
@@ -281,30 +283,38 @@ def gram_scores(asked: DataFrame, path: str, parts: int, tree: Broadcast) -> Dat
             return pa.RecordBatch.from_arrays([pa.array(rows), pa.array(sums)], ["row", "score"])
 
         for batch in batches:
-            known = batch.column(0).null_count  # the counts come first
-            key, n = batch.column(1).to_numpy().view(np.uint64), batch.column(2).to_numpy()
-            if known:
-                counts.append((key[:known], n[:known]))
-            if known == len(batch):
-                continue
-            if whole is None:
-                levels, above = weigh_levels(*gram_nodes(*(np.concatenate(x) for x in zip(*counts))), None, DEPTH, BRANCH)
-                whole = tree.value.grown(levels, above[0])
-                del levels, above
-                counts.clear()
-            held.append((batch.column(0).slice(known).to_numpy(), key[known:], n[known:]))
-            size += len(batch) - known
-            if size >= _GRAMS_AT_ONCE:
-                yield scored()
-                held.clear()
-                size = 0
+            group = batch.column("group").to_numpy()
+            cuts = np.append(np.flatnonzero(np.append(True, group[1:] != group[:-1])[: len(group)]), len(group)).tolist()
+            for start, end in zip(cuts[:-1], cuts[1:]):
+                if group[start] != current:
+                    if held:
+                        yield scored()
+                    counts, held, size, whole, current = [(_NO_KEYS, _NO_COUNTS)], [], 0, None, group[start]
+                part = batch.slice(start, end - start)
+                known = part.column("row").null_count  # the counts come first
+                key, n = part.column("key").to_numpy().view(np.uint64), part.column("n").to_numpy()
+                if known:
+                    counts.append((key[:known], n[:known]))
+                if known == len(part):
+                    continue
+                if whole is None:
+                    levels, above = weigh_levels(*gram_nodes(*(np.concatenate(x) for x in zip(*counts))), None, DEPTH, BRANCH)
+                    whole = tree.value.grown(levels, above[0])
+                    del levels, above
+                    counts.clear()
+                held.append((part.column("row").slice(known).to_numpy(), key[known:], n[known:]))
+                size += len(part) - known
+                if size >= _GRAMS_AT_ONCE:
+                    yield scored()
+                    held, size = [], 0
         if held:
             yield scored()
 
     counts = asked.sparkSession.read.parquet(path).where(F.col("level") == DEPTH)
     both = counts.select(F.lit(None).cast("long").alias("row"), "key", "n").union(asked.select("row", "key", "n"))
-    placed = both.repartition(parts, _branch(F.col("key"))).sortWithinPartitions(F.col("row").asc_nulls_first())
-    return placed.mapInArrow(score, "row long, score double")
+    group = F.pmod(F.xxhash64(_branch(F.col("key"))), F.lit(parts * _GROUPS)).alias("group")
+    placed = both.select("row", "key", "n", group).repartition(parts, "group")
+    return placed.sortWithinPartitions("group", F.col("row").asc_nulls_first()).mapInArrow(score, "row long, score double")
 
 
 @dataclass(frozen=True)
