@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,23 +36,60 @@ ENCODINGS = (
 #: Symbols of words whose letter case is ignored; a space stands before the first.
 SYMBOLS = " abcdefghijklmnopqrstuvwxyz0123456789+/"
 _ODD = 0.02  # the share of symbols in text that follow no rule
+_RUN = 64
+_BLOCK = 1024
 _SPANS = "array<struct<start: int, rank: int, end: int, value: string>>"
 
 
+def _once(value: Column, *steps: Callable[[Column], Column]) -> Column:
+    """``value`` passed through ``steps``, each of which may use its argument often though it is computed once."""
+    for step in steps:
+        value = F.transform(F.array(value), step)[0]
+    return value
+
+
+def _earlier(values: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """For each of ``values``, zero and all values before it combined by ``add``.
+
+    Sums of short runs come first, so that long arrays take little more time for each value than short ones.
+    """
+
+    def runs(v: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.floor(F.size(v) / _RUN).cast("int"))
+        return F.struct(v.alias("v"), F.transform(starts, lambda k: F.aggregate(F.slice(v, k * _RUN + 1, _RUN), F.lit(0), add)).alias("runs"))
+
+    def offsets(s: Column) -> Column:
+        before = F.transform(s["runs"], lambda _, k: F.aggregate(F.slice(s["runs"], F.lit(1), k), F.lit(0), add))
+        return F.struct(s["v"].alias("v"), before.alias("before"))
+
+    def each(s: Column) -> Column:
+        def value(_: Column, k: Column) -> Column:
+            run = F.floor(k / _RUN).cast("int")
+            return F.aggregate(F.slice(s["v"], run * _RUN + 1, k - run * _RUN), F.get(s["before"], run), add)
+
+        return F.transform(s["v"], value)
+
+    return _once(values, runs, offsets, each)
+
+
 def pattern_spans(text: Column, pattern: str, kind: str) -> Column:
     """All matches from left to right, as ``(start, rank of the kind, end, value)`` in code points."""
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.zip_with(values, F.slice(F.split(text, pattern, -1), 1, F.size(values)), lambda v, gap: F.struct(v.alias("v"), gap.alias("gap")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("found"))
 
-    def add(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["gap"])
-        end = begin + F.length(pair["v"])
-        span = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), pair["v"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).cast(_SPANS).alias("found"))
+    def pairs(values: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern, -1), 1, F.size(values))
+        return F.zip_with(values, gaps, lambda v, gap: F.struct(v.alias("v"), F.length(gap).alias("gap"), F.length(v).alias("n")))
+
+    def placed(pairs: Column) -> Column:
+        before = _earlier(F.transform(pairs, lambda p: p["gap"] + p["n"]), lambda a, b: a + b)
 
-    found = F.aggregate(pairs, start, add, lambda state: state["found"])
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(_SPANS))
+        def span(p: Column, before: Column) -> Column:
+            start = before + p["gap"]
+            return F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), (start + p["n"]).alias("end"), p["v"].alias("value"))
+
+        return F.zip_with(pairs, before, span)
+
+    return F.when(text.rlike(pattern), _once(values, pairs, placed).cast(_SPANS)).otherwise(F.array().cast(_SPANS))
 
 
 def base_spans(text: Column) -> Column:
@@ -224,28 +262,53 @@ def secret_spans(text: Column, limits: Limits) -> Column:
         return F.exists(tests, lambda t: t["random"] & (t["evidence"] >= F.coalesce(F.try_element_at(least, t["stratum"]), F.lit(1001))))
 
     random = F.filter(pattern_spans(text, CANDIDATE, "random"), accepted)
+    last = len(KINDS) - 1
 
-    def alone(both: Column) -> Column:
-        free = F.filter(
-            both["random"],
-            lambda r: ~F.exists(both["base"], lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])),
-        )
-        return F.array_sort(F.concat(both["base"], free))
+    def reached(spans: Column) -> Column:
+        ends = F.transform(spans, lambda s: F.when(s["rank"] < last, s["end"]).otherwise(0))
+        return F.struct(spans.alias("spans"), _earlier(ends, lambda a, b: F.greatest(a, b)).alias("reached"))
 
-    return F.transform(F.array(F.struct(base.alias("base"), random.alias("random"))), alone)[0]
+    def alone(s: Column) -> Column:
+        def free(span: Column, k: Column) -> Column:
+            after = F.get(s["spans"], k + 1)  # random tokens never overlap, so only the next span can begin within one
+            return (span["rank"] < last) | (
+                (F.get(s["reached"], k) <= span["start"]) & (after.isNull() | (after["start"] >= span["end"]))
+            )
+
+        return F.filter(s["spans"], free)
+
+    return _once(F.array_sort(F.concat(base, random)), reached, alone)
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """The text with every span, or run of overlapping spans, replaced by ``mark``."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
-    def cut(state: Column, span: Column) -> Column:
-        before = F.substr(text, state["at"] + 1, span["start"] - state["at"])
-        added = F.when(span["start"] >= state["at"], F.concat(state["out"], before, F.lit(mark))).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), added.alias("out"))
+    def blocks(s: Column) -> Column:
+        """The text in blocks, since reaching a place in a long text takes time in proportion to the place."""
+        starts = F.sequence(F.lit(0), F.floor(F.length(s["text"]) / _BLOCK).cast("int"))
+        return F.struct(
+            F.transform(starts, lambda k: F.substr(s["text"], k * _BLOCK + 1, F.lit(_BLOCK))).alias("blocks"),
+            F.length(s["text"]).alias("n"),
+            s["spans"].alias("spans"),
+            _earlier(F.transform(s["spans"], lambda x: x["end"]), lambda a, b: F.greatest(a, b)).alias("reached"),
+        )
+
+    def cut(s: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first = F.floor(start / _BLOCK).cast("int")
+            whole = F.array_join(F.slice(s["blocks"], first + 1, F.floor(end / _BLOCK).cast("int") - first + 1), "")
+            return F.substr(whole, start - first * _BLOCK + 1, end - start)
+
+        def piece(span: Column, reached: Column) -> Column:
+            return F.when(span["start"] >= reached, F.concat(between(reached, span["start"]), F.lit(mark))).otherwise("")
+
+        rest = between(F.array_max(F.transform(s["spans"], lambda x: x["end"])), s["n"])
+        return F.concat(F.array_join(F.zip_with(s["spans"], s["reached"], piece), ""), rest)
+
+    def redacted(s: Column) -> Column:
+        return F.when(F.size(s["spans"]) > 0, _once(s, blocks, cut)).otherwise(s["text"])
 
-    redacted = F.aggregate(spans, start, cut, lambda s: F.concat(s["out"], F.substr(text, s["at"] + 1)))
-    return F.when(F.size(spans) > 0, redacted).otherwise(text)
+    return _once(F.struct(text.alias("text"), spans.alias("spans")), redacted)
 
 
 def span_list(spans: Column) -> Column:
