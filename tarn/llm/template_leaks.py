@@ -8,6 +8,9 @@ repeat its own.
 A capital at the start of a sentence may belong to a name or to any word, and copies may change the case of letters.
 So each text is read in three ways: with such words as words, with them as names, and as plain lower-cased words.
 
+Placeholders alone prove nothing, since any table of numbers has them.  So a template window needs three plain words,
+and an item is judged by its places with such windows.  An item without any is looked for by its real values.
+
 Items of fewer than eight words are looked for as a whole, in any letter case, with nothing replaced.
 """
 
@@ -26,6 +29,7 @@ from tarn.llm.byte_text import buffer, mixed, slices, span_hashes, words
 from tarn.sources.tables import read_table
 
 WINDOW = 8
+PLAIN_WORDS = 3  # the fewest words of a template window that are not replaced
 #: Units of measure and currency that count as placeholders.
 UNITS = (
     "mm cm m km in inch inches ft foot feet yard yards mile miles mg g kg oz lb lbs pound pounds ton tons tonnes ml l "
@@ -114,7 +118,7 @@ def _windows(word: np.ndarray, sizes: list[int]) -> Iterator[tuple[int, np.ndarr
 
 
 def template_windows(rows: DataFrame, key: str, wanted: Broadcast | None = None) -> DataFrame:
-    """``key, window, place, slots, reading, words`` for every template window of ``rows``' texts.
+    """``key, text_hash, window, place, slots, reading, words`` for every template window of ``rows``' texts.
 
     ``slots`` has the hashes of the replaced values, ``words`` the window's length.  Words of punctuation alone are
     left out.  A text of fewer than eight other words has one window instead, with all its words as they are.
@@ -126,15 +130,15 @@ def template_windows(rows: DataFrame, key: str, wanted: Broadcast | None = None)
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first = 0
-            for part in slices(batch.column(1)):
-                keys = batch.column(0).slice(first, len(part))
+            for part in slices(batch.column(2)):
+                keys = [batch.column(k).slice(first, len(part)) for k in (0, 1)]
                 first += len(part)
                 readings, value, text, real = template(part)
 
                 def made(found: np.ndarray, windows: np.ndarray, reading: int, size: int, text: np.ndarray, replaced: np.ndarray) -> pa.RecordBatch:
                     at = np.flatnonzero(found)
                     begin = np.searchsorted(text, text[at])
-                    columns = [keys.take(pa.array(text[at])), pa.array(windows[at].view(np.int64)), pa.array(at - begin)]
+                    columns = [*(x.take(pa.array(text[at])) for x in keys), pa.array(windows[at].view(np.int64)), pa.array(at - begin)]
                     slots = [value[k : k + size][replaced[k : k + size]].view(np.int64) for k in at.tolist()]
                     columns.append(pa.array(slots, pa.list_(pa.int64())))
                     columns += [pa.array(np.full(len(at), x, np.int32)) for x in (reading, size)]
@@ -153,10 +157,17 @@ def template_windows(rows: DataFrame, key: str, wanted: Broadcast | None = None)
                     yield made(found, windows, _WHOLE, size, text, np.zeros(len(text), bool))
                 text, value = text[real], value[real]
                 earlier: list[np.ndarray] = []
+                worded = np.zeros(max(len(text) - WINDOW + 1, 0), bool)
                 for reading, (word, replaced) in enumerate(readings):
                     replaced = replaced[real]
                     for size, windows in _windows(word[real], [WINDOW]):
                         found = text[: len(windows)] == text[size - 1 :]
+                        if reading < 2:
+                            sums = np.append(0, np.cumsum(replaced))
+                            found &= sums[size:] - sums[:-size] <= size - PLAIN_WORDS
+                            worded |= found
+                        elif not wanted:
+                            found &= worded | ~np.isin(text[: len(windows)], text[: len(windows)][worded])
                         if wanted:
                             found &= possible(windows)
                             for other in earlier:
@@ -164,9 +175,9 @@ def template_windows(rows: DataFrame, key: str, wanted: Broadcast | None = None)
                             earlier.append(windows)
                         yield made(found, windows, reading, size, text, replaced)
 
-    names = ["key", "window", "place", "slots", "reading", "words"]
-    schema = "key long, window long, place long, slots array<long>, reading int, words int"
-    return rows.select(F.col(key).cast("long"), "text").mapInArrow(cut, schema).withColumnRenamed("key", key)
+    names = ["key", "text_hash", "window", "place", "slots", "reading", "words"]
+    schema = "key long, text_hash long, window long, place long, slots array<long>, reading int, words int"
+    return rows.select(F.col(key).cast("long"), F.xxhash64("text"), "text").mapInArrow(cut, schema).withColumnRenamed("key", key)
 
 
 def window_filter(windows: DataFrame) -> np.ndarray:
@@ -181,30 +192,45 @@ def window_filter(windows: DataFrame) -> np.ndarray:
 
 
 def benchmark_leaks(docs: DataFrame, items: DataFrame, coverage: float = 0.5) -> DataFrame:
-    """``doc_id, item_id, coverage, exact`` for documents with at least ``coverage`` of an item's template windows.
+    """``doc_id, item_id, coverage, exact`` for documents with at least ``coverage`` of an item's windows.
 
     Windows count where they line up as one passage whose replaced values are consistent in one reading of the item;
-    ``exact`` tells that no value was changed.  Items of fewer than eight words must occur as a whole.  Null texts match nothing.
+    ``exact`` tells that no value was changed.  Items of fewer than eight words must occur as a whole.  Null texts match
+    nothing.  Rows that share an id, or have none, are judged by their own texts; those with equal texts give one result.
     """
+    return _leaking_texts(docs, items, coverage).drop("text_hash")
+
+
+def without_leaks(docs: DataFrame, items: DataFrame, coverage: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose texts have no benchmark item."""
+    leaked = _leaking_texts(docs, items, coverage).select("doc_id", "text_hash").distinct()
+    same = docs["doc_id"].eqNullSafe(leaked["doc_id"]) & (F.xxhash64(docs["text"]) == leaked["text_hash"])
+    return docs.join(leaked, same, "left_anti")
+
+
+def _leaking_texts(docs: DataFrame, items: DataFrame, coverage: float) -> DataFrame:
+    """The leaks with the xxHash64 of the document's text."""
     spark = docs.sparkSession
-    asked = template_windows(items, "item_id")
-    sizes = asked.groupBy("item_id").agg(F.count_distinct("place").alias("size"))
+    item, doc = ["item_id", "item_hash"], ["doc_id", "text_hash"]
+    asked = template_windows(items, "item_id").withColumnRenamed("text_hash", "item_hash")
+    sizes = asked.groupBy("item_hash").agg(F.count_distinct("place").alias("size"))
     lengths = sorted(r["words"] for r in asked.where(F.col("reading") == _WHOLE).select("words").distinct().collect())
     wanted = spark.sparkContext.broadcast((window_filter(asked), lengths))
-    asked = asked.select("item_id", "window", "reading", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
+    asked = asked.select(*item, "window", "reading", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
     met = template_windows(docs, "doc_id", wanted).drop("reading", "words").join(asked, "window")
     pairs = F.zip_with("item_slots", "slots", lambda asked, said: F.struct(asked.alias("asked"), said.alias("said")))
-    passages = met.groupBy("doc_id", "item_id", "reading", (F.col("place") - F.col("item_place")).alias("shift")).agg(
+    passages = met.groupBy(*doc, *item, "reading", (F.col("place") - F.col("item_place")).alias("shift")).agg(
         F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("values")
     )
     asked_values = F.array_distinct(F.transform("values", lambda v: v["asked"]))
     same = F.forall("values", lambda v: v["asked"] == v["said"])
     consistent = passages.where(F.size(asked_values) == F.size("values"))
-    places = consistent.select("doc_id", "item_id", F.explode("places").alias("place"), same.alias("same"))
-    places = places.groupBy("doc_id", "item_id", "place").agg(F.some("same").alias("same"))
-    found = places.groupBy("doc_id", "item_id").agg(F.count("*").alias("n"), F.every("same").alias("exact"))
+    places = consistent.select(*doc, *item, F.explode("places").alias("place"), same.alias("same"))
+    places = places.groupBy(*doc, *item, "place").agg(F.some("same").alias("same"))
+    found = places.groupBy(*doc, *item).agg(F.count("*").alias("n"), F.every("same").alias("exact"))
     share = (F.col("n") / F.col("size")).alias("coverage")
-    return found.join(sizes, "item_id").select("doc_id", "item_id", share, "exact").where(F.col("coverage") >= coverage)
+    leaks = found.join(sizes, "item_hash").select("doc_id", "item_id", share, "exact", "text_hash")
+    return leaks.where(F.col("coverage") >= coverage)
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:
