@@ -13,7 +13,7 @@ from tarn.llm.complement_packing import pack
 from tarn.llm.passage_attention import GOOD, fit_quality_model, quality_score
 from tarn.llm.random_secrets import discovery_limits, redact, secret_spans
 from tarn.llm.simhash_links import keep_representatives
-from tarn.llm.template_leaks import benchmark_leaks
+from tarn.llm.template_leaks import without_leaks
 from tarn.llm.token_ids import vocabulary
 from tarn.session import run_path
 from tarn.sources.tables import read_table
@@ -32,8 +32,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    leaked = benchmark_leaks(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["doc_id"]), "left_anti")
+    return without_leaks(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
