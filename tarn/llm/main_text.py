@@ -37,12 +37,14 @@ _INLINE = frozenset(
 _CONTAINERS = frozenset("article aside body div footer form header main menu nav section table ul ol dl dialog".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-_FURNITURE_NAMES = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer"
-    r"|login|masthead|menu|modal|nav\w*|newsletter|notice|pager|popup|promo\w*|related|replies|search|share|sharing"
-    r"|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])",
-    re.I,
+_NAMED = (
+    "ads?|advert\\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|login|masthead|menu"
+    "|modal|nav(?:bar|igation|links?|menu)?|newsletter|notice|pager|popup|promo\\w*|related|replies|search|share|sharing|sidebar"
+    "|social|sponsor\\w*|subscribe|toolbar|widget"
 )
+_FURNITURE_NAMES = re.compile(rf"(?<![a-z])(?:{_NAMED})(?![a-z])", re.I)
+#: Names that leave no doubt inside an article, where "related-work" may be a chapter and "related-posts" a list of links.
+_CERTAIN_NAMES = re.compile(rf"(?<![\w-])(?:{_NAMED})(?![\w-])|(?<![a-z])(?:ads?|comments?|disqus|replies)(?![a-z])", re.I)
 #: Names that tell what a layout has or lacks, not what the element is.
 _MODIFIERS = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_][\w-]*", re.I)
 #: Parts whose articles are comments or teasers.
@@ -85,7 +87,8 @@ def _mark_forms(blocks: list[Block], forms: list[tuple[int, int, bool]]) -> None
 def text_blocks(page: str) -> list[Block]:
     """The page's blocks in order; character references are decoded and white space is one space.
 
-    An article is main text whatever surrounds it, except in comments and asides.
+    An article is main text whatever surrounds it, except in comments and asides.  Parts of an article whose names only
+    resemble those of page furniture get neither mark, so the tree judges them by word counts and link density.
     """
     blocks: list[Block] = []
     texts: list[str] = []
@@ -134,6 +137,8 @@ def text_blocks(page: str) -> list[Block]:
                 article, furniture = not aside, aside
             elif tag == "form" and not named:
                 article, form = False, -1 if any(p.form >= 0 for p in stack) else len(blocks)  # forms do not nest
+            elif named and article and tag not in _FURNITURE and not _CERTAIN_NAMES.search(names):
+                article = False  # word counts and links decide
             elif named or (tag in _FURNITURE and not (tag == "header" and article)):
                 article, furniture = False, True
                 aside = aside or tag == "aside" or bool(_ASIDE_NAMES.search(names))
