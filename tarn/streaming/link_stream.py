@@ -78,5 +78,8 @@ def link_edges_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     source, name = data_dir.rstrip("/"), "dump_lines.parquet"
     if is_folder(spark, f"{source}/{name}"):
         source, name = f"{source}/{name}", None
-    start_edge_stream(spark, source, folder + "/edges", folder + "/checkpoint", pattern=name).awaitTermination()
+    # Many files a batch: they are parsed in parallel, and the state store is loaded and saved once for all of them.
+    start_edge_stream(
+        spark, source, folder + "/edges", folder + "/checkpoint", files_per_batch=1000, pattern=name
+    ).awaitTermination()
     return spark.read.schema("src string, dst string").parquet(folder + "/edges")

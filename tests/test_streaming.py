@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import glob
+
 from tarn.operators import graph as g
+from tarn.session import shared_path
 from tarn.streaming.link_stream import link_edges_stream, start_edge_stream
 from tests.compare import data_dir
 
@@ -57,3 +60,15 @@ def test_whole_table_is_streamed_however_it_is_stored(spark, tmp_path):
     check(lines)
     parts[1].write.mode("overwrite").parquet(path)
     check(spark.read.parquet(path))
+
+
+def test_files_of_a_dump_are_streamed_together(spark, tmp_path):
+    page = '<html><div id="bodyContent"><a href="./hub.html"/></div></html>'
+    rows = [(i, "f", f"p{i}:{page}") for i in range(12)]
+    lines = spark.createDataFrame(rows, "line_id bigint, file string, line string")
+    lines.repartition(6).write.parquet(str(tmp_path / "dump_lines.parquet"))
+    commits = shared_path(spark, "runs", "link_edges_stream", "*", "checkpoint", "commits", "[0-9]*")
+    before = set(glob.glob(commits))
+    edges = link_edges_stream(spark, str(tmp_path))
+    assert sorted(map(tuple, edges.collect())) == sorted((f"p{i}", "hub") for i in range(12))
+    assert len(set(glob.glob(commits)) - before) == 1
