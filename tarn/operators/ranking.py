@@ -178,6 +178,16 @@ def shared_mass(formula: str, prev: RankRound) -> float:
     return 1.0 - prev.into_linked
 
 
+def inflow_by_target(edges: DataFrame, shares: DataFrame) -> DataFrame:
+    """(vid, inflow): what each target receives when every source sends its share along every out-link.
+
+    A merge join meets the sorted, cached edges where they lie; a broadcast would send the rank vector through the
+    Spark driver in every round.
+    """
+    met = edges.join(shares.hint("merge"), "src")
+    return met.groupBy(F.col("dst").alias("vid")).agg(F.sum("share").alias("inflow"))
+
+
 def run_pagerank(
     graph: LinkGraph | RankGraph,
     formula: str = "A",
@@ -233,15 +243,15 @@ def run_pagerank(
         prev = rounds[-1]
         m = shared_mass(formula, prev)
         shares = current.filter(F.col("share").isNotNull()).select(F.col("vid").alias("src"), "share")
-        inflow = rg.edges.join(shares, "src").groupBy(F.col("dst").alias("vid")).agg(F.sum("share").alias("inflow"))
-        joined = v.join(inflow, "vid", "left")
+        joined = v.join(inflow_by_target(rg.edges, shares).hint("merge"), "vid", "left")
         received = F.coalesce(F.col("inflow"), F.lit(0.0))
         own = F.when(F.col("dangling"), F.lit(0.0)).otherwise(received) if formula == "B" else received
         rank = F.lit((1.0 - damping) / n) + F.lit(damping) * (own + F.lit(m / n))
         share = F.when(~F.col("dangling"), rank / F.col("out_degree"))
         cols = ["vid", rank.alias("rank"), share.alias("share"), "dangling", "f"]
         if tolerance is not None:
-            joined = joined.join(current.select("vid", F.col("rank").alias("before")), "vid", "left")
+            before = current.select("vid", F.col("rank").alias("before"))
+            joined = joined.join(before.hint("merge"), "vid", "left")
             cols.append(F.abs(rank - F.coalesce(F.col("before"), F.lit(0.0))).alias("change"))
         path = f"{rounds_folder}/round-{t:04d}"
         joined.select(*cols).write.mode("overwrite").parquet(path)
@@ -322,7 +332,7 @@ def rank_inflow(rg: RankGraph) -> DataFrame:
     shares = v.filter(~F.col("dangling")).select(
         F.col("vid").alias("src"), (F.lit(1.0 / max(n, 1)) / F.col("out_degree")).alias("share")
     )
-    inflow = rg.edges.join(shares, "src").groupBy(F.col("dst").alias("vid")).agg(F.sum("share").alias("inflow"))
+    inflow = inflow_by_target(rg.edges, shares)
     return v.join(inflow, "vid", "left").select("vertex", F.coalesce("inflow", F.lit(0.0)).alias("inflow"))
 
 

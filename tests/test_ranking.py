@@ -229,3 +229,11 @@ def test_chunks_of_a_hub_join_to_its_in_links(spark):
     sizes = {(r["vertex"], r["chunk"]): len(r["sources"]) for r in chunks.collect()}
     assert len(sizes) == 11 and max(sizes.values()) < 100 and sizes["q", 0] == 2
     assert sorted(map(tuple, g.joined_chunks(chunks).collect())) == sorted(map(tuple, g.in_links(edges).collect()))
+
+
+def test_rank_vector_is_not_broadcast(spark):
+    edges = spark.createDataFrame([(1, 2), (1, 3), (2, 3)], "src bigint, dst bigint")
+    shares = spark.createDataFrame([(1, 0.25), (2, 0.5)], "src bigint, share double")
+    inflow = rk.inflow_by_target(edges, shares)
+    assert sorted(map(tuple, inflow.collect())) == [(2, 0.25), (3, 0.75)]
+    assert "Broadcast" not in inflow._jdf.queryExecution().executedPlan().toString()
