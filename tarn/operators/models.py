@@ -11,20 +11,24 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import PCA, OneHotEncoder, StringIndexer, VectorAssembler, VectorIndexer
+from pyspark.ml.feature import PCA, OneHotEncoder, StringIndexer, VectorAssembler, VectorIndexer, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarn.operators.observations import FIELDS
+
 SEED = 20240
 
 
-def to_vectors(df: DataFrame, values_col: str = "values", out: str = "features") -> DataFrame:
-    """Turn a 1,657-double array column into a (compressed, usually sparse) ML vector."""
+def to_vectors(df: DataFrame, values_col: str = "values", out: str = "features", size: int = FIELDS) -> DataFrame:
+    """Turn an array column of ``size`` doubles into a (compressed, usually sparse) ML vector."""
     dense = df.withColumn("_dense", array_to_vector(F.col(values_col))).drop(values_col)
-    return VectorAssembler(inputCols=["_dense"], outputCol=out).transform(dense).drop("_dense")
+    # The hint spares the assembler a look at the first row, for which Spark would shuffle all records once more.
+    sized = VectorSizeHint(inputCol="_dense", size=size, handleInvalid="optimistic").transform(dense)
+    return VectorAssembler(inputCols=["_dense"], outputCol=out).transform(sized).drop("_dense")
 
 
 def vector_long_form(df: DataFrame, keep: list[str], features: str = "features") -> DataFrame:

@@ -73,21 +73,24 @@ def observation_rows(lines: DataFrame, positions: list[int] | None = None, width
     """(line_id, id, fields) per record: headers dropped, wrong widths rejected, one line per id.
 
     When several lines share an id the one with the smallest line_id wins;
-    ``min_by`` aggregates partially on the map side.  With ``positions`` the
-    ``fields`` column is a map that holds those fields only, so the shuffle does
-    not carry the other ones; ``field`` reads either form.
+    ``min_by`` aggregates partially on the map side.  Whole records are sorted
+    and shuffled as their text, which is several times smaller than an array of
+    its fields, and split afterwards.  With ``positions`` the ``fields`` column
+    is a map that holds those fields only, so the shuffle does not carry the
+    other ones; ``field`` reads either form.
     """
-    split = split_fields(lines)
-    good = split.filter(~_is_header(F.col("fields")) & (F.size("fields") == width))
-    kept = F.col("fields")
+    fields = F.split("line", ",", -1)
+    good = lines.filter(~_is_header(fields) & (F.size(fields) == width))
+    kept = F.col("line")
     if positions is not None:
-        kept = F.create_map(*[c for p in positions for c in (F.lit(p - 1), F.get("fields", p - 1))])
-    return (
-        good.select("line_id", F.get(F.col("fields"), 0).alias("id"), kept.alias("fields"))
+        kept = F.create_map(*[c for p in positions for c in (F.lit(p - 1), F.get(fields, p - 1))])
+    first = (
+        good.select("line_id", F.get(fields, 0).alias("id"), kept.alias("kept"))
         .groupBy("id")
-        .agg(F.min("line_id").alias("line_id"), F.min_by("fields", "line_id").alias("fields"))
-        .select("line_id", "id", "fields")
+        .agg(F.min("line_id").alias("line_id"), F.min_by("kept", "line_id").alias("kept"))
     )
+    found = F.col("kept") if positions is not None else F.split("kept", ",", -1)
+    return first.select("line_id", "id", found.alias("fields"))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

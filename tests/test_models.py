@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tarn.operators import evaluation as ev
+from tarn.operators import models as md
+from tarn.operators import observations as ob
 from tarn.operators import selection as sel
 from tarn.plans import observation_models as om
 from tests.compare import data_dir
@@ -146,3 +148,24 @@ def test_cross_validation_beats_the_majority_at_scale(spark):
     majority = max(share, 1 - share)
     assert examples >= 1000
     assert sum(r["accuracy"] for r in rows) / len(rows) >= majority - 0.02
+
+
+def test_encoding_runs_no_job_of_its_own(spark):
+    """A look at the first record would parse and shuffle all of them once more."""
+    values = spark.range(3).selectExpr("id", f"array_repeat(double(id), {ob.FIELDS}) AS values")
+    sc = spark.sparkContext
+    sc.setJobGroup("encode-only", "")
+    try:
+        vectors = md.to_vectors(values)
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    assert not sc.statusTracker().getJobIdsForGroup("encode-only")
+    assert [r["features"].size for r in vectors.collect()] == [ob.FIELDS] * 3
+
+
+def test_records_are_shuffled_as_text(spark):
+    lines = spark.createDataFrame([(2, "a,1,2"), (1, "a,3,"), (3, "b,,"), (4, "b,1")], "line_id bigint, line string")
+    records = ob.observation_rows(lines, width=3)
+    assert sorted(map(tuple, records.collect())) == [(1, "a", ["a", "3", ""]), (3, "b", ["b", "", ""])]
+    shuffled = records._jdf.queryExecution().optimizedPlan().children().head().children().head().schema().simpleString()
+    assert "array" not in shuffled
