@@ -85,11 +85,11 @@ def observation_rows(lines: DataFrame, positions: list[int] | None = None, width
     if positions is not None:
         kept = F.create_map(*[c for p in positions for c in (F.lit(p - 1), F.get(fields, p - 1))])
     first = (
-        good.select("line_id", F.get(fields, 0).alias("id"), kept.alias("kept"))
+        good.select("line_id", F.get(fields, 0).alias("id"), kept.alias("fields"))
         .groupBy("id")
-        .agg(F.min("line_id").alias("line_id"), F.min_by("kept", "line_id").alias("kept"))
+        .agg(F.min("line_id").alias("line_id"), F.min_by("fields", "line_id").alias("fields"))
     )
-    found = F.col("kept") if positions is not None else F.split("kept", ",", -1)
+    found = F.col("fields") if positions is not None else F.split("fields", ",", -1)
     return first.select("line_id", "id", found.alias("fields"))
 
 
