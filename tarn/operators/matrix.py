@@ -9,12 +9,25 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarn.functions.numbers import decimal_number, whole_number
+from tarn.functions.numbers import DECIMAL_PATTERN, WHOLE_PATTERN
 
-_EDGE_BLANKS = r"^[ \t]+|[ \t]+\z"
+_BLANKS = r"[ \t]*"
+# One match of the whole line: two whole numbers and a decimal number, each between optional blanks.
+_CELL_PATTERN = "^" + ",".join(
+    _BLANKS + p.removeprefix("^").removesuffix(r"\z") + _BLANKS for p in (WHOLE_PATTERN, WHOLE_PATTERN, DECIMAL_PATTERN)
+) + r"\z"
+
+
+def _numbers(line_col: str) -> tuple[Column, Column, Column, Column]:
+    """Row, column and value of a cell's text, right where the last of the four, its validity, is true."""
+    line = F.col(line_col)
+    # The casts skip blanks around a number, so fields need no trimming of their own.
+    i, j, v = (F.split_part(line, F.lit(","), F.lit(k)).try_cast("double") for k in (1, 2, 3))
+    within = (i < F.lit(2.0**53)) & (j < F.lit(2.0**53)) & (F.abs(v) < F.lit(float("inf")))
+    return i.cast("bigint"), j.cast("bigint"), v, F.coalesce(line.rlike(_CELL_PATTERN) & within, F.lit(False))
 
 
 def parse_cells(cells: DataFrame, line_col: str = "line") -> DataFrame:
@@ -22,31 +35,18 @@ def parse_cells(cells: DataFrame, line_col: str = "line") -> DataFrame:
 
     A line is valid when it has exactly three comma-separated fields (each
     trimmed of spaces and tabs), whole non-negative indices below 2^53
-    (``12`` or ``12.0``) and a finite decimal value.
+    (``12`` or ``12.0``) and a finite decimal value.  Other lines have null
+    ``i``, ``j`` and ``v``.
     """
-    parts = F.split(F.col(line_col), ",", -1)
-
-    def field(k: int):
-        return F.regexp_replace(F.get(parts, k), _EDGE_BLANKS, "")
-
-    i = whole_number(field(0))
-    j = whole_number(field(1))
-    v = decimal_number(field(2))
-    finite = v.isNotNull() & (F.abs(v) < F.lit(float("inf")))
-    ok = (F.size(parts) == 3) & i.isNotNull() & j.isNotNull() & finite
-    return cells.select(
-        "line_id",
-        "matrix",
-        i.alias("i"),
-        j.alias("j"),
-        v.alias("v"),
-        F.coalesce(ok, F.lit(False)).alias("ok"),
-    )
+    *numbers, ok = _numbers(line_col)
+    typed = [F.when(ok, x).alias(name) for name, x in zip("ijv", numbers)]
+    return cells.select("line_id", "matrix", *typed, ok.alias("ok"))
 
 
-def matrix_cells(cells: DataFrame) -> DataFrame:
+def matrix_cells(cells: DataFrame, line_col: str = "line") -> DataFrame:
     """Valid cells only: (line_id, matrix, i, j, v); repeated lines give repeated rows."""
-    return parse_cells(cells).filter("ok").drop("ok")
+    *numbers, ok = _numbers(line_col)
+    return cells.where(ok).select("line_id", "matrix", *[x.alias(name) for name, x in zip("ijv", numbers)])
 
 
 def rejected_lines(cells: DataFrame) -> DataFrame:

@@ -83,11 +83,13 @@ def matrix_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matrix_vector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A times the vector of b's row sums."""
+    """A times the vector of b's row sums.
+
+    Repeated cells add up in the sums of either side, so they are not summed in a shuffle of their own.
+    """
     cells = mx.matrix_cells(_raw(spark, data_dir))
-    a, b = mx.operand(cells, "a"), mx.operand(cells, "b")
-    x = b.groupBy(F.col("i").alias("j")).agg(F.sum("v").alias("v"))
-    return mx.matrix_vector(a, x)
+    x = cells.where(F.col("matrix") == "b").groupBy(F.col("i").alias("j")).agg(F.sum("v").alias("v"))
+    return mx.matrix_vector(cells.where(F.col("matrix") == "a"), x)
 
 
 # Checking SQL (DuckDB dialect) over the raw ``matrix_cells`` table, used by

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tarn.plans import link_ranking as lr
@@ -40,3 +42,8 @@ def test_page_scan_is_the_only_python_stage(spark):
 def test_column_pruning_reaches_scan(spark):
     text = plan_text(uc.one_salary_keys(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<year_id:string,team_id:string,player_id:string,salary:string>" in text
+
+
+def test_matrix_vector_shuffles_cells_for_the_join_and_the_sums_only(spark):
+    text = plan_text(sp.matrix_vector(spark, data_dir("sf0.001")))
+    assert not re.search(r"hashpartitioning\(i#\d+L, j#", text)
