@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from tarn.operators.observations import FIELDS
 
 SEED = 20240
+# Spark ML keeps about 20 KB for each example while it trains trees.
+TASK_EXAMPLES = 8192
 
 
 def to_vectors(df: DataFrame, values_col: str = "values", out: str = "features", size: int = FIELDS) -> DataFrame:
@@ -31,6 +33,15 @@ def to_vectors(df: DataFrame, values_col: str = "values", out: str = "features",
     return VectorAssembler(inputCols=["_dense"], outputCol=out).transform(sized).drop("_dense")
 
 
+def spread_examples(examples: DataFrame) -> DataFrame:
+    """Stored examples in so many partitions that no training task holds much over ``TASK_EXAMPLES``.
+
+    Sparse examples are small on disk, so Spark would read very many of them in one task.
+    """
+    parts = -(-examples.count() // TASK_EXAMPLES)
+    return examples.repartition(parts) if parts > examples.rdd.getNumPartitions() else examples
+
+
 def vector_long_form(df: DataFrame, keep: list[str], features: str = "features") -> DataFrame:
     """(keep..., slot, value) per non-zero slot of a vector column; (-1, 0) for an all-zero vector."""
     from tarn.operators.observations import nonzero_slots

@@ -30,7 +30,7 @@ def train_scorer(lines: DataFrame, folder: str) -> str:
     records = spark.read.parquet(folder + "/records")
     encoder = fit_encoder(records)
     encoder.transform(ob.labelled_records(records)).select("label", "features").write.parquet(folder + "/examples")
-    model = md.gbt(30, 2, 0.1, 32).fit(spark.read.parquet(folder + "/examples"))
+    model = md.gbt(30, 2, 0.1, 32).fit(md.spread_examples(spark.read.parquet(folder + "/examples")))
     md.save_model(PipelineModel(stages=[encoder, model]), folder + "/scorer")
     return folder + "/scorer"
 

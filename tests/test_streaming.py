@@ -4,9 +4,15 @@ from __future__ import annotations
 
 import glob
 
+import pytest
+from pyspark.sql import functions as F
+
 from tarn.operators import graph as g
+from tarn.operators import models as md
+from tarn.operators import observations as ob
 from tarn.session import shared_path
 from tarn.streaming.link_stream import link_edges_stream, start_edge_stream
+from tarn.streaming.score_stream import train_scorer
 from tests.compare import data_dir
 
 
@@ -72,3 +78,24 @@ def test_files_of_a_dump_are_streamed_together(spark, tmp_path):
     edges = link_edges_stream(spark, str(tmp_path))
     assert sorted(map(tuple, edges.collect())) == sorted((f"p{i}", "hub") for i in range(12))
     assert len(set(glob.glob(commits)) - before) == 1
+
+
+def test_scorer_trains_on_a_bounded_number_of_examples_in_a_task(spark, tmp_path, monkeypatch):
+    sizes = []
+
+    class Trained(Exception):
+        pass
+
+    class Trainer:
+        def fit(self, examples):
+            sizes.extend(r["count"] for r in examples.groupBy(F.spark_partition_id()).count().collect())
+            raise Trained
+
+    monkeypatch.setattr(md, "TASK_EXAMPLES", 4, raising=False)
+    monkeypatch.setattr(md, "gbt", lambda *_: Trainer())
+    fields = F.array_repeat(F.lit("1"), ob.FIELDS - 1)
+    lines = spark.range(100).select(F.col("id").alias("line_id"), F.concat_ws(",", "id", fields).alias("line"))
+    with pytest.raises(Trained):
+        train_scorer(lines, str(tmp_path))
+    assert sum(sizes) == 100
+    assert max(sizes) <= 8
