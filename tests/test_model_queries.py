@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tarn.operators import models as md
+from tarn.operators import selection as sel
 from tarn.plans import link_ranking as lr
 from tarn.plans import observation_models as om
 from tarn.plans import unit_cost as uc
@@ -76,6 +77,15 @@ def test_grid_search_scores_every_setting(spark, folder):
     assert [r["accuracy"] for r in rows if (r["trees"], r["depth"]) == (3, 4)] == [pytest.approx(accuracy)]
 
 
+def test_forests_of_all_depths_are_grown_together(spark):
+    """The shallower forests score as if each had been trained by itself."""
+    train, test = (part.cache() for part in om.prepared_splits(spark, data_dir("sf0.1"), "depths_test"))
+    settings = [{"trees": t, "depth": d, "bins": 20} for t in (1, 4) for d in (3, 5, 6)]
+    alone = sel.score_settings(train, test, settings, md.forest)
+    rows = om.grid_search(spark, data_dir("sf0.1"), 1, {"trees": [1, 4], "depth": [3, 5, 6], "bins": [20]}).collect()
+    assert {(r["trees"], r["depth"]): r["accuracy"] for r in rows} == {(s["trees"], s["depth"]): a for s, a, _ in alone}
+
+
 def test_run_report_has_scores_trials_cheapest_unit_and_times(spark, folder):
     rows = om.run_report(spark, folder).collect()
     values = {name: [r["value"] for r in rows if r["metric"] == name] for name in {r["metric"] for r in rows}}
