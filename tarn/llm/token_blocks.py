@@ -41,9 +41,10 @@ class _Mixer:
         self.gain = min(24, ((1 << _TOTAL_BITS) - size) // max(1, ids))
         self.counts = np.ones(size, np.int64)
         self.below = np.zeros(size + 1, np.int64)
-        self.guess = [np.zeros(size, np.int64), np.zeros(1 << 18, np.int64)]
-        self.trust = [np.zeros(size, np.int64), np.zeros(1 << 18, np.int64)]
+        self.guess = [np.zeros(size, np.int32), np.zeros(1 << 18, np.int32)]
+        self.trust = [np.zeros(size, np.int8), np.zeros(1 << 18, np.int8)]
         self.came_true = np.ones((128, 3), np.int64)
+        self.edges = np.tile(np.array([0, 0, 0, _SHARES]), 128)  # for each record: the two guesses, then all other ids
         self.last, self.before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
         self._sum()
 
@@ -51,31 +52,33 @@ class _Mixer:
         np.cumsum(self.counts, out=self.below[1:])
         self.total = int(self.below[-1])
 
-    def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The guesses of order two and one, and where their shares of the coding interval end."""
+    def predict(self) -> tuple[np.ndarray, np.ndarray]:
+        """The guesses of order two and one; ``edges`` has the ends of their shares of the coding interval."""
         self.slots = [self.last, (self.last * 0x9E3779B1 + self.before * 0x85EBCA6B) >> 7 & 0x3FFFF]
-        one, two = self.guess[0][self.slots[0]], self.guess[1][self.slots[1]]
-        self.record = self.trust[1][self.slots[1]] * 8 + self.trust[0][self.slots[0]] + 64 * (one == two)
-        first, second = 1 + self.came_true[:, :2].T * (_SHARES - 3) // self.came_true.sum(1)
-        return two, one, first[self.record], (first + second)[self.record]
-
-    def interval(self, ids: np.ndarray, outcome: np.ndarray, end2: np.ndarray, end1: np.ndarray) -> tuple:
+        self.guessed = one, two = [x[slot] for x, slot in zip(self.guess, self.slots)]
+        self.sure = [x[slot] for x, slot in zip(self.trust, self.slots)]
+        self.record = (self.sure[1] * 8 + self.sure[0] + (one == two) * np.int8(64)).astype(np.int64)  # at most 127
+        shares = 1 + self.came_true[:, :2] * (_SHARES - 3) // self.came_true.sum(1)[:, None]
+        np.cumsum(shares, axis=1, out=self.edges.reshape(128, 4)[:, 1:3])
+        return two, one
+
+    def interval(self, ids: np.ndarray, outcome: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and width of each id's part of the coding interval."""
-        rest = _SHARES - end1
-        start = np.where(outcome == 1, end2 * self.total, end1 * self.total + self.below[ids] * rest)
-        share = np.where(outcome == 1, (end1 - end2) * self.total, self.counts[ids] * rest)
-        start[outcome == 0] = 0
-        np.copyto(share, end2 * self.total, where=outcome == 0)
+        place, rare = self.record * 4 + outcome, outcome == 2
+        begin = self.edges[place]
+        share = self.edges[place + 1] - begin
+        start = begin * self.total + self.below[ids] * (share * rare)
+        share *= self.total + (self.counts[ids] - self.total) * rare
         return start.view(np.uint64), share.view(np.uint64)
 
     def learn(self, ids: np.ndarray, outcome: np.ndarray) -> None:
         """``outcome``: 0 and 1 where the guess of order two or one was right, else 2."""
         self.came_true += np.bincount(self.record * 3 + outcome, minlength=384).reshape(128, 3)
-        for slot, guess, trust in zip(self.slots, self.guess, self.trust):
-            right, sure = guess[slot] == ids, trust[slot]
-            new = ~right & (sure == 0)
+        for slot, guess, trust, guessed, sure in zip(self.slots, self.guess, self.trust, self.guessed, self.sure):
+            right = guessed == ids
+            new = np.flatnonzero(~right & (sure == 0))
             guess[slot[new]] = ids[new]
-            trust[slot] = np.minimum(np.maximum(sure + 2 * right - 1, 0), 7)
+            trust[slot] = np.minimum(np.maximum(sure + right.view(np.int8) * np.int8(2) - np.int8(1), 0), 7)
         np.add.at(self.counts, ids, self.gain)
         self._sum()
         self.before, self.last = self.last, ids
@@ -83,16 +86,17 @@ class _Mixer:
 
 def _settle(low: np.ndarray, width: np.ndarray) -> Iterator[np.ndarray]:
     """Shift out leading words that can no longer change; yields the lanes concerned before each shift."""
-    lanes = np.arange(len(low))
-    while len(lanes):
-        a, w = low[lanes], width[lanes]
+    lanes, a, w = None, low, width
+    while len(a):
         same = (a ^ (a + w)) < _TOP
-        moving = same | (w < _LEAST)
-        lanes, a, w, same = lanes[moving], a[moving], w[moving], same[moving]
+        moving = np.flatnonzero(same | (w < _LEAST))
+        lanes = moving if lanes is None else lanes[moving]
+        a, w, same = a[moving], w[moving], same[moving]
         if len(lanes):
             w = np.where(same, w, (~a + np.uint64(1)) & (_LEAST - np.uint64(1)))
             yield lanes
-            low[lanes], width[lanes] = a << _W16, w << _W16
+            a, w = a << _W16, w << _W16
+            low[lanes], width[lanes] = a, w
 
 
 def compress(ids: np.ndarray, size: int) -> bytes:
@@ -105,23 +109,24 @@ def compress(ids: np.ndarray, size: int) -> bytes:
     grid = np.ascontiguousarray(grid.reshape(lanes, _STEPS).T)
     mixer = _Mixer(len(ids), lanes, size)
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, (1 << 64) - 1, np.uint64)
-    words, used = np.zeros((lanes, 3 * _STEPS + 4), "<u2"), np.zeros(lanes, np.int64)
+    # Lanes are about equally far on, so their current words lie side by side.
+    words, used = np.zeros((3 * _STEPS + 4, lanes), "<u2"), np.zeros(lanes, np.int64)
     for now in grid:
-        two, one, end2, end1 = mixer.predict()
-        outcome = np.where(now == two, 0, np.where(now == one, 1, 2))
-        start, share = mixer.interval(now, outcome, end2, end1)
+        two, one = mixer.predict()
+        outcome = ((now != two) * (np.int8(1) + (now != one))).astype(np.int64)
+        start, share = mixer.interval(now, outcome)
         unit = width // np.uint64(_SHARES * mixer.total)
         low += unit * start
         width = unit * share
         for moved in _settle(low, width):
-            words[moved, used[moved]] = low[moved] >> _W48
+            words[used[moved], moved] = low[moved] >> _W48
             used[moved] += 1
         mixer.learn(now, outcome)
     last = low + (_LEAST - np.uint64(1)) & ~(_LEAST - np.uint64(1))
     for shift in (48, 32):
-        words[np.arange(lanes), used] = (last >> np.uint64(shift)) & np.uint64(0xFFFF)
+        words[used, np.arange(lanes)] = (last >> np.uint64(shift)) & np.uint64(0xFFFF)
         used += 1
-    data = words[np.arange(words.shape[1]) < used[:, None]]
+    data = words.T[np.arange(len(words)) < used[:, None]]
     return struct.pack("<II", len(ids), size) + used.astype("<u2").tobytes() + data.tobytes()
 
 
@@ -132,28 +137,31 @@ def expand(block: bytes) -> np.ndarray:
     if not n:
         return np.zeros(0, np.int64)
     used = np.frombuffer(block, "<u2", lanes, 8).astype(np.int64)
-    words = np.zeros((lanes, int(used.max()) + 3 * _STEPS), np.uint64)
-    words[np.arange(words.shape[1]) < used[:, None]] = np.frombuffer(block, "<u2", offset=8 + 2 * lanes)
+    words = np.zeros((int(used.max()) + 3 * _STEPS, lanes), "<u2")
+    words.T[np.arange(len(words)) < used[:, None]] = np.frombuffer(block, "<u2", offset=8 + 2 * lanes)
     mixer = _Mixer(n, lanes, size)
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, (1 << 64) - 1, np.uint64)
     code, at = np.zeros(lanes, np.uint64), np.full(lanes, 4, np.int64)
     for k in range(4):
-        code = code << _W16 | words[:, k]
+        code = code << _W16 | words[k]
     grid = np.empty((_STEPS, lanes), np.int64)
     for k in range(_STEPS):
-        two, one, end2, end1 = mixer.predict()
+        two, one = mixer.predict()
+        end2, end1 = (mixer.edges[mixer.record * 4 + k] for k in (1, 2))
         unit = width // np.uint64(_SHARES * mixer.total)
         value = ((code - low) // unit).view(np.int64)
-        outcome = np.where(value < end2 * mixer.total, 0, np.where(value < end1 * mixer.total, 1, 2))
-        now = np.where(outcome == 0, two, one)
+        outcome = (value >= end2 * mixer.total) * np.int64(1) + (value >= end1 * mixer.total)
+        now = one + (two - one) * (outcome == 0).astype(np.int64)
         rare = np.flatnonzero(outcome == 2)
-        below = (value[rare] - end1[rare] * mixer.total) // (_SHARES - end1[rare])
-        now[rare] = np.minimum(np.searchsorted(mixer.below, below, "right") - 1, size - 1)
-        start, share = mixer.interval(now, outcome, end2, end1)
+        end = end1[rare]
+        below = (value[rare] - end * mixer.total) // (_SHARES - end)
+        order = np.argsort(below)  # the search is faster for sorted values
+        now[rare[order]] = np.minimum(np.searchsorted(mixer.below, below[order], "right") - 1, size - 1)
+        start, share = mixer.interval(now, outcome)
         low += unit * start
         width = unit * share
         for moved in _settle(low, width):
-            code[moved] = code[moved] << _W16 | words[moved, at[moved]]
+            code[moved] = code[moved] << _W16 | words[at[moved], moved]
             at[moved] += 1
         mixer.learn(now, outcome)
         grid[k] = now

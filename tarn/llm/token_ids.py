@@ -2,7 +2,8 @@
 
 The library spends microseconds on each word, and most words of a corpus recur.  Texts are therefore cut at
 white space, which this kind of tokenizer never joins across, and each worker keeps the ids of the words it
-has seen in a table of bounded size.
+has seen in a table of bounded size.  New words of letters alone go to the library joined by spaces, since a call
+for each word costs more than its ids.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import SparkSession
 #: split() takes for white space, and a letter whose lower case depends on its place.
 _WHOLE = ("<|", "\x1c", "\x1d", "\x1e", "\x1f", "Σ")
 _TAIL = ".,;:!?\"'()[]{}*%$&#|<>=/+-_"
+_PLAIN = "the quick brown fox jumps over a lazy dog"
 _WORKER: dict[int, WordTokenizer] = {}
 
 
@@ -33,30 +35,66 @@ class WordTokenizer:
 
     def __init__(self, vocabulary_json: str, limit: int = 1_000_000):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import WhitespaceSplit
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(vocabulary_json)
         self.limit = limit
         self.known: dict[str, bytes] = {}
+        self.plain = self.tokenizer
+        normal, cut = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if (not normal or normal.normalize_str(_PLAIN) == _PLAIN) and (
+            cut and [x for x, _ in cut.pre_tokenize_str(_PLAIN)] == _PLAIN.split()
+        ):
+            # Such words reach the model as they are, so the costly steps before it can be left out for them.
+            self.plain = Tokenizer.from_str(vocabulary_json)
+            self.plain.normalizer, self.plain.pre_tokenizer = None, WhitespaceSplit()
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        words = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(words.values(), default=0) + 1, bool)  # whether an id ends a word
+        self.last[[x for word, x in words.items() if suffix and word.endswith(suffix)]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
-    def _learn(self, new: set[str]) -> dict[str, bytes]:
-        """Ids of new words; a word's closing punctuation is a token of its own, so stem and tail are looked up."""
-        parts = {}
-        for word in new:
-            stem = word.rstrip(_TAIL)
-            parts[word] = (stem, word[len(stem) :]) if stem and stem != word and stem[-1].isalnum() else (word, "")
-        wanted = list(set(chain.from_iterable(parts.values())).difference(self.known, ("",)))
-        ids = dict(zip(wanted, self._encode(wanted)))
-        ids[""] = b""
-        found = {w: b"".join(ids[p] if p in ids else self.known[p] for p in both) for w, both in parts.items()}
-        if len(self.known) < self.limit:
-            self.known.update(found)
-            self.known.update(ids)
-        return found
+    def _encode_joined(self, words: list[str], tokenizer: Tokenizer) -> list[bytes]:
+        """Ids of words of letters alone; one by one if the tokenizer cuts any of them or does not mark their ends."""
+        ids = np.array(tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.int64)
+        ends = np.flatnonzero(self.last[ids]) + 1
+        if len(ends) != len(words):
+            return self._encode(words)
+        data, cuts = ids.astype("<u4").tobytes(), [0, *(4 * ends).tolist()]
+        return [data[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+
+    def _learn(self, new: set[str]) -> list[str]:
+        """Add new words to the known ones; returns those to forget after use, as the table is full.
+
+        A word's closing punctuation is a token of its own, so stem and tail are looked up.
+        """
+        parts, plain, letters, others = {}, [], [], []
+
+        def sort(words: set[str]) -> None:
+            for word in words:
+                if word.isalpha():
+                    (plain if word.isascii() else letters).append(word)
+                    continue
+                stem = word.rstrip(_TAIL)
+                if stem and stem != word and stem[-1].isalnum():
+                    parts[word] = stem, word[len(stem) :]
+                else:
+                    others.append(word)
+
+        sort(new)
+        sort(set(chain.from_iterable(parts.values())).difference(self.known, new))
+        full, known = len(self.known) >= self.limit, self.known
+        known.update(zip(others, self._encode(others)))
+        for words, tokenizer in ((plain, self.plain), (letters, self.tokenizer)):
+            if words:
+                known.update(zip(words, self._encode_joined(words, tokenizer)))
+        for word, (stem, tail) in parts.items():
+            known[word] = known[stem] + known[tail]
+        return [*plain, *letters, *others, *parts] if full else []
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -69,10 +107,11 @@ class WordTokenizer:
                 else:
                     split[k] = texts[k].lower().split()
             new = set(chain.from_iterable(split.values())).difference(self.known)
-            found = self._learn(new) if new else {}
-            known = self.known
+            extra = self._learn(new) if new else []
             for k, text in split.items():
-                out[k] = b"".join([known[w] if w in known else found[w] for w in text])
+                out[k] = b"".join(map(self.known.__getitem__, text))
+            for word in extra:
+                del self.known[word]
         return out
 
 
