@@ -11,7 +11,7 @@ The scores of a word-frequency model with add-one smoothing come along as a base
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,6 +35,7 @@ _END = 0xFF
 _SLOT_BITS = 22
 _KEYS_AT_ONCE = 1 << 23
 _GRAMS_AT_ONCE = 1 << 18
+_BYTES_AT_ONCE = 1 << 19  # of text; each takes some hundred bytes of memory while it is looked up
 _GROUPS = 8  # so many groups of branches for each task, weighed one after the other
 _NO_KEYS, _NO_COUNTS = np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
@@ -86,16 +87,19 @@ def corpus_counts(texts: DataFrame, path: str) -> None:
         columns = [pa.array(np.full(len(keys), level, np.int8)), pa.array(keys.view(np.int64)), pa.array(n)]
         return pa.RecordBatch.from_arrays(columns, ["level", "key", "n"])
 
-    def distinct(level: int, keys: np.ndarray) -> pa.RecordBatch:
+    def distinct(level: int, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
         keys.sort()
         new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-        return rows(level, keys[new], np.diff(np.append(new, len(keys))))
+        for start in range(0, len(new), _GRAMS_AT_ONCE):
+            part = new[start : start + _GRAMS_AT_ONCE + 1]
+            times = np.diff(part if len(part) > _GRAMS_AT_ONCE else np.append(part, len(keys)))
+            yield rows(level, keys[part[: len(times)]], times)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = {level: np.empty(_KEYS_AT_ONCE, np.uint64) for level in (DEPTH, _WORDS)}
         filled = dict.fromkeys(held, 0)
         for batch in batches:
-            for part in slices(batch.column(0)):
+            for part in slices(batch.column(0), _BYTES_AT_ONCE):
                 text, offsets = canonical(part)
                 grams, counted = byte_grams(text, offsets)
                 for level, keys in ((DEPTH, grams[counted]), (_WORDS, word_hashes(text, offsets)[0])):
@@ -105,10 +109,10 @@ def corpus_counts(texts: DataFrame, path: str) -> None:
                         held[level][at : at + len(new)] = new
                         filled[level], keys = at + len(new), keys[len(new) :]
                         if filled[level] == _KEYS_AT_ONCE:
-                            yield distinct(level, held[level])
+                            yield from distinct(level, held[level])
                             filled[level] = 0
         for level, keys in held.items():
-            yield distinct(level, keys[: filled[level]])
+            yield from distinct(level, keys[: filled[level]])
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -126,9 +130,10 @@ def corpus_counts(texts: DataFrame, path: str) -> None:
         ends = np.unique(np.append(first[np.searchsorted(first, np.arange(0, len(keys), _GRAMS_AT_ONCE), "right") - 1], len(keys)))
         for start, end in zip(ends[:-1], ends[1:]):  # whole branches only
             part = order[start:end]
-            node, zeros, ones, weighted = weigh_levels(*gram_nodes(keys[part], n[part]), None, DEPTH, BRANCH)[1]
-            columns = [np.full(len(node), _TOP, np.int8), node.view(np.int64), zeros.astype(np.int64), ones.astype(np.int64), weighted]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names)
+            for nodes in gram_nodes(keys[part], n[part]):
+                node, zeros, ones, weighted = weigh_levels(*nodes, None, DEPTH, BRANCH)[1]
+                columns = [np.full(len(node), _TOP, np.int8), node.view(np.int64), zeros.astype(np.int64), ones.astype(np.int64), weighted]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names)
 
     names = ["level", "key", "n", "ones", "weighted"]
     schema = "level byte, key long, n long"
@@ -189,18 +194,17 @@ def _path(grams: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
     return node, (last >> np.uint64(7 - step) & np.uint64(1)).astype(bool)
 
 
-def gram_nodes(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The nodes on the paths of the grams ``keys``, in order, with the zeros and ones decided there."""
+def gram_nodes(keys: np.ndarray, n: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each of a byte's eight decisions, the nodes of the grams ``keys``, in order, with the zeros and ones decided there.
+
+    No decision's estimates depend on another's nodes, so each can be weighed alone.
+    """
     order = np.argsort(keys)
     keys, n = keys[order], n[order].astype(np.float64)
-    levels = [(np.zeros(0, np.uint64), np.zeros(0), np.zeros(0))]
-    for step in range(8 if len(keys) else 0):
+    for step in range(8):
         node, one = _path(keys, step)
-        new = np.flatnonzero(np.append(True, node[1:] != node[:-1]))
-        levels.append((node[new], np.add.reduceat(n * ~one, new), np.add.reduceat(n * one, new)))
-    nodes, zeros, ones = (np.concatenate(x) for x in zip(*levels))
-    order = np.argsort(nodes)
-    return nodes[order], zeros[order], ones[order]
+        new = np.flatnonzero(np.append(True, node[1:] != node[:-1])[: len(keys)])
+        yield node[new], *(np.add.reduceat(x, new) if len(new) else x for x in (n * ~one, n * one))
 
 
 Level = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
@@ -252,10 +256,13 @@ class ContextTree:
             mixed, left = mixed + left * stop * estimate, left * (1 - stop)
         return ContextTree(self.nodes + [x[0] for x in levels], self.ones + chances, mixed, left)
 
-    def log10(self, grams: np.ndarray) -> np.ndarray:
-        """The log10 probability of each gram's last byte after the others; unknown nodes count as their longest known context."""
+    def log10(self, grams: np.ndarray, steps: Iterable[int] = range(8)) -> np.ndarray:
+        """The log10 probability of each gram's last byte after the others, or of only some of its eight decisions.
+
+        Unknown nodes count as their longest known context.
+        """
         out = np.zeros(len(grams))
-        for step in range(8):
+        for step in steps:
             node, one = _path(grams, step)
             chance, rest = np.full(len(grams), 0.5), np.arange(len(grams))
             for depth in range(len(self.nodes) - 1, -1, -1):
@@ -276,10 +283,15 @@ def gram_scores(asked: DataFrame, path: str, parts: int, tree: Broadcast) -> Dat
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, held, size, whole, current = [], [], 0, None, None
 
+        def grown(nodes: tuple[np.ndarray, ...]) -> ContextTree:
+            levels, above = weigh_levels(*nodes, None, DEPTH, BRANCH)
+            return tree.value.grown(levels, above[0])
+
         def scored() -> pa.RecordBatch:
             row, key, n = (np.concatenate(x) for x in zip(*held))
             distinct, back = np.unique(key, return_inverse=True)
-            rows, _, sums = _grouped(row, whole.log10(distinct)[back] * n)
+            logs = sum(part.log10(distinct, [step]) for step, part in enumerate(whole))
+            rows, _, sums = _grouped(row, logs[back] * n)
             return pa.RecordBatch.from_arrays([pa.array(rows), pa.array(sums)], ["row", "score"])
 
         for batch in batches:
@@ -298,10 +310,10 @@ def gram_scores(asked: DataFrame, path: str, parts: int, tree: Broadcast) -> Dat
                 if known == len(part):
                     continue
                 if whole is None:
-                    levels, above = weigh_levels(*gram_nodes(*(np.concatenate(x) for x in zip(*counts))), None, DEPTH, BRANCH)
-                    whole = tree.value.grown(levels, above[0])
-                    del levels, above
+                    grams = [np.concatenate(x) for x in zip(*counts)]
                     counts.clear()
+                    whole = [grown(nodes) for nodes in gram_nodes(*grams)]
+                    del grams
                 held.append((part.column("row").slice(known).to_numpy(), key[known:], n[known:]))
                 size += len(part) - known
                 if size >= _GRAMS_AT_ONCE:
@@ -446,14 +458,14 @@ def code_lengths(docs: DataFrame, model: CorpusModel) -> DataFrame:
         at, frequent = _find(model.words, distinct)
         counts = np.where(frequent, model.word_counts[at] if len(model.words) else 0, 0)
         known = frequent[back]
-        logs = np.bincount(owner, np.log10(counts + 1.0)[back], minlength=len(part))
+        logs = np.bincount(owner, np.log10(counts + 1.0)[back], minlength=len(part)).astype(np.float64)  # whole numbers if there are no words
         n_words, n_known = (np.bincount(x, minlength=len(part)) for x in (owner, owner[known]))
         return [totals(values, offsets), n_words, n_known, logs, _lists(hashes[~known], owner[~known], len(part)), missed]
 
     @F.arrow_udf(_SCORES)
     def measured(texts: pa.Array) -> pa.Array:
         names = ["score", "n_words", "n_known", "log_counts", "rare", "grams"]
-        found = [pa.StructArray.from_arrays([*map(pa.array, x[:4]), *x[4:]], names) for x in map(measure, slices(texts))]
+        found = [pa.StructArray.from_arrays([*map(pa.array, x[:4]), *x[4:]], names) for x in map(measure, slices(texts, _BYTES_AT_ONCE))]
         types = [pa.float64(), pa.int64(), pa.int64(), pa.float64(), _COUNTED, _COUNTED]
         return pa.concat_arrays(found) if found else pa.array([], pa.struct(list(zip(names, types))))
 
