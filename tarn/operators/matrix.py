@@ -21,13 +21,22 @@ _CELL_PATTERN = "^" + ",".join(
 ) + r"\z"
 
 
-def _numbers(line_col: str) -> tuple[Column, Column, Column, Column]:
-    """Row, column and value of a cell's text, right where the last of the four, its validity, is true."""
+def _numbers(cells: DataFrame, line_col: str) -> DataFrame:
+    """Row, column and value of each cell's text as doubles ``i``, ``j`` and ``v``, and whether they are valid (``ok``).
+
+    Each step has a projection of its own, so that a line is split once and each number is read once.
+    """
     line = F.col(line_col)
+    fields = cells.select("line_id", "matrix", F.when(line.rlike(_CELL_PATTERN), F.split(line, ",")).alias("fields"))
     # The casts skip blanks around a number, so fields need no trimming of their own.
-    i, j, v = (F.split_part(line, F.lit(","), F.lit(k)).try_cast("double") for k in (1, 2, 3))
-    within = (i < F.lit(2.0**53)) & (j < F.lit(2.0**53)) & (F.abs(v) < F.lit(float("inf")))
-    return i.cast("bigint"), j.cast("bigint"), v, F.coalesce(line.rlike(_CELL_PATTERN) & within, F.lit(False))
+    numbers = [F.get("fields", F.lit(k)).try_cast("double").alias(name) for k, name in enumerate("ijv")]
+    within = (F.col("i") < F.lit(2.0**53)) & (F.col("j") < F.lit(2.0**53)) & (F.abs("v") < F.lit(float("inf")))
+    return fields.select("line_id", "matrix", *numbers).withColumn("ok", F.coalesce(within, F.lit(False)))
+
+
+def _typed() -> dict[str, Column]:
+    """The numbers of a valid cell in their own types."""
+    return {"i": F.col("i").cast("bigint"), "j": F.col("j").cast("bigint"), "v": F.col("v")}
 
 
 def parse_cells(cells: DataFrame, line_col: str = "line") -> DataFrame:
@@ -38,15 +47,14 @@ def parse_cells(cells: DataFrame, line_col: str = "line") -> DataFrame:
     (``12`` or ``12.0``) and a finite decimal value.  Other lines have null
     ``i``, ``j`` and ``v``.
     """
-    *numbers, ok = _numbers(line_col)
-    typed = [F.when(ok, x).alias(name) for name, x in zip("ijv", numbers)]
-    return cells.select("line_id", "matrix", *typed, ok.alias("ok"))
+    typed = [F.when(F.col("ok"), x).alias(name) for name, x in _typed().items()]
+    return _numbers(cells, line_col).select("line_id", "matrix", *typed, "ok")
 
 
 def matrix_cells(cells: DataFrame, line_col: str = "line") -> DataFrame:
     """Valid cells only: (line_id, matrix, i, j, v); repeated lines give repeated rows."""
-    *numbers, ok = _numbers(line_col)
-    return cells.where(ok).select("line_id", "matrix", *[x.alias(name) for name, x in zip("ijv", numbers)])
+    typed = [x.alias(name) for name, x in _typed().items()]
+    return _numbers(cells, line_col).where("ok").select("line_id", "matrix", *typed)
 
 
 def rejected_lines(cells: DataFrame) -> DataFrame:
@@ -78,7 +86,8 @@ def heavy_indices(left: DataFrame, right: DataFrame, task_terms: int) -> DataFra
 
     A part holds about the square root of ``task_terms`` cells of either side.
     """
-    terms = left.groupBy("m").agg(F.count("*").alias("n")).join(right.groupBy("m").agg(F.count("*").alias("p")), "m")
+    sides = left.select("m", F.lit(1).alias("n"), F.lit(0).alias("p")).union(right.select("m", F.lit(0), F.lit(1)))
+    terms = sides.where("m is not null").groupBy("m").agg(F.sum("n").alias("n"), F.sum("p").alias("p"))
     parts = [F.ceil(F.col(c) / math.sqrt(task_terms)).cast("int") for c in ("n", "p")]
     return terms.where(F.col("n") * F.col("p") > task_terms).select("m", parts[0].alias("rows"), parts[1].alias("columns"))
 

@@ -33,11 +33,17 @@ def product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_operands(spark: SparkSession, raw: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, dict]:
-    """Parse the text once and store both operands, repeats summed; also the number of rejected lines by matrix."""
-    mx.parse_cells(raw).write.mode("overwrite").parquet(folder + "/parsed")
-    parsed = spark.read.parquet(folder + "/parsed")
-    a, b = (stored_cells(mx.operand(parsed.filter("ok"), name), f"{folder}/{name}") for name in ("a", "b"))
-    rejected = {r["matrix"]: r["n"] for r in parsed.filter(~F.col("ok")).groupBy("matrix").agg(F.count("*").alias("n")).collect()}
+    """Parse each line once and store both operands, repeats summed; also the number of rejected lines by matrix.
+
+    Rejected lines have no indices.  Each counts as one, so that the sums of an operand also hold their number.
+    """
+    parsed = mx.parse_cells(raw).withColumn("v", F.coalesce("v", F.lit(1.0)))
+    sums = {name: stored_cells(mx.operand(parsed, name), f"{folder}/{name}") for name in ("a", "b")}
+    a, b = (cells.filter("i is not null") for cells in sums.values())
+    others = mx.rejected_lines(raw.filter("matrix is null or matrix not in ('a', 'b')"))
+    rejected = {r["matrix"]: r["rejected"] for r in others.collect()}
+    for name, cells in sums.items():
+        rejected |= {name: int(r["v"]) for r in cells.filter("i is null").collect()}
     return a, b, rejected
 
 

@@ -75,6 +75,36 @@ def test_parse_rules(spark):
     assert rejected == {"a": 6}
 
 
+def optimized(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_line_is_matched_and_split_once(spark):
+    raw = spark.createDataFrame([(1, "a", "1, 2, 3.5")], "line_id long, matrix string, line string")
+    plan = optimized(mx.parse_cells(raw))
+    assert (plan.count("RLIKE"), plan.count("split(")) == (1, 1)
+
+
+def test_heavy_indices_count_both_sides_in_one_aggregate(spark):
+    left = spark.createDataFrame([(i, m) for i in range(6) for m in (1, 2, None)], "i long, m long")
+    right = spark.createDataFrame([(m, k) for k in range(5) for m in (1, 3, None)], "m long, k long")
+    heavy = mx.heavy_indices(left, right, 16)
+    assert [tuple(r) for r in heavy.collect()] == [(1, 2, 2)]
+    assert "Join" not in optimized(heavy)
+
+
+def test_operands_come_straight_from_the_text(spark, tmp_path):
+    lines = [("a", "1, 2, 3.5"), ("a", "1.0,2,0.5"), ("a", "0, 0, 0"), ("a", "1, 2"), ("a", None), ("b", "2, 5, 1"), ("b", ""), (None, "x"), (None, "1, 1, 1"), ("c", "1, 1, 1"), ("", "?")]
+    raw = spark.createDataFrame([(k, *x) for k, x in enumerate(lines)], "line_id long, matrix string, line string")
+    a, b, rejected = sp.store_operands(spark, raw, f"{tmp_path}/some")
+    assert sorted(map(tuple, a.collect())) == [(0, 0, 0.0), (1, 2, 4.0)]
+    assert [tuple(r) for r in b.collect()] == [(2, 5, 1.0)]
+    assert rejected == {"a": 2, "b": 1, None: 1, "": 1}
+    assert sorted(p.name for p in (tmp_path / "some").iterdir()) == ["a", "b"]
+    a, b, rejected = sp.store_operands(spark, raw.limit(0), f"{tmp_path}/none")
+    assert (a.count(), b.count(), rejected) == (0, 0, {})
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize(
     "query,sql",
