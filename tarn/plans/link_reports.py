related_pages: count pairs of short page ids and leave out rarely linked pages

Symptom: The job shuffled about four times as many bytes as it reads, mostly pairs of pages under random 64-bit ids, and then carried page names through two joins and the ranking.
Evidence: Of 180 MB shuffled, 101 MB were the counted pairs and 59 MB the joins and ranking with names; 29 % of the linked pages have one in-link and cannot be linked together twice.
Fix: Pages with too few in-links are dropped before pairs are made, the rest get small ids in the order of their names, and names come back only for the final rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 752 -> 753 s, shuffle 3.07 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.76 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 582 -> 537 MB; at 6 GB of input CPU 2822 -> 2659 s, shuffle 19.36 -> 13.00 GB, spill 0.42 -> 0.55 GB, read 5.09 -> 4.85 GB, longest task 20 -> 29 s, peak JVM execution memory of a task 1120 -> 1418 MB; with hot keys, at 1 GB of input CPU 683 -> 691 s, shuffle 3.07 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.76 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 582 -> 537 MB.

@@ -50,44 +50,51 @@ def click_depth(spark: SparkSession, data_dir: str, start: str | None = None) ->
     return vertices.join(reached, "vid", "left").select("vertex", "depth")
 
 
+def numbered_pages(edges: DataFrame, vertices: DataFrame, least: int) -> DataFrame:
+    """(vid, vertex, links, id): pages with at least ``least`` in-links, with small ids in the order of their names.
+
+    Pairs of such ids take fewer bytes in a shuffle than pairs of hashes or names, and they settle ties as names do.
+    """
+    degrees = edges.groupBy(F.col("dst").alias("vid")).agg(F.count("*").alias("links")).where(F.col("links") >= least)
+    named = vertices.select("vid", "vertex").join(degrees, "vid").orderBy("vertex")
+    return named.withColumn("id", F.monotonically_increasing_id())
+
+
 def related_pages(spark: SparkSession, data_dir: str, k: int = 10, least: int = 2) -> DataFrame:
     """For every page the ``k`` pages most often linked together with it: (vertex, pos, related, common, score).
 
     ``common`` counts the pages that link to both, at least ``least``; the score divides it by the geometric mean of
     the two in-degrees.  Pairs come from each page's own out-links, those of a very long page in several tasks, and are
-    counted before the shuffle, so pages that everyone links to form no hot group.
+    counted before the shuffle, so pages that everyone links to form no hot group.  Pages with under ``least`` in-links
+    are left out beforehand, and the others go by short ids until the end.
     """
     folder = run_path(spark, "related_pages")
-    graph = _rank_graph(spark, data_dir, folder)
-    left = graph.edges.select(F.col("dst").alias("i"), F.col("src").alias("m"))
-    right = graph.edges.select(F.col("src").alias("m"), F.col("dst").alias("k"))
-    both = inner_terms(left, right).where("i < k").select(F.col("i").alias("a"), F.col("k").alias("b"))
-    pairs = both.groupBy("a", "b").agg(F.count("*").alias("common"))
+    _rank_graph(spark, data_dir, folder).release()  # only its stored tables are used
+    edges, vertices = (spark.read.parquet(f"{folder}/{name}") for name in ("edges", "vertices"))
+    numbered_pages(edges, vertices, least).write.parquet(folder + "/pages")
+    pages = spark.read.parquet(folder + "/pages")
+
+    ends = edges.join(pages.select(F.col("vid").alias("dst"), "id"), "dst").select(F.col("src").alias("m"), "id")
+    # A fixed number of partitions, as few links can make many pairs.
+    ends = ends.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "m").sortWithinPartitions("m").persist()
+    terms = inner_terms(ends.withColumnRenamed("id", "i"), ends.withColumnRenamed("id", "k"))
+    pairs = terms.where("i < k").groupBy(F.col("i").alias("a"), F.col("k").alias("b")).agg(F.count("*").alias("common"))
     pairs.where(F.col("common") >= least).write.parquet(folder + "/pairs")
-    graph.release()
-
-    degrees = spark.read.parquet(folder + "/edges").groupBy(F.col("dst").alias("vid")).agg(F.count("*").alias("links"))
-    names = spark.read.parquet(folder + "/vertices").select("vid", "vertex").join(degrees, "vid")
-    ends = [names.select(F.col("vid").alias(c), F.struct("vertex", "links").alias(c + "_page")) for c in ("a", "b")]
-    named = spark.read.parquet(folder + "/pairs").join(ends[0], "a").join(ends[1], "b")
-    both = named.select(
-        "common",
-        F.explode(
-            F.array(
-                F.struct(F.col("a_page").alias("page"), F.col("b_page").alias("other")),
-                F.struct(F.col("b_page").alias("page"), F.col("a_page").alias("other")),
-            )
-        ).alias("pair"),
-    )
-    degree_product = F.col("pair.page.links").cast("double") * F.col("pair.other.links")
-    scored = both.select(
-        F.col("pair.page.vertex").alias("vertex"),
-        F.col("pair.other.vertex").alias("related"),
-        "common",
-        (F.col("common") / F.sqrt(degree_product)).alias("score"),
+    ends.unpersist()
+
+    pairs = spark.read.parquet(folder + "/pairs")
+    for end in ("a", "b"):
+        pairs = pairs.join(pages.select(F.col("id").alias(end), F.col("links").alias(end + "_links")), end)
+    both = F.array(
+        F.struct(F.col("a").alias("page"), F.col("b").alias("other")),
+        F.struct(F.col("b").alias("page"), F.col("a").alias("other")),
     )
-    best = Window.partitionBy("vertex").orderBy(F.desc(F.round("score", 9)), "related")
+    score = F.col("common") / F.sqrt(F.col("a_links").cast("double") * F.col("b_links"))
+    scored = pairs.select("common", score.alias("score"), F.inline(both))
+    best = Window.partitionBy("page").orderBy(F.desc(F.round("score", 9)), "other")
     ranked = scored.withColumn("pos", F.row_number().over(best)).where(F.col("pos") <= k)
+    for end, name in (("page", "vertex"), ("other", "related")):
+        ranked = ranked.join(pages.select(F.col("id").alias(end), F.col("vertex").alias(name)), end)
     return ranked.select("vertex", "pos", "related", "common", "score")
 
 

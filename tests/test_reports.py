@@ -57,6 +57,32 @@ def test_related_pages_are_those_linked_together(spark, links):
     assert got == expected
 
 
+def test_pages_with_enough_links_are_numbered_by_name(spark):
+    names = ["b", "\u00e9", "a", "Z", "\U0001f600", "\uffee", "rare"]
+    vertices = spark.createDataFrame(list(enumerate(names)), "vid long, vertex string").repartition(5)
+    links = [(src, dst) for dst in range(6) for src in range(100, 102 + dst)] + [(100, 6)]
+    pages = reports.numbered_pages(spark.createDataFrame(links, "src long, dst long"), vertices, 2)
+    rows = sorted(pages.collect(), key=lambda r: r["id"])
+    assert [r["vertex"] for r in rows] == sorted(names[:6], key=str.encode)
+    assert len({r["id"] for r in rows}) == 6
+    assert all(r["links"] == 2 + r["vid"] for r in rows)
+
+
+def test_tied_related_pages_stand_in_the_order_of_their_names(spark, tmp_path):
+    html = '<html><div id="bodyContent">{}</div></html>'
+    link = '<a href="./{}.html">x</a>'
+    lists = [["b", "\u00e9", "Z", "once"], ["Z", "\u00e9", "b", "b"], ["once more"], []]
+    # Made-up pages; the first comes twice and the last is cut off.
+    lines = [f"p{n}:" + html.format("".join(map(link.format, names))) for n, names in enumerate(lists)]
+    lines += [lines[0], "cut:" + html.format(link.format("b"))[:-9]]
+    table = spark.createDataFrame([(n, "f", line) for n, line in enumerate(lines)], "line_id long, file string, line string")
+    table.write.parquet(f"{tmp_path}/dump_lines.parquet")
+    found = sorted(map(tuple, reports.related_pages(spark, str(tmp_path), k=1).collect()))
+    assert found == [("Z", 1, "b", 2, 1.0), ("b", 1, "Z", 2, 1.0), ("\u00e9", 1, "Z", 2, 1.0)]
+    every = {(r["vertex"], r["related"]): r["common"] for r in reports.related_pages(spark, str(tmp_path), least=1).collect()}
+    assert every["once", "Z"] == every["Z", "once"] == 1 and len(every) == 12
+
+
 def test_rank_names_agree_with_the_ranking_and_the_dictionary(spark):
     folder = data_dir("sf0.001")
     rows = sorted(reports.rank_names(spark, folder).collect(), key=lambda r: r["pos"])
